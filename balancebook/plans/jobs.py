@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from balancebook.functions.ledger import DEFAULT_RANGE, DEFAULT_SEED_DATE, reporting_period
+from balancebook.operators import analytics as an
 from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.inputs import Ledger
@@ -21,6 +22,8 @@ from balancebook.plans.marts import build_marts
 
 REPORT_DATE = dt.date(2018, 2, 1)
 ALL_REPORT_DATES = [dt.date(2018, m, 1) for m in range(2, 8)]
+# The bank's correspondent account: the busiest account of the feed.
+BUSIEST_ACCOUNT = 1000017
 
 
 def _ledger(spark: SparkSession, base: str) -> Ledger:
@@ -131,3 +134,74 @@ def trial_balance_rollup_job(spark: SparkSession, base: str) -> DataFrame:
     led, marts = _report_marts(spark, base, [REPORT_DATE])
     return rpt.trial_balance_rollup(marts.balances, marts.turnover, led.accounts, led.ledger_accounts,
                                     REPORT_DATE)
+
+
+# --- analytics over the marts ----------------------------------------------
+
+def _marts(spark: SparkSession, base: str, hi=DEFAULT_RANGE[1], reuse: bool = True):
+    led = _ledger(spark, base)
+    return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE, reuse=reuse)
+
+
+def balances_as_of_job(spark: SparkSession, base: str) -> DataFrame:
+    day = dt.date(2018, 4, 30)
+    led, marts = _marts(spark, base, hi=day, reuse=False)
+    return an.balances_as_of(marts.balances, led.accounts, day)
+
+
+def account_statement_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base)
+    return an.account_statement(marts.balances, marts.turnover, led.postings, BUSIEST_ACCOUNT, *DEFAULT_RANGE)
+
+
+def top_accounts_by_turnover_job(spark: SparkSession, base: str) -> DataFrame:
+    return an.top_accounts_by_turnover(account_turnover_job(spark, base))
+
+
+def ledger_correspondence_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return an.ledger_correspondence(led.postings, led.accounts, led.rates)
+
+
+def daily_turnover_by_ledger_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return an.daily_turnover_by_ledger(account_turnover(led.postings, led.accounts, led.rates), led.accounts)
+
+
+def currency_position_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base, reuse=False)
+    return an.currency_position(marts.balances, led.accounts, an.month_ends(*DEFAULT_RANGE))
+
+
+def account_activity_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return an.account_activity_profile(_ledger(spark, base).postings)
+
+
+def monthly_turnover_by_currency_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return an.monthly_turnover_by_currency(account_turnover(led.postings, led.accounts, led.rates), led.accounts)
+
+
+def balance_changes_between_dates_job(spark: SparkSession, base: str) -> DataFrame:
+    _, marts = _marts(spark, base, reuse=False)
+    return an.balance_changes_between_dates(marts.balances, dt.date(2018, 3, 31), dt.date(2018, 6, 30))
+
+
+def balance_intervals_job(spark: SparkSession, base: str) -> DataFrame:
+    _, marts = _marts(spark, base, reuse=False)
+    return an.balance_intervals(marts.balances, *DEFAULT_RANGE)
+
+
+def average_daily_balance_job(spark: SparkSession, base: str) -> DataFrame:
+    _, marts = _marts(spark, base, reuse=False)
+    return an.average_daily_balance(marts.balances, *DEFAULT_RANGE)
+
+
+def dormant_accounts_job(spark: SparkSession, base: str) -> DataFrame:
+    _, marts = _marts(spark, base)
+    return an.dormant_accounts(marts.balances, marts.turnover, *DEFAULT_RANGE)
+
+
+def red_balances_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base, reuse=False)
+    return an.red_balances(marts.balances, led.accounts, *DEFAULT_RANGE)
