@@ -313,7 +313,7 @@ def _sql_number_ok(c: str, p: int, s: int) -> str:
     return f"({c} IS NULL OR {_sql_null_token(c)} OR {_sql_number(c, p, s)} IS NOT NULL)"
 
 
-def _sql_date(c: str, layout: str) -> str:
+def sql_date(c: str, layout: str) -> str:
     if layout == "ymd":
         shape, sep, y, m, d = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "-", 1, 2, 3
     elif layout == "dmy":
@@ -330,7 +330,7 @@ c_postings AS (
   SELECT oper_date_t AS oper_date, credit_account_rk, debet_account_rk,
          credit_amount_t AS credit_amount, debet_amount_t AS debet_amount, load_ts
   FROM (SELECT credit_account_rk, debet_account_rk, CAST(load_ts AS TIMESTAMPTZ) AS load_ts,
-               {_sql_date('oper_date', 'dmy')} AS oper_date_t,
+               {sql_date('oper_date', 'dmy')} AS oper_date_t,
                {_sql_number('credit_amount', 19, 4)} AS credit_amount_t,
                {_sql_number('debet_amount', 19, 4)} AS debet_amount_t,
                {_sql_number_ok('credit_amount', 19, 4)} AND {_sql_number_ok('debet_amount', 19, 4)} AS amounts_ok
@@ -340,8 +340,8 @@ c_postings AS (
 
 CONFORMED_ACCOUNTS_CTE = f"""
 acc_typed AS (
-  SELECT {_sql_date('data_actual_date', 'ymd')} AS data_actual_date,
-         {_sql_date('data_actual_end_date', 'ymd')} AS data_actual_end_date,
+  SELECT {sql_date('data_actual_date', 'ymd')} AS data_actual_date,
+         {sql_date('data_actual_end_date', 'ymd')} AS data_actual_end_date,
          account_rk, account_number, char_type, currency_rk, currency_code
   FROM (SELECT DISTINCT * FROM md_account_d)
   WHERE account_rk IS NOT NULL AND account_number IS NOT NULL AND char_type IS NOT NULL
@@ -367,7 +367,7 @@ c_accounts AS (
 
 CONFORMED_BALANCES_CTE = f"""
 bal_typed AS (
-  SELECT {_sql_date('on_date', 'dmy_dot')} AS on_date, account_rk, currency_rk,
+  SELECT {sql_date('on_date', 'dmy_dot')} AS on_date, account_rk, currency_rk,
          {_sql_number('balance_out', 19, 4)} AS balance_out,
          {_sql_number_ok('balance_out', 19, 4)} AS ok
   FROM (SELECT DISTINCT * FROM ft_balance_f)
@@ -381,8 +381,8 @@ c_balances AS (
 
 CONFORMED_RATES_CTE = f"""
 rate_typed AS (
-  SELECT {_sql_date('data_actual_date', 'ymd')} AS data_actual_date,
-         {_sql_date('data_actual_end_date', 'ymd')} AS data_actual_end_date,
+  SELECT {sql_date('data_actual_date', 'ymd')} AS data_actual_date,
+         {sql_date('data_actual_end_date', 'ymd')} AS data_actual_end_date,
          currency_rk, {_sql_number('reduced_cource', 18, 8)} AS reduced_cource,
          CAST(code_iso_num AS VARCHAR) AS code_iso_num, line_no,
          {_sql_number_ok('reduced_cource', 18, 8)} AS ok
@@ -402,8 +402,8 @@ c_currencies AS (
   SELECT currency_rk, data_actual_date, data_actual_end_date,
          CASE WHEN cc IN ('nan', '') THEN NULL ELSE cc END AS currency_code,
          CASE WHEN ic IN ('nan', '') THEN NULL ELSE ic END AS code_iso_char
-  FROM (SELECT currency_rk, {_sql_date('data_actual_date', 'ymd')} AS data_actual_date,
-               {_sql_date('data_actual_end_date', 'ymd')} AS data_actual_end_date,
+  FROM (SELECT currency_rk, {sql_date('data_actual_date', 'ymd')} AS data_actual_date,
+               {sql_date('data_actual_end_date', 'ymd')} AS data_actual_end_date,
                substring(replace(CAST(currency_code AS VARCHAR), '.0', ''), 1, 3) AS cc,
                substring(replace(CAST(code_iso_char AS VARCHAR), chr(152), ''), 1, 3) AS ic
         FROM md_currency_d)
@@ -415,9 +415,9 @@ c_ledger AS (
   SELECT chapter, chapter_name, CAST(section_number AS INTEGER) AS section_number, section_name,
          subsection_name, CAST(ledger1_account AS INTEGER) AS ledger1_account, ledger1_account_name,
          CAST(ledger_account AS INTEGER) AS ledger_account, ledger_account_name, characteristic,
-         {_sql_date('start_date', 'ymd')} AS start_date, {_sql_date('end_date', 'ymd')} AS end_date
+         {sql_date('start_date', 'ymd')} AS start_date, {sql_date('end_date', 'ymd')} AS end_date
   FROM md_ledger_account_s
-  WHERE {_sql_date('start_date', 'ymd')} IS NOT NULL AND ledger_account IS NOT NULL
+  WHERE {sql_date('start_date', 'ymd')} IS NOT NULL AND ledger_account IS NOT NULL
 )"""
 
 CONFORM_POSTINGS_SQL = f"WITH {CONFORMED_POSTINGS_CTE}\nSELECT * FROM c_postings"

@@ -132,7 +132,7 @@ daily_rate AS (
 
 EXACT_RATE_SQL = ("(SELECT r.reduced_cource FROM c_rates r WHERE r.currency_rk = a.currency_rk "
                   "AND r.data_actual_date = daily.on_date)")
-INTERVAL_RATE_SQL = ("(SELECT arg_max(r.reduced_cource, r.data_actual_date) FROM c_rates r "
+INTERVAL_RATE_SQL = ("(SELECT arg_max_null(r.reduced_cource, r.data_actual_date) FROM c_rates r "
                      "WHERE r.currency_rk = a.currency_rk AND r.data_actual_date <= daily.on_date "
                      "AND (r.data_actual_end_date IS NULL OR daily.on_date <= r.data_actual_end_date))")
 

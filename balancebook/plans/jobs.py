@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balancebook.functions.ledger import DEFAULT_RANGE, DEFAULT_SEED_DATE, reporting_period
 from balancebook.operators import analytics as an
+from balancebook.operators import controls as ctl
 from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
+from balancebook.operators.conform import rate_rows
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.turnover import account_turnover, posting_legs_in_roubles
 from balancebook.plans.marts import build_marts
@@ -205,3 +208,78 @@ def dormant_accounts_job(spark: SparkSession, base: str) -> DataFrame:
 def red_balances_job(spark: SparkSession, base: str) -> DataFrame:
     led, marts = _marts(spark, base, reuse=False)
     return an.red_balances(marts.balances, led.accounts, *DEFAULT_RANGE)
+
+
+# --- controls ----------------------------------------------------------------
+
+def unknown_account_postings_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.unknown_account_postings(led.postings, led.accounts)
+
+
+def postings_outside_validity_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.postings_outside_validity(led.postings, led.accounts)
+
+
+def missing_rate_days_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.missing_rate_days(account_turnover(led.postings, led.accounts, led.rates), led.accounts, led.rates)
+
+
+def orphan_opening_balances_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.orphan_opening_balances(led.balances, led.accounts, DEFAULT_SEED_DATE)
+
+
+def unmapped_ledger_accounts_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.unmapped_ledger_accounts(led.accounts, led.ledger_accounts)
+
+
+def ledger_version_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.ledger_version_conflicts(_ledger(spark, base).ledger_accounts)
+
+
+def balance_continuity_check_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base)
+    return ctl.balance_continuity_check(marts.balances, marts.turnover, led.accounts, *DEFAULT_RANGE)
+
+
+def double_entry_check_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.double_entry_check(account_turnover(led.postings, led.accounts, led.rates), led.postings)
+
+
+def repeated_postings_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.repeated_postings_report(_ledger(spark, base).raw["ft_posting_f"])
+
+
+def late_postings_job(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.late_postings(_ledger(spark, base).postings)
+
+
+def accounts_as_of_job(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.accounts_as_of(_ledger(spark, base).accounts, dt.date(2018, 3, 31))
+
+
+def rate_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
+    typed, _ = rate_rows(_ledger(spark, base).raw["md_exchange_rate_d"])
+    valid = typed.where(F.col("reason").isNull()).select(
+        F.col("_start").alias("data_actual_date"), F.col("_currency_rk").alias("currency_rk"),
+        F.col("_rate").alias("reduced_cource"), F.col("_line_no").alias("line_no"))
+    return ctl.rate_duplicates(valid)
+
+
+def currency_code_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return ctl.currency_code_conflicts(led.accounts, led.currencies)
+
+
+def account_version_overlaps_job(spark: SparkSession, base: str) -> DataFrame:
+    return ctl.account_version_overlaps(_ledger(spark, base).raw["md_account_d"])
+
+
+def daily_row_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    _, marts = _marts(spark, base)
+    return ctl.daily_row_counts(marts.turnover, marts.balances, *DEFAULT_RANGE)

@@ -1,5 +1,7 @@
 """The conformed feeds, marts and reports against their reference SQL on the small tables."""
 
+import os
+
 import pytest
 
 from balancebook.operators import balances as bal
@@ -39,3 +41,9 @@ def test_conform_ledger_keeps_text_and_adds_null_columns(spark, small):
     df = jobs.conform_ledger_job(spark, small)
     assert len(df.columns) == 28
     assert_same(df.select(*df.columns[:12]), duck(small, conform.CONFORM_LEDGER_SQL))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), duck(odd, sql))
