@@ -34,9 +34,13 @@ def try_cast(c, data_type: str) -> Column:
     return _col(c).try_cast(data_type)
 
 
+# White-space characters stripped from both ends of a cell.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c) -> Column:
     """Strip leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_null_token(c) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from balancebook.functions.ledger import DEFAULT_RANGE, DEFAULT_SEED_DATE, reporting_period
 from balancebook.operators import analytics as an
 from balancebook.operators import controls as ctl
+from balancebook.operators import models
+from balancebook.operators import sketches as sk
 from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.conform import rate_rows
@@ -283,3 +285,41 @@ def account_version_overlaps_job(spark: SparkSession, base: str) -> DataFrame:
 def daily_row_counts_job(spark: SparkSession, base: str) -> DataFrame:
     _, marts = _marts(spark, base)
     return ctl.daily_row_counts(marts.turnover, marts.balances, *DEFAULT_RANGE)
+
+
+# --- sketches, sampling and models ------------------------------------------
+
+def approx_distinct_counterparties_job(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_distinct_counterparties(_ledger(spark, base).postings)
+
+
+def approx_daily_active_accounts_job(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_daily_active_accounts(_ledger(spark, base).postings)
+
+
+def approx_amount_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_amount_quantiles(posting_legs_in_roubles_job(spark, base))
+
+
+def approx_top_accounts_by_postings_job(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_top_accounts_by_postings(_ledger(spark, base).postings)
+
+
+def audit_sample_postings_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return sk.audit_sample_postings(led.postings, led.accounts, led.rates, seed=7)
+
+
+def posting_anomaly_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return models.posting_anomaly_scores(led.postings, led.accounts, led.rates)
+
+
+def balance_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base)
+    return models.balance_forecast(marts.balances, marts.turnover, led.accounts, *DEFAULT_RANGE)
+
+
+def late_arrival_model_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return models.late_arrival_model(led.postings, led.accounts)
