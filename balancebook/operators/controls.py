@@ -393,3 +393,24 @@ DAILY_ROW_COUNTS_SQL = _sql("""SELECT d.on_date,
   (SELECT count(*) FROM turnover t WHERE t.on_date = d.on_date) AS turnover_rows,
   (SELECT count(*) FROM balances b WHERE b.on_date = d.on_date) AS balance_rows
 FROM (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2018-06-30', INTERVAL 1 DAY)) AS DATE) AS on_date) d""")
+
+
+def scd_from_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Validity-interval versions from daily snapshots (snapshot_day plus account attributes).
+
+    A version is a maximal run of consecutive snapshot days in which the
+    account is present with identical number, type and currency; found with
+    one window per account (gaps-and-islands), so no account's days are
+    compared pairwise.
+    """
+    attrs = ["account_number", "char_type", "currency_rk", "currency_code"]
+    w = Window.partitionBy("account_rk").orderBy("snapshot_day")
+    same = (F.lag("snapshot_day").over(w) == F.date_sub("snapshot_day", 1))
+    for a in attrs:
+        same = same & F.lag(a).over(w).eqNullSafe(F.col(a))
+    flagged = snapshots.withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+    runs = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("account_rk", "_run").agg(
+        F.min("snapshot_day").alias("data_actual_date"), F.max("snapshot_day").alias("data_actual_end_date"),
+        *[F.first(a).alias(a) for a in attrs]).select(
+        "account_rk", "data_actual_date", "data_actual_end_date", *attrs)

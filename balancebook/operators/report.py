@@ -278,3 +278,17 @@ UNION ALL
 SELECT 'all', NULL, NULL, CAST(sum(balance_in) AS DECIMAL(23,8)), CAST(sum(turn_deb) AS DECIMAL(23,8)),
   CAST(sum(turn_cre) AS DECIMAL(23,8)), CAST(sum(balance_out) AS DECIMAL(23,8))
 FROM report_accounts""")
+
+
+def report_copy_diff(report: DataFrame, copy: DataFrame) -> DataFrame:
+    """Rows present in only one of the report table and its copy, counting multiplicity.
+
+    Rows are compared on all columns with amounts by value (0 equals 0E-8);
+    each unmatched row is listed with its side, keys and closing total.
+    """
+    cols = [F.col(f) for f in REPORT_KEY + REPORT_MEASURES]
+    r = report.select(*cols)
+    c = copy.select(*cols)
+    keep = [*REPORT_KEY, "balance_out_total"]
+    return (r.exceptAll(c).select(F.lit("report").alias("side"), *keep)
+            .unionByName(c.exceptAll(r).select(F.lit("copy").alias("side"), *keep)))

@@ -18,12 +18,20 @@ from balancebook.operators import analytics as an
 from balancebook.operators import controls as ctl
 from balancebook.operators import models
 from balancebook.operators import sketches as sk
+from balancebook.operators import validation
 from balancebook.operators import report as rpt
-from balancebook.operators.balances import account_balances, opening_balances
+from balancebook.operators.balances import account_balance_step, account_balances, opening_balances
 from balancebook.operators.conform import rate_rows
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.turnover import account_turnover, posting_legs_in_roubles
+from balancebook.plans import pipeline as pl
+from balancebook.plans.audit import RunLog, current_state
 from balancebook.plans.marts import build_marts
+from balancebook.plans.store import Store
+from balancebook.schemas import REPORT
+from balancebook.session import work_dir
+from balancebook.sources.csv_files import read_typed_csv
+from balancebook.sources.tables import read_feeds
 
 REPORT_DATE = dt.date(2018, 2, 1)
 ALL_REPORT_DATES = [dt.date(2018, m, 1) for m in range(2, 8)]
@@ -323,3 +331,81 @@ def balance_forecast_job(spark: SparkSession, base: str) -> DataFrame:
 def late_arrival_model_job(spark: SparkSession, base: str) -> DataFrame:
     led = _ledger(spark, base)
     return models.late_arrival_model(led.postings, led.accounts)
+
+
+# --- stored pipeline ------------------------------------------------------------
+
+def _fresh_store(spark: SparkSession, label: str) -> Store:
+    return Store(spark, work_dir(spark, label))
+
+
+def load_feeds_job(spark: SparkSession, base: str) -> DataFrame:
+    store = _fresh_store(spark, "load-feeds")
+    return pl.load_feeds(store, read_feeds(spark, base), RunLog(store))
+
+
+def table_row_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    store = _fresh_store(spark, "row-counts")
+    pl.load_feeds(store, read_feeds(spark, base), RunLog(store))
+    return pl.table_row_counts(store)
+
+
+def validate_feeds_job(spark: SparkSession, base: str) -> DataFrame:
+    return validation.validate_feeds(read_feeds(spark, base))
+
+
+def _store_with_marts_through(spark: SparkSession, base: str, last_day, label: str):
+    """A fresh store with the feeds loaded, the seed, and both marts written through ``last_day``."""
+    store = _fresh_store(spark, label)
+    log = RunLog(store)
+    pl.load_feeds(store, read_feeds(spark, base), log)
+    detail = pl.DetailLayer(store)
+    pl.write_seed(store, detail, DEFAULT_SEED_DATE, log)
+    pl.build_marts(store, detail, DEFAULT_RANGE[0], last_day, log)
+    return store, detail, log
+
+
+def daily_close_job(spark: SparkSession, base: str) -> DataFrame:
+    day = dt.date(2018, 4, 2)
+    store, detail, log = _store_with_marts_through(spark, base, day - dt.timedelta(days=1), "daily-close")
+    return pl.daily_close(store, detail, day, log)
+
+
+def account_balance_step_job(spark: SparkSession, base: str) -> DataFrame:
+    day = dt.date(2018, 3, 15)
+    store, detail, log = _store_with_marts_through(spark, base, day - dt.timedelta(days=1), "balance-step")
+    pl.write_turnover(store, detail, day, day, log)
+    prev = store.read(pl.BALANCE_MART).where(F.col("on_date") == F.lit(day - dt.timedelta(days=1)))
+    return account_balance_step(prev, store.read(pl.TURNOVER_MART), detail.accounts, day)
+
+
+def month_close_run_job(spark: SparkSession, base: str) -> DataFrame:
+    store = _fresh_store(spark, "month-close")
+    copy = pl.month_close_run(spark, store, read_feeds(spark, base), REPORT_DATE, f"{store.root}/export/f101.csv")
+    return copy.select("from_date", "to_date", "chapter", "ledger_account", "characteristic", "balance_in_total",
+                       "turn_deb_total", "turn_cre_total", "balance_out_total")
+
+
+def run_log_job(spark: SparkSession, base: str) -> DataFrame:
+    store = _fresh_store(spark, "run-log")
+    log = RunLog(store)
+    pl.month_close_run(spark, store, read_feeds(spark, base), REPORT_DATE, f"{store.root}/export/f101.csv", log=log)
+    state = current_state(store.read(pl.RUN_LOG).where(F.col("run_id") == log.run_id))
+    return state.select("step", "table_name", "status", "rows_loaded")
+
+
+def report_export_csv_job(spark: SparkSession, base: str) -> DataFrame:
+    store = _fresh_store(spark, "export")
+    store.full_refresh(pl.REPORT_TABLE, trial_balance_all_months_job(spark, base))
+    path = f"{store.root}/export/f101.csv"
+    pl.export_report(store, path, RunLog(store))
+    return read_typed_csv(spark, path, REPORT)
+
+
+def replicate_detail_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
+    store = _fresh_store(spark, "snapshot")
+    led = _ledger(spark, base)
+    conformed = {"ft_posting_f": led.postings, "md_account_d": led.accounts, "ft_balance_f": led.balances,
+                 "md_exchange_rate_d": led.rates_c.rows, "md_currency_d": led.currencies,
+                 "md_ledger_account_s": led.ledger_accounts}
+    return pl.replicate_detail_snapshot(store, conformed, REPORT_DATE)
