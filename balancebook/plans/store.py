@@ -42,7 +42,7 @@ REPORT_COPY = "dm.dm_f101_round_f_v2"
 RUN_LOG = "logs.etl_logs"
 
 
-def _lit_sql(value) -> str:
+def sql_literal(value) -> str:
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
     return repr(value)
@@ -167,7 +167,7 @@ class Store:
             empty = f"{view}_empty"
             self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in parts])) \
                 .createOrReplaceTempView(empty)
-            spec_sql = ", ".join(f"{k} = {_lit_sql(v)}" for k, v in spec.items())
+            spec_sql = ", ".join(f"{k} = {sql_literal(v)}" for k, v in spec.items())
             self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec_sql}) SELECT * FROM {empty}")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {view}")
