@@ -409,3 +409,18 @@ def replicate_detail_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
                  "md_exchange_rate_d": led.rates_c.rows, "md_currency_d": led.currencies,
                  "md_ledger_account_s": led.ledger_accounts}
     return pl.replicate_detail_snapshot(store, conformed, REPORT_DATE)
+
+
+def feed_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every row the conform step rejects, from all six feeds, with the feed and the reason."""
+    led = _ledger(spark, base)
+    parts = [(feed, c.quarantine) for feed, c in (
+        ("ft_posting_f", led.postings_c), ("md_account_d", led.accounts_c), ("ft_balance_f", led.balances_c),
+        ("md_exchange_rate_d", led.rates_c), ("md_currency_d", led.currencies_c), ("md_ledger_account_s", led.ledger_c))]
+    out = None
+    for feed, q in parts:
+        cols = [c for c in q.columns if c != "reason"]
+        one = q.select(F.lit(feed).alias("feed"), "reason",
+                       F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols])).alias("row"))
+        out = one if out is None else out.unionByName(one)
+    return out
