@@ -107,10 +107,11 @@ def account_balances_job(spark: SparkSession, base: str) -> DataFrame:
 # --- report ----------------------------------------------------------------
 
 def _report_marts(spark: SparkSession, base: str, report_dates):
-    """Marts from the range start through the last period's end, built once for the report."""
+    """Marts from the range start through the last period's end.  The report reads the balance
+    mart on a few boundary days only, so only the turnover mart is materialized."""
     led = _ledger(spark, base)
     hi = max(reporting_period(r)[1] for r in report_dates)
-    return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE)
+    return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE, reuse_balances=False)
 
 
 def trial_balance_job(spark: SparkSession, base: str) -> DataFrame:

@@ -35,12 +35,15 @@ class Marts:
 
 
 def build_marts(ledger: Ledger, lo=DEFAULT_RANGE[0], hi=DEFAULT_RANGE[1], seed_date=DEFAULT_SEED_DATE,
-                rate_match: str = "exact", reuse: bool = True) -> Marts:
+                rate_match: str = "exact", reuse: bool = True, reuse_balances: bool | None = None) -> Marts:
     """Turnover for [lo, hi] and balances (seed rows included) for the same range.
 
-    The seed date must be the day before ``lo``.  With ``reuse`` both marts are
-    materialized, for jobs that read them more than once.
+    The seed date must be the day before ``lo``.  With ``reuse`` the turnover
+    mart is materialized (it feeds the balances and usually the caller too);
+    ``reuse_balances`` (default: same as ``reuse``) also materializes the
+    balance mart, for callers that read many of its days more than once.
     """
+    reuse_balances = reuse if reuse_balances is None else reuse_balances
     lo, hi, seed_date = as_date(lo), as_date(hi), as_date(seed_date)
     if seed_date != lo - dt.timedelta(days=1):
         raise ValueError("the seed date must be the day before the range")
@@ -49,6 +52,6 @@ def build_marts(ledger: Ledger, lo=DEFAULT_RANGE[0], hi=DEFAULT_RANGE[1], seed_d
         turnover = materialize(turnover)
     seed = opening_balances(ledger.balances, ledger.accounts, ledger.rates, seed_date)
     balances = account_balances(turnover, ledger.accounts, seed, lo, hi)
-    if reuse:
+    if reuse_balances:
         balances = materialize(balances)
     return Marts(turnover, balances, seed, lo, hi)
