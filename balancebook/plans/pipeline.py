@@ -249,7 +249,8 @@ def export_report(store: Store, path: str, log: RunLog) -> int:
     """Export every period of the report table as one CSV file with a header."""
     with log.step("export", REPORT_TABLE) as res:
         report = store.read(REPORT_TABLE)
-        export_csv(report.select(*[f.name for f in REPORT.fields]), path)
+        export_csv(report.select(*[f.name for f in REPORT.fields]), path,
+                   order_by=["from_date", "to_date", "ledger_account", "characteristic", "chapter"])
         res["rows"] = store.spark.read.option("header", True).csv(path).count()
     return res["rows"]
 
