@@ -394,3 +394,30 @@ FROM (SELECT b.*, a.char_type,
       WHERE b.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-06-30' AND b.balance_out < 0
         AND a.char_type IN (chr(1040), chr(1055)))
 GROUP BY account_rk, run""")
+
+
+def balance_revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame, days) -> DataFrame:
+    """Foreign-currency balances revalued at the rate covering each given day, next to the
+    rouble balance the mart carries (which accumulates turnover at each day's rate and is
+    never revalued), and the difference a revaluation posting would book."""
+    from balancebook.operators.temporal import attach_rate_interval
+    b = balances.where(F.col("on_date").isin(*[F.lit(as_date(d)) for d in days]))
+    b = attach_account_version(b, accounts, columns=("currency_rk", "currency_code"))
+    b = b.where(F.col("currency_code").isNotNull() & ~is_local_currency("currency_code"))
+    b = attach_rate_interval(b, rates)
+    revalued = (F.col("balance_out") * F.coalesce(F.col("rate"), F.lit(1))).cast("decimal(23,8)")
+    return b.select("on_date", "account_rk", "currency_rk", "balance_out", "balance_out_rub",
+                    F.col("rate").alias("rate"), revalued.alias("revalued_rub"),
+                    (revalued - F.col("balance_out_rub")).cast("decimal(24,8)").alias("difference"))
+
+
+BALANCE_REVALUATION_SQL = _sql("""SELECT b.on_date, b.account_rk, a.currency_rk, b.balance_out, b.balance_out_rub,
+  r.rate, CAST(b.balance_out * coalesce(r.rate, 1) AS DECIMAL(23,8)) AS revalued_rub,
+  CAST(CAST(b.balance_out * coalesce(r.rate, 1) AS DECIMAL(23,8)) - b.balance_out_rub AS DECIMAL(24,8)) AS difference
+FROM balances b JOIN c_accounts a ON a.account_rk = b.account_rk
+  AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+LEFT JOIN LATERAL (SELECT arg_max_null(x.reduced_cource, x.data_actual_date) AS rate FROM c_rates x
+  WHERE x.currency_rk = a.currency_rk AND x.data_actual_date <= b.on_date
+    AND (x.data_actual_end_date IS NULL OR b.on_date <= x.data_actual_end_date)) r ON TRUE
+WHERE b.on_date = last_day(b.on_date) AND b.on_date BETWEEN DATE '2018-01-31' AND DATE '2018-06-30'
+  AND a.currency_code NOT IN ('810', '643')""")

@@ -292,3 +292,5 @@ def report_copy_diff(report: DataFrame, copy: DataFrame) -> DataFrame:
     keep = [*REPORT_KEY, "balance_out_total"]
     return (r.exceptAll(c).select(F.lit("report").alias("side"), *keep)
             .unionByName(c.exceptAll(r).select(F.lit("copy").alias("side"), *keep)))
+
+TRIAL_BALANCE_MID_MONTH_SQL = _report_sql(["2018-02-15"], "SELECT * FROM report")

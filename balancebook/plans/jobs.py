@@ -425,3 +425,16 @@ def feed_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
                        F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols])).alias("row"))
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def balance_revaluation_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base, reuse=False)
+    return an.balance_revaluation(marts.balances, led.accounts, led.rates, an.month_ends(*DEFAULT_RANGE))
+
+
+def trial_balance_mid_month_job(spark: SparkSession, base: str) -> DataFrame:
+    """Form 101 for a report date inside a month (2018-02-15): the period runs from the first day
+    of the previous month to the day before the report date."""
+    report_date = dt.date(2018, 2, 15)
+    led, marts = _report_marts(spark, base, [report_date])
+    return rpt.trial_balance(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, report_date)
