@@ -1,6 +1,6 @@
 """Daily balance mart: opening seed, the whole-range backfill, and the one-day step.
 
-The reference recurrence B(d) = B(d-1) + movement(d) runs day by day.  Here a
+The ledger recurrence B(d) = B(d-1) + movement(d) runs day by day.  Here a
 whole range is one job: explode each account version (clipped to the range)
 to its days, attach that day's turnover, label unbroken runs of days per
 account, and take a running sum of the signed movement inside each run.  The

@@ -3,7 +3,8 @@
 Per period, the balance mart is read on two days and the turnover mart over
 the period; each is reduced to one row per account *before* it meets the
 account snapshot, so an account's balance is counted once however many
-turnover days it has (the reference's fan-out is available as an option).
+turnover days it has (the original report's fan-out, each balance counted once per
+turnover day, is available as an option).
 The ledger dimension is tiny and broadcast after a size check.
 """
 

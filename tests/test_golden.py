@@ -144,7 +144,7 @@ def test_report(golden, weighted):
 
 
 def day_by_day(accounts, turnover, seed, lo, hi):
-    """Reference model: the reference recurrence run one day at a time in plain Python."""
+    """Independent model: the balance recurrence run one day at a time in plain Python."""
     out = dict(seed)
     day = lo
     while day <= hi:
