@@ -153,8 +153,9 @@ def conform_accounts(raw: DataFrame) -> Conformed:
     """Account versions: row rules, exact repeats once, then whole accounts with overlapping versions rejected."""
     cols = _raw_text(raw, "md_account_d")
     typed_cols, checks = account_row_checks()
-    # One shuffle by account serves both the exact-repeat removal and the per-account overlap window.
-    typed = raw.repartition("account_rk").dropDuplicates(cols).select(
+    # Exact repeats are removed with map-side pre-aggregation, so a large group of copies never
+    # reaches one task whole; the overlap window then shuffles distinct versions by account.
+    typed = raw.dropDuplicates(cols).select(
         *[F.col(c) for c in cols],
         *[v.alias("_" + k) for k, v in typed_cols.items()],
         _first_reason(*checks).alias(REASON),
@@ -178,8 +179,8 @@ def conform_balances(raw: DataFrame) -> Conformed:
     balance, balance_ok = parse_decimal("balance_out", 19, 4)
     rk, rk_ok = _as_long("account_rk")
     cur, cur_ok = _as_long("currency_rk")
-    # One shuffle by account serves the exact-repeat removal and the repeated-key window.
-    typed = raw.repartition("account_rk").dropDuplicates(cols).select(
+    # Exact repeats are removed with map-side pre-aggregation before the repeated-key window.
+    typed = raw.dropDuplicates(cols).select(
         *[F.col(c) for c in cols],
         on_date.alias("_on_date"), rk.alias("_account_rk"), cur.alias("_currency_rk"), balance.alias("_balance"),
         _first_reason(*date_checks, (F.col("account_rk").isNull(), "not_null:account_rk"),

@@ -10,7 +10,7 @@ number of accounts per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancebook.functions.ledger import ledger_prefix
@@ -75,6 +75,31 @@ def approx_top_accounts_by_postings(postings: DataFrame, share: float = 0.01) ->
         "account_rk", F.col("_n").cast("double").alias("postings"))
 
 
+# Copies of one row are numbered in chunks of this size, so a row delivered very many times
+# is spread over many tasks instead of being expanded in one.
+COPY_CHUNK = 10_000
+
+
+def count_copies(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct rows of ``df`` with ``_n``, their number of identical copies (map-side pre-aggregated)."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def expand_copies(counted: DataFrame, cols: list[str], out: str) -> DataFrame:
+    """One row per copy, numbered 1.._n in ``out``.
+
+    Each group is cut into chunks of :data:`COPY_CHUNK` numbers, the chunks are
+    spread by hash across partitions, and only then expanded, so no task
+    expands a hot group whole.
+    """
+    chunks = counted.select(*cols, "_n", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("int"))).alias("_chunk"))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    first = F.col("_chunk") * COPY_CHUNK + 1
+    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * COPY_CHUNK)
+    return spread.select(*cols, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(out))
+
+
 def audit_sample_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, seed: int = 7,
                           fraction: float = 0.01) -> DataFrame:
     """Reproducible stratified audit sample of postings by the debited account's ledger prefix.
@@ -83,15 +108,16 @@ def audit_sample_postings(postings: DataFrame, accounts: DataFrame, rates: DataF
     identical rows) falls below ``fraction``; each stratum's first row (by
     load_ts, then the other columns) is always kept.
     """
-    keys = postings.select(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk")) \
-        .distinct()
+    distinct_rows = count_copies(postings, POSTING_COLUMNS)
+    keys = distinct_rows.select(F.col("oper_date").alias("on_date"),
+                                F.col("debet_account_rk").alias("account_rk")).distinct()
     attrs = account_day_attributes(keys, accounts, rates).select(
         F.col("on_date").alias("_a_day"), F.col("account_rk").alias("_a_rk"),
         ledger_prefix("account_number").alias("stratum"))
-    rows = postings.join(attrs, (F.col("oper_date") == F.col("_a_day")) & (F.col("debet_account_rk") == F.col("_a_rk")),
-                         "left").drop("_a_day", "_a_rk")
-    same = Window.partitionBy(*POSTING_COLUMNS).orderBy(F.lit(1))
-    rows = rows.withColumn("_occ", F.row_number().over(same))
+    with_stratum = distinct_rows.join(
+        attrs, (F.col("oper_date") == F.col("_a_day")) & (F.col("debet_account_rk") == F.col("_a_rk")),
+        "left").drop("_a_day", "_a_rk")
+    rows = expand_copies(with_stratum, POSTING_COLUMNS + ["stratum"], "_occ")
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in POSTING_COLUMNS], F.col("_occ"))
     # Map the 64-bit hash to [0, 1): keep the low 53 bits as a fraction.
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

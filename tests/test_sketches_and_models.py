@@ -149,3 +149,11 @@ def test_late_arrival_model_covers_every_posting(spark, base):
     out = models.late_arrival_model(led.postings, led.accounts)
     assert out.agg(F.sum("postings")).first()[0] == led.postings.count()
     assert out.where(F.col("complete_after_days") < F.col("p50_delay_days")).count() == 0
+
+
+def test_copies_are_numbered_once_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sk, "COPY_CHUNK", 3)
+    # Made-up rows: one value repeated ten times, another once.
+    df = spark.createDataFrame([(1,)] * 10 + [(2,)], "v int")
+    got = sorted((r.v, r.n) for r in sk.expand_copies(sk.count_copies(df, ["v"]), ["v"], "n").collect())
+    assert got == [(1, i) for i in range(1, 11)] + [(2, 1)]
