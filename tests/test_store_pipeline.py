@@ -165,3 +165,22 @@ def test_validate_feeds_reports_errors_and_notes(spark):
     assert got[("md_account_d", "too_long:account_number")] == ("error", 1)
     assert got[("md_account_d", "overlap")] == ("error", 2)
     assert got[("md_account_d", "unknown_type")] == ("note", 1)
+
+
+def test_snapshot_is_replaceable_and_recomputes_the_report(spark, small, store):
+    led = Ledger.from_dir(spark, small)
+    conformed = {"ft_posting_f": led.postings, "md_account_d": led.accounts, "ft_balance_f": led.balances,
+                 "md_exchange_rate_d": led.rates_c.rows, "md_currency_d": led.currencies,
+                 "md_ledger_account_s": led.ledger_accounts}
+    first = {r.table_name: (r.rows, r.content_hash) for r in
+             pl.replicate_detail_snapshot(store, conformed, dt.date(2018, 2, 1)).collect()}
+    second = {r.table_name: (r.rows, r.content_hash) for r in
+              pl.replicate_detail_snapshot(store, conformed, dt.date(2018, 2, 1)).collect()}
+    assert first == second and first["ds.ft_posting_f"][0] == led.postings.count()
+    snapshot = Store(spark, f"{store.root}/snapshots/2018-02-01")
+    detail = pl.DetailLayer(snapshot)
+    log = RunLog(snapshot)
+    pl.write_seed(snapshot, detail, dt.date(2017, 12, 31), log)
+    pl.build_marts(snapshot, detail, dt.date(2018, 1, 1), dt.date(2018, 1, 31), log)
+    pl.write_report(snapshot, detail, dt.date(2018, 2, 1), log)
+    assert_same(snapshot.read(pl.REPORT_TABLE), rows_of_df(jobs.trial_balance_job(spark, small)))
