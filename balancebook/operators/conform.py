@@ -188,9 +188,10 @@ def conform_balances(raw: DataFrame) -> Conformed:
                       (~balance_ok, "bad_number:balance_out")).alias(REASON),
     )
     per_key = Window.partitionBy("_on_date", "_account_rk")
+    # Only rows that pass the row rules compete for a key.
+    readable = F.count(F.when(F.col(REASON).isNull(), F.lit(1))).over(per_key)
     keyed = typed.withColumn(
-        REASON, F.when(F.col(REASON).isNull() & (F.count(F.lit(1)).over(per_key) > 1), F.lit("duplicate_key"))
-        .otherwise(F.col(REASON)))
+        REASON, F.when(F.col(REASON).isNull() & (readable > 1), F.lit("duplicate_key")).otherwise(F.col(REASON)))
     rows, quarantine = _split(keyed, cols, [
         F.col("_on_date").alias("on_date"), F.col("_account_rk").alias("account_rk"),
         F.col("_currency_rk").alias("currency_rk"), F.col("_balance").alias("balance_out"),

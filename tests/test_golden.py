@@ -188,3 +188,62 @@ def test_window_balances_match_a_day_by_day_loop(spark):
                                  "on_date date, account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
     got = {(r.on_date, r.account_rk): r.balance_out for r in account_balances(t_df, acc_df, s_df, lo, hi).collect()}
     assert got == day_by_day(accounts, turnover, seed, lo, hi)
+
+
+def test_conform_balances_rules(spark):
+    # Made-up snapshot rows: a key sent twice with different values, an exact repeat, an
+    # unreadable balance sharing a key with a good row, and a day that does not exist.
+    raw = spark.createDataFrame([
+        ("31.12.2017", 1, 34, "10"), ("31.12.2017", 1, 34, "11"),
+        ("31.12.2017", 2, 34, "5"), ("31.12.2017", 2, 34, "5"),
+        ("31.12.2017", 3, None, " 7.123456 "), ("31.12.2017", 3, 34, "x"),
+        ("31.02.2017", 4, 34, "1"), ("1.1.2018", 5, 34, "NaN"),
+    ], "on_date string, account_rk long, currency_rk long, balance_out string")
+    c = conform_balances(raw)
+    got = {(r.on_date.isoformat(), r.account_rk): (r.currency_rk, r.balance_out) for r in c.rows.collect()}
+    assert got == {("2017-12-31", 2): (34, Decimal("5.0000")), ("2017-12-31", 3): (None, Decimal("7.1235")),
+                   ("2018-01-01", 5): (34, None)}
+    reasons = sorted(r.reason for r in c.quarantine.collect())
+    assert reasons == ["bad_date:on_date", "bad_number:balance_out", "duplicate_key", "duplicate_key"]
+
+
+def test_conform_dirty_feeds(spark):
+    from balancebook.operators.conform import conform_currencies
+    # Made-up dirty rows for each feed rule.
+    postings = spark.createDataFrame([
+        ("9-1-2018", 1, 2, " 1.23456 ", "nan", dt.datetime(2018, 1, 9)),
+        ("31-02-2018", 1, 2, "1", "1", dt.datetime(2018, 1, 9)),
+        ("09-01-2018", 1, 2, "1e3", "1", dt.datetime(2018, 1, 9)),
+        ("09-01-2018", 1, 2, "-5", "N/A", dt.datetime(2018, 1, 9)),
+    ], "oper_date string, credit_account_rk long, debet_account_rk long, credit_amount string, "
+       "debet_amount string, load_ts timestamp")
+    c = conform_postings(postings)
+    assert sorted((r.oper_date, r.credit_amount, r.debet_amount) for r in c.rows.collect()) == [
+        (d(9), Decimal("-5.0000"), None), (d(9), Decimal("1.2346"), None)]
+    assert sorted(r.reason for r in c.quarantine.collect()) == ["bad_date:oper_date", "bad_number:credit_amount"]
+    currencies = spark.createDataFrame([
+        (1, "2016-01-01", None, "643.0", "\u0098USD"), (2, "2016-01-01", "bad", "036", "EURO"),
+        (3, "2016-01-01", "2050-12-31", "", ""), (4, "2016-13-01", None, "840", "USD"),
+    ], "currency_rk long, data_actual_date string, data_actual_end_date string, currency_code string, "
+       "code_iso_char string")
+    got = {r.currency_rk: (r.currency_code, r.code_iso_char, r.data_actual_end_date)
+           for r in conform_currencies(currencies).rows.collect()}
+    assert got == {1: ("643", "USD", None), 2: ("036", "EUR", None), 3: (None, None, dt.date(2050, 12, 31))}
+    rates = spark.createDataFrame([
+        ("2018-01-09", None, 35, "60", "840", 7), ("2018-01-09", None, 35, "99", "840", 9),
+    ], "data_actual_date string, data_actual_end_date string, currency_rk long, reduced_cource string, "
+       "code_iso_num string, line_no long")
+    rc = conform_rates(rates)
+    assert [r.reduced_cource for r in rc.rows.collect()] == [Decimal("60.00000000")]
+    assert rc.dropped.count() == 1
+    accounts = spark.createDataFrame([
+        ("2018-01-01", "2018-01-31", 1, "1" * 21, A, 34, "643"),
+        ("2018-01-01", "2018-01-31", 2, "2" * 20, A, 34, "643"),
+        ("2018-01-31", "2018-02-28", 2, "2" * 20, A, 34, "643"),
+        ("2018-01-01", "2018-01-31", 3, "3" * 20, A, 34, "643"),
+        ("2018-02-01", "2018-02-28", 3, "3" * 20, P, 34, "643"),
+    ], "data_actual_date string, data_actual_end_date string, account_rk long, account_number string, "
+       "char_type string, currency_rk long, currency_code string")
+    ca = conform_accounts(accounts)
+    assert sorted(r.account_rk for r in ca.rows.collect()) == [3, 3]
+    assert sorted(r.reason for r in ca.quarantine.collect()) == ["overlap", "overlap", "too_long:account_number"]
