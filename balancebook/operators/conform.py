@@ -35,6 +35,9 @@ class Conformed:
     quarantine: DataFrame
     dropped: DataFrame | None = None
     raw: DataFrame | None = field(default=None, repr=False)
+    # For single-pass loads: every typed row with its ``reason``, and the output columns of kept rows.
+    flagged: DataFrame | None = field(default=None, repr=False)
+    out: list | None = field(default=None, repr=False)
 
     def counts(self) -> dict[str, int]:
         """Rows read, kept, quarantined and dropped; one aggregation each, no data to the driver."""
@@ -101,12 +104,13 @@ def conform_postings(raw: DataFrame) -> Conformed:
                       (~credit_rk_ok, "bad_number:credit_account_rk"),
                       (~debet_rk_ok, "bad_number:debet_account_rk")).alias(REASON),
     )
-    rows, quarantine = _split(typed, cols, [
+    out = [
         F.col("_oper_date").alias("oper_date"), F.col("_credit_rk").alias("credit_account_rk"),
         F.col("_debet_rk").alias("debet_account_rk"), F.col("_credit").alias("credit_amount"),
         F.col("_debet").alias("debet_amount"), F.col("_load_ts").alias("load_ts"),
-    ])
-    return Conformed(rows, quarantine, raw=raw)
+    ]
+    rows, quarantine = _split(typed, cols, out)
+    return Conformed(rows, quarantine, raw=raw, flagged=typed, out=out)
 
 
 def account_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancebook.functions.ledger import DEFAULT_SEED_DATE, as_date, reporting_period
@@ -22,11 +22,20 @@ from balancebook.operators.inputs import bounded_broadcast
 from balancebook.operators.report import trial_balance
 from balancebook.operators.turnover import account_turnover
 from balancebook.plans.audit import RunLog
-from balancebook.plans.store import BALANCE_MART, REPORT_COPY, REPORT_TABLE, RUN_LOG, TURNOVER_MART, Store
+from balancebook.plans.store import (
+    BALANCE_MART,
+    REPORT_COPY,
+    REPORT_TABLE,
+    RUN_LOG,
+    TURNOVER_MART,
+    RefreshRejected,
+    Store,
+)
 from balancebook.schemas import FEED_ORDER, FEEDS, NOT_NULL, REPORT, table_name
 from balancebook.sources.csv_files import export_csv, read_typed_csv
 
 LOAD_STATUS_SCHEMA = "table_name string, status string, rows_loaded bigint"
+REASON_FLAG = "_reason"
 
 
 class DetailLayer:
@@ -83,21 +92,44 @@ def load_feed(store: Store, feed: str, raw: DataFrame, log: RunLog) -> tuple[str
     log.event("load", target, "STARTED")
     try:
         conformed = CONFORMERS[feed](raw)
-        problems = feed_problems(feed, conformed)
-        if problems:
-            log.event("load", target, "FAILED", None, f"rejected: {problems}")
-            return "FAILED", None
-        n = store.full_refresh(target, conformed.rows)
+        if conformed.flagged is not None and not FEEDS[feed][1]:
+            n = _load_in_one_pass(store, feed, conformed)
+        else:
+            problems = feed_problems(feed, conformed)
+            if problems:
+                log.event("load", target, "FAILED", None, f"rejected: {problems}")
+                return "FAILED", None
+            n = store.full_refresh(target, conformed.rows)
         if n == 0:
             log.event("load", target, "FAILED", None, "empty feed")
             return "FAILED", None
     except Exception as exc:
-        log.event("load", target, "FAILED", None, f"{type(exc).__name__}: {exc}"[:1000])
+        message = str(exc) if isinstance(exc, RefreshRejected) else f"{type(exc).__name__}: {exc}"
+        log.event("load", target, "FAILED", None, message[:1000])
         return "FAILED", None
     log.event("load", target, "SUCCESS", n)
     return "SUCCESS", n
 
 
+def _load_in_one_pass(store: Store, feed: str, conformed: Conformed) -> int:
+    """Stage an unkeyed feed (the postings) while counting its rejected rows and required nulls
+    in the same pass, and publish only if there are none: the large feed is read and parsed
+    once for validation and staging together."""
+    check = Observation(f"check-{feed}")
+    required = list(NOT_NULL[feed])
+    kept = F.col(REASON_FLAG).isNull()
+    flagged = conformed.flagged.withColumnRenamed("reason", REASON_FLAG)
+    rows = flagged.select(*conformed.out, F.col(REASON_FLAG))
+    observed = rows.observe(check, F.count_if(~kept).alias("quarantined"),
+                            *[F.count_if(kept & F.col(c).isNull()).alias(f"not_null:{c}") for c in required])
+
+    def problems():
+        found = {k: v for k, v in check.get.items() if v}
+        return f"rejected: {found}" if found else None
+
+    return store.full_refresh(table_name(feed), observed.where(kept).drop(REASON_FLAG), validate=problems)
+
+
 def load_feeds(store: Store, raw_feeds: dict[str, DataFrame], log: RunLog, feeds=None) -> DataFrame:
     """Load the given feeds (all six by default), each judged and written on its own;
     a failed feed leaves its table unchanged and the others still load."""

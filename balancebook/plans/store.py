@@ -42,6 +42,10 @@ REPORT_COPY = "dm.dm_f101_round_f_v2"
 RUN_LOG = "logs.etl_logs"
 
 
+class RefreshRejected(ValueError):
+    """A staged delivery failed validation; the table was left as it was."""
+
+
 def sql_literal(value) -> str:
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
@@ -97,11 +101,14 @@ class Store:
         schema = self.schema(table)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def full_refresh(self, table: str, df: DataFrame, allow_empty: bool = False) -> int:
+    def full_refresh(self, table: str, df: DataFrame, allow_empty: bool = False, validate=None) -> int:
         """Replace the table's contents with ``df`` and return the rows written.
 
         An empty ``df`` leaves the old rows in place and returns 0, unless
-        ``allow_empty`` (an explicit request to empty the table).
+        ``allow_empty`` (an explicit request to empty the table).  ``validate``,
+        if given, is called after the data is staged (so it may read
+        observations gathered while ``df`` was computed); a message it returns
+        aborts the refresh with :class:`RefreshRejected` and the old rows stay.
         """
         rows = Observation(f"rows-{uuid.uuid4().hex[:8]}")
         stage = self._staging(table)
@@ -109,6 +116,9 @@ class Store:
             (self._conform(table, df).observe(rows, F.count(F.lit(1)).alias("n"))
              .write.mode("overwrite").parquet(stage))
             n = int(rows.get["n"])
+            problem = validate() if validate else None
+            if problem:
+                raise RefreshRejected(problem)
             if n == 0 and not allow_empty:
                 return 0
             self.spark.read.parquet(stage).write.mode("overwrite").parquet(self.path(table))

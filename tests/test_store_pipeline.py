@@ -184,3 +184,18 @@ def test_snapshot_is_replaceable_and_recomputes_the_report(spark, small, store):
     pl.build_marts(snapshot, detail, dt.date(2018, 1, 1), dt.date(2018, 1, 31), log)
     pl.write_report(snapshot, detail, dt.date(2018, 2, 1), log)
     assert_same(snapshot.read(pl.REPORT_TABLE), rows_of_df(jobs.trial_balance_job(spark, small)))
+
+
+def test_posting_feed_with_an_unreadable_row_fails_whole(spark, store):
+    ts = dt.datetime(2018, 1, 9, 12)
+    schema = ("oper_date string, credit_account_rk long, debet_account_rk long, credit_amount string, "
+              "debet_amount string, load_ts timestamp")
+    # Made-up deliveries: a clean one, then one with an impossible day.
+    good = spark.createDataFrame([("09-01-2018", 1, 2, "10", "10", ts)] * 3, schema)
+    bad = spark.createDataFrame([("09-01-2018", 1, 2, "10", "10", ts), ("30-02-2018", 1, 2, "1", "1", ts)], schema)
+    log = RunLog(store)
+    assert pl.load_feed(store, "ft_posting_f", good, log) == ("SUCCESS", 3)
+    assert pl.load_feed(store, "ft_posting_f", bad, log) == ("FAILED", None)
+    assert store.read("ds.ft_posting_f").count() == 3
+    messages = [r.message for r in store.read(pl.RUN_LOG).where("status = 'FAILED'").collect()]
+    assert messages and "quarantined" in messages[0]
