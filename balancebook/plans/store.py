@@ -152,7 +152,9 @@ class Store:
         # bounded by the partitions requested), so the data is computed once.
         out = self._conform(table, df).observe(rows, F.count(F.lit(1)).alias("n"),
                                                F.collect_set(F.col(parts[0])).alias("parts"))
-        (out.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalance by partition: adaptive execution coalesces small days into one file each and
+        # splits a large day over several tasks, so no single task writes a whole big day.
+        (out.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(table)))
         n = int(rows.get["n"])
         if values is not None:
