@@ -16,6 +16,7 @@ from balancebook.operators.conform import (
     conform_postings,
     conform_rates,
 )
+from balancebook.session import checkpoint_root
 from balancebook.sources.tables import read_feeds
 
 # Upper bounds on dimension sizes below which a table is broadcast to every
@@ -34,19 +35,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 class Ledger:
     """Conformed feeds of one delivery.  Nothing is read until a table is used."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], reuse_accounts: bool = False):
         self.spark = spark
         self.raw = raw
+        self.reuse_accounts = reuse_accounts
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, base: str) -> "Ledger":
-        return cls(spark, read_feeds(spark, base))
+    def from_dir(cls, spark: SparkSession, base: str, reuse_accounts: bool = False) -> "Ledger":
+        """The delivery in ``base``.  With ``reuse_accounts`` the conformed account versions are
+        checkpointed on first use, for jobs that join them several times (marts and reports)."""
+        return cls(spark, read_feeds(spark, base), reuse_accounts)
 
     def with_postings(self, postings_raw: DataFrame) -> "Ledger":
         """The same delivery with another posting feed (for reruns and restatements)."""
         raw = dict(self.raw)
         raw["ft_posting_f"] = postings_raw
-        return Ledger(self.spark, raw)
+        return Ledger(self.spark, raw, self.reuse_accounts)
 
     @cached_property
     def postings_c(self) -> Conformed:
@@ -76,9 +80,13 @@ class Ledger:
     def postings(self) -> DataFrame:
         return self.postings_c.rows
 
-    @property
+    @cached_property
     def accounts(self) -> DataFrame:
-        return self.accounts_c.rows
+        rows = self.accounts_c.rows
+        if not self.reuse_accounts:
+            return rows
+        checkpoint_root(self.spark)
+        return rows.checkpoint(eager=True)
 
     @property
     def balances(self) -> DataFrame:

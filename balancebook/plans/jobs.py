@@ -39,8 +39,8 @@ ALL_REPORT_DATES = [dt.date(2018, m, 1) for m in range(2, 8)]
 BUSIEST_ACCOUNT = 1000017
 
 
-def _ledger(spark: SparkSession, base: str) -> Ledger:
-    return Ledger.from_dir(spark, base)
+def _ledger(spark: SparkSession, base: str, reuse_accounts: bool = False) -> Ledger:
+    return Ledger.from_dir(spark, base, reuse_accounts)
 
 
 # --- conformed feeds -------------------------------------------------------
@@ -97,7 +97,7 @@ def opening_balances_snapshot_currency_job(spark: SparkSession, base: str) -> Da
 
 
 def account_balances_job(spark: SparkSession, base: str) -> DataFrame:
-    led = _ledger(spark, base)
+    led = _ledger(spark, base, reuse_accounts=True)
     lo, hi = DEFAULT_RANGE
     turnover = account_turnover(led.postings, led.accounts, led.rates, lo=lo, hi=hi)
     seed = opening_balances(led.balances, led.accounts, led.rates, DEFAULT_SEED_DATE)
@@ -109,7 +109,7 @@ def account_balances_job(spark: SparkSession, base: str) -> DataFrame:
 def _report_marts(spark: SparkSession, base: str, report_dates):
     """Marts from the range start through the last period's end.  The report reads the balance
     mart on a few boundary days only, so only the turnover mart is materialized."""
-    led = _ledger(spark, base)
+    led = _ledger(spark, base, reuse_accounts=True)
     hi = max(reporting_period(r)[1] for r in report_dates)
     return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE, reuse_balances=False)
 
@@ -153,7 +153,7 @@ def trial_balance_rollup_job(spark: SparkSession, base: str) -> DataFrame:
 # --- analytics over the marts ----------------------------------------------
 
 def _marts(spark: SparkSession, base: str, hi=DEFAULT_RANGE[1], reuse: bool = True):
-    led = _ledger(spark, base)
+    led = _ledger(spark, base, reuse_accounts=True)
     return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE, reuse=reuse)
 
 
