@@ -16,7 +16,7 @@ from balancebook.operators.conform import (
     conform_postings,
     conform_rates,
 )
-from balancebook.session import checkpoint_root
+from balancebook.session import apply_session_defaults, checkpoint_root
 from balancebook.sources.tables import read_feeds
 
 # Upper bounds on dimension sizes below which a table is broadcast to every
@@ -36,6 +36,7 @@ class Ledger:
     """Conformed feeds of one delivery.  Nothing is read until a table is used."""
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], reuse_accounts: bool = False):
+        apply_session_defaults(spark)
         self.spark = spark
         self.raw = raw
         self.reuse_accounts = reuse_accounts

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balancebook import schemas
+from balancebook.session import apply_session_defaults
 
 # Table name -> (schema, partition columns).
 TABLES = {
@@ -56,6 +57,7 @@ class Store:
     """A warehouse rooted at ``root`` (a folder on a shared file system)."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_session_defaults(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

@@ -46,7 +46,11 @@ def get_spark(master: str | None = None, app: str = "balancebook", shuffle_parti
 
 
 def apply_session_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on, on an existing session."""
+    """Set the runtime SQL settings the jobs rely on, on an existing session.
+
+    Business days are UTC days, so a job must not depend on the caller's time
+    zone; entry points (the detail layer, the store, the streaming jobs) call
+    this before building plans."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from balancebook.operators.conform import ACCOUNT_COLUMNS, account_row_checks, overlap_flags
 from balancebook.plans.store import Store
 from balancebook.schemas import ACCOUNT, RAW_COLUMNS
+from balancebook.session import apply_session_defaults
 from balancebook.streaming.postings import _run, read_batches, write_batch
 
 RAW_ACCOUNT_SCHEMA = StructType([
@@ -29,6 +30,7 @@ BLOCKED_SCHEMA = StructType([StructField("account_rk", LongType())])
 
 
 def account_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    apply_session_defaults(spark)
     reader = spark.readStream.schema(RAW_ACCOUNT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
