@@ -5,7 +5,7 @@ import pytest
 from balancebook.operators import analytics as an
 from balancebook.plans import jobs
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 CASES = [
     (jobs.balances_as_of_job, an.BALANCES_AS_OF_SQL),

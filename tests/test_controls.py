@@ -7,7 +7,7 @@ import pytest
 from balancebook.operators import controls as ctl
 from balancebook.plans import jobs
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 CASES = [
     (jobs.unknown_account_postings_job, ctl.UNKNOWN_ACCOUNT_POSTINGS_SQL),

@@ -8,7 +8,7 @@ from balancebook.operators import balances as bal
 from balancebook.operators import conform, report, turnover
 from balancebook.plans import jobs
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 CASES = [
     (jobs.conform_postings_job, conform.CONFORM_POSTINGS_SQL),

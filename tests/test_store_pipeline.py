@@ -18,7 +18,7 @@ from balancebook.schemas import REPORT
 from balancebook.sources.csv_files import UnknownColumnError, export_csv, read_typed_csv
 from balancebook.sources.tables import read_feeds
 
-from conftest import assert_same, rows_of_df
+from comparison import assert_same, rows_of_df
 
 
 @pytest.fixture()
