@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancebook.llm.components import connected_components, saved
-from balancebook.llm.recurrence import in_chunks, layout_for, measure, with_recurrence
+from balancebook.llm.recurrence import Layout, in_chunks, layout_for, measure, with_recurrence
 from balancebook.llm.words import window_hashes, word_hashes
 
 
@@ -62,8 +62,8 @@ def shingled(docs: DataFrame, n: int, percent: int) -> DataFrame:
                            "doc_id long, n_shingles long, shingles binary")
 
 
-def short_lists(entries: DataFrame, percent: int) -> DataFrame:
-    """Per entry its set, the number of n-grams it alone has, and its shortest inverted lists.
+def short_lists(entries: DataFrame, percent: int, layout: Layout) -> DataFrame:
+    """Per entry its set, the number of n-grams it alone has, and its shortest other inverted lists.
 
     ``n - ceil(t * n) + 1`` lists are enough: a partner missing from all of them would miss
     more n-grams than the similarity allows.  Lists are named by their n-gram's hash and
@@ -83,17 +83,18 @@ def short_lists(entries: DataFrame, percent: int) -> DataFrame:
                          "alone": pa.array(alone, pa.int64()), "lists": pa.array(lists, pa.list_(pa.int64())),
                          "shingles": table.column("shingles")}).filter(pa.array(fits, pa.bool_()))
 
-    layout = layout_for(measure(entries, "shingles"))
     return with_recurrence(in_chunks(entries, layout), layout, lambda t: _flat(_stored_sets(t)), finish,
                            "doc_id long, n_shingles long, alone long, lists array<long>, shingles binary")
 
 
 def _possible(percent: int):
-    """Whether sizes and n-grams held by one side alone still allow two entries to link.
+    """Whether two entries can still link if this is the first list that they share.
 
-    With ``a`` and ``b`` n-grams held alone, at most ``min(n - a, m - b)`` are shared.
+    All lists before it, the n-grams held alone among them, are then missing on the other side,
+    so at most ``min(n - place, m - place)`` n-grams are shared.  A linked pair passes in the
+    first list that it shares.
     """
-    shared = F.least(F.col("n_a") - F.col("alone_a"), F.col("n_b") - F.col("alone_b"))
+    shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     return (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))
 
 
@@ -128,23 +129,24 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = saved(shingled(docs, n, percent))
     members = sets.filter("shingles is not null").select("doc_id", F.sha2("shingles", 256).alias("same"))
     first = members.groupBy("same").agg(F.min("doc_id").alias("entry"))
-    entries = saved(short_lists(sets.join(first.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi"), percent))
-
-    post = entries.select("doc_id", "n_shingles", "alone", F.explode("lists").alias("list"))
-    leader = (post.groupBy("list").agg(F.min(F.struct("alone", "doc_id", "n_shingles")).alias("lead"), F.count("*").alias("k"))
-              .filter("k > 1"))
-    led = (post.join(leader, "list").filter("doc_id <> lead.doc_id")
-           .select(F.col("lead.doc_id").alias("u"), F.col("doc_id").alias("v"), F.col("lead.n_shingles").alias("n_a"),
-                   F.col("lead.alone").alias("alone_a"), F.col("n_shingles").alias("n_b"), F.col("alone").alias("alone_b")))
-    near = saved(_linked(led.filter(_possible(percent)).select("u", "v").distinct(), entries, percent))
+    entries = saved(short_lists(sets.join(first.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi"), percent,
+                                layout_for(measure(sets, "shingles"))))
+
+    post = (entries.select("doc_id", "n_shingles", "alone", F.posexplode("lists").alias("nth", "list"))
+            .select("list", "doc_id", "n_shingles", (F.col("alone") + F.col("nth")).alias("place")))
+    leader = (post.groupBy("list").agg(F.min(F.struct("place", "doc_id", "n_shingles")).alias("lead"), F.count("*").alias("k"))
+              .filter("k > 1").select("list", F.col("lead.doc_id").alias("u"), F.col("lead.n_shingles").alias("n_a"),
+                                      F.col("lead.place").alias("place_a")))
+    led = post.toDF("list", "v", "n_b", "place_b").join(leader, "list").filter(F.col("u") != F.col("v")).filter(_possible(percent))
+    near = saved(_linked(led.select("u", "v").distinct(), entries, percent))
     grouped = connected_components(near)
 
     placed = post.join(grouped, post.doc_id == grouped.node, "left").select(
-        "list", "doc_id", "n_shingles", "alone", F.coalesce("component", "doc_id").alias("part"))
+        "list", "doc_id", "n_shingles", "place", F.coalesce("component", "doc_id").alias("part"))
     open_lists = placed.groupBy("list").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b").select("list")
     left = saved(placed.join(open_lists, "list", "left_semi"))
-    x = left.toDF("list", "u", "n_a", "alone_a", "part_a")
-    y = left.toDF("list", "v", "n_b", "alone_b", "part_b")
+    x = left.toDF("list", "u", "n_a", "place_a", "part_a")
+    y = left.toDF("list", "v", "n_b", "place_b", "part_b")
     across = x.join(y, (x.list == y.list) & (F.col("u") < F.col("v")) & (F.col("part_a") != F.col("part_b")) & _possible(percent))
     more = _linked(across.select("u", "v").distinct(), entries, percent)
     groups = connected_components(near.union(more))
