@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancebook.llm import mixing, ngram_join, packing, pii, quality, repeated_spans
+from balancebook.llm import (
+    language, mixing, near_vectors, ngram_join, packing, pii, quality, repeated_spans, token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +43,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     return ngram_join.similar_groups(_documents(spark, folder), n=3, percent=90)
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of encoded lengths by source, with the tokens that each context limit keeps."""
+    return token_counts.length_histogram(_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is held out of the fit."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit(docs.filter(~held_out))
+    predicted = language.identified(docs, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.9 or more, and the one of each group to keep."""
+    return near_vectors.near_copies(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.9)
