@@ -6,7 +6,9 @@ repeats counting once.  Then every account whose stored versions overlap
 (or that received two different versions with one key) is moved whole to
 the quarantine and blocked, so later versions of it follow.  After every
 batch the stored dimension has no overlap, and once all rows have arrived
-it equals the batch conform of the whole feed.
+it equals the batch conform of the whole feed.  Quarantine, blocked accounts
+and dimension are written in that order; a replayed batch that finds its own
+blocked accounts has written its quarantine already and goes on from there.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from balancebook.operators.conform import ACCOUNT_COLUMNS, account_row_checks, o
 from balancebook.plans.store import Store
 from balancebook.schemas import ACCOUNT, RAW_COLUMNS
 from balancebook.session import apply_session_defaults
-from balancebook.streaming.postings import _run, read_batches, write_batch
+from balancebook.streaming.postings import _run, read_batches, read_keyed_batches, write_batch
 
 RAW_ACCOUNT_SCHEMA = StructType([
     StructField(name, LongType() if name in ("account_rk", "currency_rk") else StringType())
@@ -56,7 +58,13 @@ class AccountVersionMerge:
                                                 *[v.alias("_" + k) for k, v in typed_cols.items()]).cache()
         rejected = self._as_text(checked.where(F.col("reason").isNotNull()), F.col("reason"))
         good = checked.where(F.col("reason").isNull()).select(*[F.col("_" + k).alias(k) for k in ACCOUNT_COLUMNS])
-        blocked = read_batches(self.spark, self.blocked, BLOCKED_SCHEMA)
+        all_blocked = read_keyed_batches(self.spark, self.blocked, BLOCKED_SCHEMA).where(F.col("batch_id") <= batch_id)
+        blocked = all_blocked.where(F.col("batch_id") < batch_id).select("account_rk")
+        if not all_blocked.where(F.col("batch_id") == batch_id).isEmpty():
+            merged = self.store.read(self.table).unionByName(good).dropDuplicates()
+            self.store.full_refresh(self.table, merged.join(all_blocked, "account_rk", "left_anti"), allow_empty=True)
+            checked.unpersist()
+            return
         to_blocked = good.join(blocked, "account_rk", "left_semi")
         good = good.join(blocked, "account_rk", "left_anti")
         candidate = self.store.read(self.table).unionByName(good).dropDuplicates()

@@ -6,8 +6,10 @@ import tempfile
 from collections import Counter
 
 from balancebook.operators.conform import conform_accounts, conform_postings
+from balancebook.schemas import ACCOUNT, FEEDS
+from balancebook.streaming import accounts, postings
 from balancebook.streaming.accounts import AccountVersionMerge, account_stream
-from balancebook.streaming.postings import PostingIngest, posting_stream
+from balancebook.streaming.postings import CutoffTurnover, DeliveryMonitor, PostingIngest, posting_stream
 
 POSTING_DDL = ("oper_date string, credit_account_rk long, debet_account_rk long, credit_amount string, "
                "debet_amount string, load_ts timestamp")
@@ -55,3 +57,83 @@ def test_account_merge_quarantines_overlaps_across_batches(spark):
     everything = spark.createDataFrame([r for b in batches for r in b], ACCOUNT_DDL)
     assert rows(job.dimension()) == rows(conform_accounts(everything).rows)
     assert sorted(r.account_rk for r in job.quarantined().collect()) == ["1", "1", "1", "3"]
+
+
+class Crash(Exception):
+    """Made-up crash between two writes."""
+
+
+def crash_after(monkeypatch, owner, name, calls):
+    """Let ``owner.name`` work ``calls`` times, then raise instead."""
+    real, left = getattr(owner, name), [calls]
+
+    def call(*args, **kwargs):
+        if not left[0]:
+            raise Crash
+        left[0] -= 1
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, call)
+
+
+def replayed(monkeypatch, spark, handle, batches, owner, names, result):
+    """Results when every write of the last batch in turn is the one that crashes, and the batch is replayed."""
+    for name, calls in names:
+        job = owner()
+        for i, b in enumerate(batches[:-1]):
+            handle(job, b, i)
+        with monkeypatch.context() as m:
+            crash_after(m, postings if hasattr(postings, name) else job.store, name, calls)
+            if hasattr(accounts, name):
+                m.setattr(accounts, name, getattr(postings, name))
+            try:
+                handle(job, batches[-1], len(batches) - 1)
+            except Crash:
+                pass
+        handle(job, batches[-1], len(batches) - 1)
+        yield name, calls, result(job)
+    job = owner()
+    for i, b in enumerate(batches):
+        handle(job, b, i)
+    handle(job, batches[-1], len(batches) - 1)  # crashed after the last write
+    yield "all", 0, result(job)
+
+
+def posted(spark, rows):
+    return spark.createDataFrame([(f"{d:02d}-01-2018", 1, 2, str(a), str(a), ts) for d, a, ts in rows], POSTING_DDL)
+
+
+def test_cutoff_totals_survive_a_replay_of_every_write(spark, monkeypatch):
+    versions = spark.createDataFrame([(dt.date(2018, 1, 1), dt.date(2050, 12, 31), k, str(k) * 20, "А", 31, "810") for k in (1, 2)],
+                                     ACCOUNT)
+    no_rates = spark.createDataFrame([], FEEDS["md_exchange_rate_d"][0])
+    at = lambda day: dt.datetime(2018, 1, day, 12)
+    batches = [posted(spark, [(1, 100, at(1))]), posted(spark, [(1, 5, at(2)), (9, 7, at(9))])]
+    new = lambda: CutoffTurnover(spark, tempfile.mkdtemp(prefix="bb-cutoff-"), versions, no_rates)
+    steps = [("write_batch", 0), ("write_batch", 1), ("write_batch", 2), ("drop_day_partitions", 1)]
+    total = lambda job: sorted((r.on_date.day, r.account_rk, int(r.credit_amount)) for r in job.turnover().collect())
+    for name, calls, got in replayed(monkeypatch, spark, lambda j, b, i: j.handle(b, i), batches, new, steps, total):
+        assert got == [(1, 1, 105), (1, 2, 0)], (name, calls)
+
+
+def test_monitor_emits_every_hour_once_after_a_replay(spark, monkeypatch):
+    at = lambda hour: dt.datetime(2018, 1, 1, hour, 30)
+    batches = [posted(spark, [(1, 1, at(1))]), posted(spark, [(1, 1, at(1)), (1, 1, at(5))])]
+    new = lambda: DeliveryMonitor(spark, tempfile.mkdtemp(prefix="bb-monitor-"))
+    hours = lambda job: sorted((r.hour_start.hour, r.rows) for r in job.hourly().collect())
+    for name, calls, got in replayed(monkeypatch, spark, lambda j, b, i: j.handle(b, i), batches, new,
+                                     [("write_batch", 1), ("write_batch", 2), ("drop_day_partitions", 0)], hours):
+        assert got == [(1, 2)], (name, calls)
+
+
+def test_account_merge_survives_a_replay_of_every_write(spark, monkeypatch):
+    one = [("2018-01-01", "2018-01-31", 1, "30110810000000000001", "А", 31, "810"),
+           ("2018-01-01", "2050-12-31", 2, "30111810000000000002", "П", 31, "810")]
+    two = [("2018-01-15", "2018-02-28", 1, "30110810000000000001", "А", 31, "810"),
+           ("2018-01-01", "2050-12-31", 4, "30110810000000000004", "А", 31, "810")]
+    batches = [spark.createDataFrame(rows, ACCOUNT_DDL) for rows in (one, two)]
+    new = lambda: AccountVersionMerge(spark, tempfile.mkdtemp(prefix="bb-merge-"))
+    state = lambda job: (sorted(r.account_rk for r in job.dimension().collect()), sorted(r.account_rk for r in job.quarantined().collect()))
+    for name, calls, got in replayed(monkeypatch, spark, lambda j, b, i: j.handle(b, i), batches, new,
+                                     [("write_batch", 0), ("write_batch", 1), ("full_refresh", 0)], state):
+        assert got == ([2, 4], ["1", "1"]), (name, calls)
