@@ -38,7 +38,7 @@ class RunLog:
         try:
             yield result
         except Exception as exc:
-            self.event(step, table, "FAILED", result["rows"], f"{type(exc).__name__}: {exc}"[:1000])
+            self.event(step, table, "FAILED", result["rows"], f"{type(exc).__name__}: {exc}")
             raise
         self.event(step, table, "SUCCESS", result["rows"])
 

@@ -20,7 +20,7 @@ from balancebook.operators import models
 from balancebook.operators import sketches as sk
 from balancebook.operators import validation
 from balancebook.operators import report as rpt
-from balancebook.operators.balances import account_balance_step, account_balances, opening_balances
+from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.conform import rate_rows
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.turnover import account_turnover, posting_legs_in_roubles
@@ -376,8 +376,8 @@ def account_balance_step_job(spark: SparkSession, base: str) -> DataFrame:
     day = dt.date(2018, 3, 15)
     store, detail, log = _store_with_marts_through(spark, base, day - dt.timedelta(days=1), "balance-step")
     pl.write_turnover(store, detail, day, day, log)
-    prev = store.read(pl.BALANCE_MART).where(F.col("on_date") == F.lit(day - dt.timedelta(days=1)))
-    return account_balance_step(prev, store.read(pl.TURNOVER_MART), detail.accounts, day)
+    pl.write_balances(store, detail, day, day, log, step="balance_step")
+    return store.read(pl.BALANCE_MART).where(F.col("on_date") == F.lit(day))
 
 
 def month_close_run_job(spark: SparkSession, base: str) -> DataFrame:
@@ -390,7 +390,10 @@ def month_close_run_job(spark: SparkSession, base: str) -> DataFrame:
 def run_log_job(spark: SparkSession, base: str) -> DataFrame:
     store = _fresh_store(spark, "run-log")
     log = RunLog(store)
-    pl.month_close_run(spark, store, read_feeds(spark, base), REPORT_DATE, f"{store.root}/export/f101.csv", log=log)
+    try:
+        pl.month_close_run(spark, store, read_feeds(spark, base), REPORT_DATE, f"{store.root}/export/f101.csv", log=log)
+    except pl.StepFailed:
+        pass  # the log says which step failed and why
     state = current_state(store.read(pl.RUN_LOG).where(F.col("run_id") == log.run_id))
     return state.select("step", "table_name", "status", "rows_loaded")
 

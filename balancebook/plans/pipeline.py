@@ -34,6 +34,10 @@ from balancebook.plans.store import (
 from balancebook.schemas import FEED_ORDER, FEEDS, NOT_NULL, REPORT, table_name
 from balancebook.sources.csv_files import export_csv, read_typed_csv
 
+class StepFailed(RuntimeError):
+    """A step of the month-end run failed; the run log has the details."""
+
+
 LOAD_STATUS_SCHEMA = "table_name string, status string, rows_loaded bigint"
 REASON_FLAG = "_reason"
 
@@ -105,7 +109,7 @@ def load_feed(store: Store, feed: str, raw: DataFrame, log: RunLog) -> tuple[str
             return "FAILED", None
     except Exception as exc:
         message = str(exc) if isinstance(exc, RefreshRejected) else f"{type(exc).__name__}: {exc}"
-        log.event("load", target, "FAILED", None, message[:1000])
+        log.event("load", target, "FAILED", None, message)
         return "FAILED", None
     log.event("load", target, "SUCCESS", n)
     return "SUCCESS", n
@@ -223,9 +227,13 @@ def restate_from_date(store: Store, detail, new_postings: DataFrame, hi, log: Ru
 
 
 def backfill_balances(store: Store, detail, lo, hi, log: RunLog, chunk_days: int = 31) -> None:
-    """Backfill the balance mart over [lo, hi] in chunks, recording each completed chunk
-    as a ``balance_chunk`` event whose message is its last day (the progress record)."""
+    """Backfill the balance mart over [lo, hi] in chunks.
+
+    The run log records the first day when the backfill starts and the last day
+    of every completed chunk, so that an interrupted backfill can be resumed.
+    """
     lo, hi = as_date(lo), as_date(hi)
+    log.event("balance_backfill", BALANCE_MART, "STARTED", None, lo.isoformat())
     start = lo
     while start <= hi:
         end = min(start + dt.timedelta(days=chunk_days - 1), hi)
@@ -234,26 +242,27 @@ def backfill_balances(store: Store, detail, lo, hi, log: RunLog, chunk_days: int
         start = end + dt.timedelta(days=1)
 
 
-def last_completed_day(store: Store, log_run_id: str | None = None) -> dt.date | None:
-    """The last day of the balance mart whose write completed, from the progress records."""
-    events = store.read(RUN_LOG).where((F.col("step") == "balance_chunk") & (F.col("status") == "SUCCESS"))
-    if log_run_id:
-        events = events.where(F.col("run_id") == log_run_id)
-    day = events.agg(F.max(F.to_date("message"))).first()[0]
-    return day
+def next_backfill_day(store: Store) -> dt.date | None:
+    """The first day that the latest backfill has not completed; None if there was no backfill."""
+    events = store.read(RUN_LOG)
+    latest = events.where("step = 'balance_backfill'").orderBy(F.desc("event_time")).first()
+    if latest is None:
+        return None
+    done = events.where((F.col("step") == "balance_chunk") & (F.col("run_id") == latest["run_id"])
+                        & (F.col("event_time") >= F.lit(latest["event_time"]))).agg(F.max(F.to_date("message"))).first()[0]
+    return done + dt.timedelta(days=1) if done else as_date(latest["message"])
 
 
 def resume_backfill(store: Store, detail, hi, log: RunLog, chunk_days: int = 31) -> dt.date | None:
-    """Continue an interrupted backfill from the day after the last completed one.
+    """Continue the latest backfill from its first day that is not complete, and return that day.
 
-    Partial output after that day is replaced whole as the backfill rewrites
-    each of those days.
+    Partial output from that day on is replaced whole, as the backfill rewrites
+    each of those days.  Earlier backfills don't count.
     """
-    done = last_completed_day(store)
-    if done is None or done >= as_date(hi):
-        return done
-    backfill_balances(store, detail, done + dt.timedelta(days=1), hi, log, chunk_days)
-    return done
+    start = next_backfill_day(store)
+    if start is not None and start <= as_date(hi):
+        backfill_balances(store, detail, start, hi, log, chunk_days)
+    return start
 
 
 # --- report -------------------------------------------------------------------------
@@ -304,7 +313,7 @@ def month_close_run(spark: SparkSession, store: Store, raw_feeds: dict[str, Data
     status = load_feeds(store, raw_feeds, log)
     failed = status.where(F.col("status") != "SUCCESS").count()
     if failed:
-        raise RuntimeError(f"{failed} feed(s) failed to load; later steps not run")
+        raise StepFailed(f"{failed} feed(s) failed to load; later steps not run")
     detail = DetailLayer(store)
     lo, hi = seed_date + dt.timedelta(days=1), report_date - dt.timedelta(days=1)
     write_seed(store, detail, seed_date, log)

@@ -5,18 +5,20 @@ Tables are Parquet folders under one root, in three areas (``ds``, ``dm``,
 rerun rewrites only its own partitions:
 
 * :meth:`Store.full_refresh` replaces a table with a new delivery.  The data
-  is computed into a staging folder first, so a failing computation leaves
-  the old rows in place; an empty delivery changes nothing.  The final copy
-  from staging is not atomic on plain Parquet.
+  is written once, into a new version folder beside the table, and published
+  by renaming that folder.  Whatever fails before the rename leaves the old
+  rows in place, and so does an empty delivery.  Earlier versions stay for
+  running readers; delete them by age.
 * :meth:`Store.replace_partitions` rewrites chosen partitions with dynamic
   partition overwrite (Spark stages the files and swaps partitions at commit)
   and empties requested partitions that received no rows.
-* :meth:`Store.upsert` merges by key (anti join plus union) through staging.
+* :meth:`Store.upsert` merges by key (anti join plus union) into a new version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,10 +65,17 @@ class Store:
 
     # -- paths and reads -----------------------------------------------------
 
-    def path(self, table: str) -> str:
+    def _base(self, table: str) -> str:
         area, name = table.split(".", 1)
         return f"{self.root}/{area}/{name}"
 
+    def path(self, table: str) -> str:
+        """The folder that holds the table's current rows: its newest version, if it has any."""
+        fs, versions = self._fs(f"{self._base(table)}.versions")
+        names = [f.getPath().getName() for f in fs.listStatus(versions)] if fs.exists(versions) else []
+        newest = max((n for n in names if not n.startswith("_")), default=None)
+        return f"{versions}/{newest}" if newest else self._base(table)
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,16 +98,6 @@ class Store:
 
     # -- writes --------------------------------------------------------------
 
-    def _staging(self, table: str) -> str:
-        return f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-
-    def _drop_staging(self, path: str) -> None:
-        """Remove a staging folder this store created in the same run."""
-        if "/_staging/" not in path:
-            raise ValueError("only staging folders may be removed")
-        fs, p = self._fs(path)
-        fs.delete(p, True)
-
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         schema = self.schema(table)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -113,28 +112,39 @@ class Store:
         aborts the refresh with :class:`RefreshRejected` and the old rows stay.
         """
         rows = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-        stage = self._staging(table)
+        versions, parts = f"{self._base(table)}.versions", TABLES[table][1]
+        stage = f"{versions}/_{uuid.uuid4().hex}"
+        fs, staged = self._fs(stage)
         try:
             (self._conform(table, df).observe(rows, F.count(F.lit(1)).alias("n"))
-             .write.mode("overwrite").parquet(stage))
+             .write.partitionBy(*parts).parquet(stage))
             n = int(rows.get["n"])
             problem = validate() if validate else None
             if problem:
                 raise RefreshRejected(problem)
             if n == 0 and not allow_empty:
                 return 0
-            self.spark.read.parquet(stage).write.mode("overwrite").parquet(self.path(table))
+            if n == 0:  # a partitioned write of no rows leaves no file to read the schema from
+                self.spark.createDataFrame([], self.schema(table)).write.mode("overwrite").parquet(stage)
+            self._publish(fs, staged, self._fs(f"{versions}/{time.time_ns():020d}")[1])
             return n
         finally:
-            self._drop_staging(stage)
+            fs.delete(staged, True)  # only there if it was not published
+
+    def _publish(self, fs, staged, version) -> None:
+        if not fs.rename(staged, version):
+            raise OSError(f"could not publish {version}")
 
     def upsert(self, table: str, updates: DataFrame, keys: list[str]) -> dict[str, int]:
         """Merge ``updates`` by key: matching keys take the update, new keys are added, others kept.
 
-        Returns counts of updated, inserted and kept keys.
+        Returns counts of updated, inserted and kept keys.  Exact repeats in ``updates`` count
+        once; two different rows with one key are rejected, as either could be meant.
         """
         target = self.read(table)
-        upd = self._conform(table, updates).dropDuplicates(keys)
+        upd = self._conform(table, updates).distinct()
+        if not upd.groupBy(*keys).count().where("count > 1").isEmpty():
+            raise RefreshRejected(f"{table}: the delivery has different rows with the same key")
         tagged_t = target.select(*keys).withColumn("_in_t", F.lit(True))
         tagged_u = upd.select(*keys).withColumn("_in_u", F.lit(True))
         stats = (tagged_t.join(tagged_u, keys, "full")

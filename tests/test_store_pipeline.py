@@ -13,7 +13,7 @@ from balancebook.operators.validation import validate_feeds
 from balancebook.plans import jobs
 from balancebook.plans import pipeline as pl
 from balancebook.plans.audit import RunLog, current_state
-from balancebook.plans.store import Store
+from balancebook.plans.store import RefreshRejected, Store
 from balancebook.schemas import REPORT
 from balancebook.sources.csv_files import UnknownColumnError, export_csv, read_typed_csv
 from balancebook.sources.tables import read_feeds
@@ -199,3 +199,49 @@ def test_posting_feed_with_an_unreadable_row_fails_whole(spark, store):
     assert store.read("ds.ft_posting_f").count() == 3
     messages = [r.message for r in store.read(pl.RUN_LOG).where("status = 'FAILED'").collect()]
     assert messages and "quarantined" in messages[0]
+
+
+def test_failed_publish_keeps_the_old_rows(spark, store, monkeypatch):
+    t = "ds.md_exchange_rate_d"
+    row = (dt.date(2018, 1, 1), None, 33, Decimal(1), "840")
+    store.full_refresh(t, rates(spark, [row]))
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(store, "_publish", fail)
+    with pytest.raises(OSError):
+        store.full_refresh(t, rates(spark, [row, row]))
+    assert store.read(t).count() == 1
+    versions = os.listdir(f"{store.root}/ds/md_exchange_rate_d.versions")
+    assert len([v for v in versions if not v.startswith(".")]) == 1
+
+
+def test_upsert_rejects_two_rows_with_one_key(spark, store):
+    t = "ds.md_exchange_rate_d"
+    day = dt.date(2018, 1, 1)
+    with pytest.raises(RefreshRejected):
+        store.upsert(t, rates(spark, [(day, None, 33, Decimal(1), "840"), (day, None, 33, Decimal(2), "840")]),
+                     ["data_actual_date", "currency_rk"])
+
+
+def test_resume_starts_at_the_first_incomplete_day_of_the_latest_backfill(spark, store):
+    assert pl.next_backfill_day(store) is None
+    old, new = RunLog(store), RunLog(store)
+    old.event("balance_backfill", pl.BALANCE_MART, "STARTED", None, "2018-01-01")
+    old.event("balance_chunk", pl.BALANCE_MART, "SUCCESS", 1, "2018-06-30")
+    new.event("balance_backfill", pl.BALANCE_MART, "STARTED", None, "2018-02-01")
+    assert pl.next_backfill_day(store) == dt.date(2018, 2, 1)
+    new.event("balance_chunk", pl.BALANCE_MART, "SUCCESS", 1, "2018-02-28")
+    assert pl.next_backfill_day(store) == dt.date(2018, 3, 1)
+
+
+def test_replaced_period_leaves_the_others(spark, small, store):
+    report = jobs.trial_balance_all_months_job(spark, small)
+    store.full_refresh(pl.REPORT_TABLE, report)
+    january = (dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+    others = rows_of_df(report.where(F.col("from_date") != F.lit(january[0])))
+    assert pl.replace_period(store, report.where(F.lit(False)), *january) == 0
+    assert_same(store.read(pl.REPORT_TABLE), others)
+    assert pl.replace_period(store, report, *january) > 0
+    assert_same(store.read(pl.REPORT_TABLE), rows_of_df(report))
