@@ -27,55 +27,81 @@ def lengths(window: int, first: int) -> list[int]:
 
 
 def _texts(table: pa.Table):
-    """(word hashes, open window starts) of each row; all windows are open without a mark."""
+    """(word hashes, starts of the windows still open) of each row; without a mark all are open."""
     words, starts = word_hashes(table.column("text"))
     marks = table.column("marks") if "marks" in table.column_names else [None] * table.num_rows
     for a, b, mark in zip(starts[:-1], starts[1:], marks):
         yield words[a:b], None if mark is None else np.frombuffer(mark.as_buffer(), np.int32)
 
 
-def _open_windows(table: pa.Table, size: int) -> list[np.ndarray]:
-    found = []
+def _extended(words: np.ndarray, open_starts: np.ndarray | None, size: int, following: int) -> tuple[np.ndarray, ...]:
+    """Longer windows made of open ones, and the one shorter window that speaks for each.
+
+    If a longer window recurs, all shorter ones in it do, and the one with the least hash is the
+    same in every copy.  Counting just that one therefore loses no repeat, and neighbouring
+    windows mostly share it.  Returns the longer windows' starts, the place of each one's
+    speaker among the speakers, and the speakers' hashes.
+    """
+    inside = following - size + 1
+    if len(words) < following:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    own = window_hashes(words, size)
+    starts = np.arange(len(words) - following + 1, dtype=np.int32)
+    if open_starts is not None:
+        is_open = np.zeros(len(own) + 1, np.int64)
+        is_open[open_starts + 1] = 1
+        many = np.cumsum(is_open)
+        starts = starts[many[starts + inside] - many[starts] == inside]
+    speaker = starts + np.lib.stride_tricks.sliding_window_view(own, inside)[starts].argmin(1)
+    speakers, place = np.unique(speaker, return_inverse=True)
+    return starts, place, own[speakers]
+
+
+def _hashes_to_count(table: pa.Table, size: int, following: int | None) -> np.ndarray:
+    found = [np.zeros(0, np.uint64)]
     for words, starts in _texts(table):
-        own = window_hashes(words, size)
-        found.append(own if starts is None else own[starts])
-    return found
+        if following:
+            found.append(_extended(words, starts, size, following)[2])
+        else:
+            own = window_hashes(words, size)
+            found.append(own if starts is None else own[starts])
+    return np.concatenate(found)
 
 
 def _level(docs: DataFrame, size: int, following: int | None) -> DataFrame:
-    """Count the open windows of ``size`` words and mark those to go on with.
+    """Count windows of ``size`` words and mark those to go on with.
 
-    With a following length, marks are the starts of the longer windows whose first and last
-    ``size`` words both recur; at the last level they are the starts of the recurring windows.
+    With a following length, marks are the starts of the longer windows that may still recur; at
+    the last level they are the starts of the windows that do.
     """
 
     def finish(table: pa.Table, counts: np.ndarray) -> pa.Table:
         marks, at = [], 0
         for words, starts in _texts(table):
-            if starts is None:
-                starts = np.arange(max(0, len(words) - size + 1), dtype=np.int32)
-            again = starts[counts[at:at + len(starts)] > 1]
-            at += len(starts)
             if following:
-                recurs = np.zeros(len(words) + 1, bool)
-                recurs[again] = True
-                again = again[again + following <= len(words)]
-                again = again[recurs[again + following - size]]
+                starts, place, speakers = _extended(words, starts, size, following)
+                again = starts[counts[at:at + len(speakers)][place] > 1]
+                at += len(speakers)
+            else:
+                if starts is None:
+                    starts = np.arange(max(0, len(words) - size + 1), dtype=np.int32)
+                again = starts[counts[at:at + len(starts)] > 1]
+                at += len(starts)
             marks.append(again.astype(np.int32).tobytes() if len(again) else None)
-        return pa.table({"doc_id": table.column("doc_id"), "text": table.column("text"),
-                         "marks": pa.array(marks, pa.binary())}).filter(pc.is_valid(pa.array(marks, pa.binary())))
+        marks = pa.array(marks, pa.binary())
+        columns = ["doc_id", "text"] if following else ["doc_id"]
+        return table.select(columns).append_column("marks", marks).filter(pc.is_valid(marks))
 
     layout = layout_for(measure(docs, "text"))
-    return with_recurrence(in_chunks(docs, layout), layout,
-                           lambda t: np.concatenate([np.zeros(0, np.uint64), *_open_windows(t, size)]),
-                           finish, "doc_id long, text string, marks binary", exact=following is None)
+    return with_recurrence(in_chunks(docs, layout), layout, lambda t: _hashes_to_count(t, size, following), finish,
+                           f"doc_id long, {'text string, ' if following else ''}marks binary", exact=following is None)
 
 
 def repeated_windows(docs: DataFrame, window: int = 35, first: int = 16) -> DataFrame:
     """Documents that hold windows whose word sequence starts elsewhere too, in any document.
 
-    Returns ``doc_id``, ``text`` and ``marks``, the starting words of those windows as packed
-    32-bit integers in rising order.  Null texts have no words.
+    Returns ``doc_id`` and ``marks``, the starting words of those windows as packed 32-bit
+    integers in rising order.  Null texts have no words.
     """
     sizes = lengths(window, first)
     level = docs.select("doc_id", "text")
@@ -99,7 +125,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, first: int = 16
     document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined
     by single spaces (empty for null texts).
     """
-    found = repeated_windows(docs, window, first).select("doc_id", "marks")
+    found = repeated_windows(docs, window, first)
 
     def cut(batches):
         for batch in batches:
