@@ -26,12 +26,25 @@ def lengths(window: int, first: int) -> list[int]:
     return sizes
 
 
+def _packed(starts: np.ndarray) -> bytes | None:
+    """Word positions as one bit per word; None if there are none."""
+    if not len(starts):
+        return None
+    bits = np.zeros(int(starts[-1]) + 1, bool)
+    bits[starts] = True
+    return np.packbits(bits).tobytes()
+
+
+def _unpacked(mark: pa.Scalar) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(mark.as_buffer(), np.uint8)))
+
+
 def _texts(table: pa.Table):
     """(word hashes, starts of the windows still open) of each row; without a mark all are open."""
     words, starts = word_hashes(table.column("text"))
     marks = table.column("marks") if "marks" in table.column_names else [None] * table.num_rows
     for a, b, mark in zip(starts[:-1], starts[1:], marks):
-        yield words[a:b], None if mark is None else np.frombuffer(mark.as_buffer(), np.int32)
+        yield words[a:b], None if mark is None else _unpacked(mark)
 
 
 def _extended(words: np.ndarray, open_starts: np.ndarray | None, size: int, following: int) -> tuple[np.ndarray, ...]:
@@ -44,9 +57,9 @@ def _extended(words: np.ndarray, open_starts: np.ndarray | None, size: int, foll
     """
     inside = following - size + 1
     if len(words) < following:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     own = window_hashes(words, size)
-    starts = np.arange(len(words) - following + 1, dtype=np.int32)
+    starts = np.arange(len(words) - following + 1)
     if open_starts is not None:
         is_open = np.zeros(len(own) + 1, np.int64)
         is_open[open_starts + 1] = 1
@@ -84,10 +97,10 @@ def _level(docs: DataFrame, size: int, following: int | None) -> DataFrame:
                 at += len(speakers)
             else:
                 if starts is None:
-                    starts = np.arange(max(0, len(words) - size + 1), dtype=np.int32)
+                    starts = np.arange(max(0, len(words) - size + 1))
                 again = starts[counts[at:at + len(starts)] > 1]
                 at += len(starts)
-            marks.append(again.astype(np.int32).tobytes() if len(again) else None)
+            marks.append(_packed(again))
         marks = pa.array(marks, pa.binary())
         columns = ["doc_id", "text"] if following else ["doc_id"]
         return table.select(columns).append_column("marks", marks).filter(pc.is_valid(marks))
@@ -100,8 +113,8 @@ def _level(docs: DataFrame, size: int, following: int | None) -> DataFrame:
 def repeated_windows(docs: DataFrame, window: int = 35, first: int = 16) -> DataFrame:
     """Documents that hold windows whose word sequence starts elsewhere too, in any document.
 
-    Returns ``doc_id`` and ``marks``, the starting words of those windows as packed 32-bit
-    integers in rising order.  Null texts have no words.
+    Returns ``doc_id`` and ``marks``, one bit per word that is set where such a window
+    starts.  Null texts have no words.
     """
     sizes = lengths(window, first)
     level = docs.select("doc_id", "text")
@@ -135,7 +148,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, first: int = 16
                 words = [w for w in words if w]
                 total.append(len(words))
                 if mark.is_valid:
-                    gone = _covered(np.frombuffer(mark.as_buffer(), np.int32), len(words), window)
+                    gone = _covered(_unpacked(mark), len(words), window)
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 removed.append(total[-1] - len(words))
                 kept.append(" ".join(words))
