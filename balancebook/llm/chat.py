@@ -24,7 +24,7 @@ _BLOCK = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 def escape(text: str) -> str:
     """Add a backslash within every ``<|``, so that no text holds a control string."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text) if "|" in text and "<" in text else text
 
 
 def unescape(text: str) -> str:
@@ -49,9 +49,10 @@ def text_spans(turns: list[Turn], template: Callable[[list[Turn]], str] = marked
         probes = [template([*turns[:i], (role, probe)]) for probe in "01"]
         if not all(x.startswith(before) for x in (now, *probes)):
             return template(turns), None
-        head = len(os.path.commonprefix(probes))
-        tail = len(os.path.commonprefix([x[:head - 1:-1] for x in probes]))
-        spans.append((head, len(now) - tail))
+        added = [x[len(before):] for x in probes]  # what comes earlier is equal, and may be long
+        head = len(os.path.commonprefix(added))
+        tail = len(os.path.commonprefix([x[head:][::-1] for x in added]))
+        spans.append((len(before) + head, len(now) - tail))
         before = now
     return before, spans
 

@@ -82,6 +82,10 @@ def test_chat_round_trip(spark, texts):
     assert [chat.unescape(row.formatted[s.start:s.end]) for s in row.loss_spans] == [t or "" for _, i, _, t in turns if i % 2]
 
 
+def test_span_of_a_text_that_nothing_precedes():
+    assert chat.text_spans([("user", "ab"), ("user", "")], lambda turns: "".join(f"{t};" for _, t in turns)) == ("ab;;", [(0, 2), (3, 3)])
+
+
 def test_template_that_rewrites_history_is_reported():
     newest_first = lambda turns: "".join(f"[{r}:{t}]" for r, t in reversed(turns))
     assert chat.text_spans([("user", "a"), ("assistant", "b")], newest_first)[1] is None
