@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancebook.functions.ledger import to_money
+from balancebook.functions.ledger import ledger_prefix, to_money
 from balancebook.operators.temporal import attach_account_version, attach_rate
 from balancebook.operators.conform import CONFORMED_FEEDS_CTES
 from balancebook.schemas import AMOUNT
@@ -66,11 +66,17 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     if hi is not None:
         postings = postings.where(F.col("oper_date") <= F.lit(hi))
     sums = daily_account_sums(postings)
+    return _in_both_currencies(sums, accounts, rates, rate_match)
+
+
+def _in_both_currencies(sums: DataFrame, accounts: DataFrame, rates: DataFrame, rate_match: str = "exact",
+                        keys=("on_date", "account_rk")) -> DataFrame:
+    """``credit_sum`` and ``debet_sum`` as money, and converted with the rate of the account's own currency."""
     with_version = attach_account_version(sums, accounts, columns=("currency_rk",))
     with_rate = attach_rate(with_version, rates, rate_match)
     rate = F.coalesce(F.col("rate"), F.lit(1))
     return with_rate.select(
-        "on_date", "account_rk",
+        *keys,
         to_money(F.col("credit_sum")).alias("credit_amount"),
         to_money(F.col("credit_sum").cast(DAILY_SUM) * rate).alias("credit_amount_rub"),
         to_money(F.col("debet_sum")).alias("debet_amount"),
@@ -78,6 +84,26 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     )
 
 
+def account_turnover_by_counterparty_ledger(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Turnover per (on_date, account_rk), split by the ledger prefix of the account on the other side.
+
+    ``counterparty_ledger`` is NULL where the other account has no version valid that day.  Postings
+    are summed per pair of accounts before any join, so busy accounts meet the versions as few rows.
+    """
+    legs = F.inline(F.array(
+        F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("other_rk"),
+                 F.coalesce(F.col("credit_amount"), _zero()).alias("c"), _zero().alias("d")),
+        F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("other_rk"),
+                 _zero().alias("c"), F.coalesce(F.col("debet_amount"), _zero()).alias("d")),
+    ))
+    pairs = (postings.select(F.col("oper_date").alias("on_date"), legs)
+             .groupBy("on_date", "account_rk", "other_rk").agg(F.sum("c").alias("c"), F.sum("d").alias("d")))
+    sums = (attach_account_version(pairs, accounts, columns=("account_number",), key="other_rk")
+            .groupBy("on_date", "account_rk", ledger_prefix("account_number").alias("counterparty_ledger"))
+            .agg(F.sum("c").alias("credit_sum"), F.sum("d").alias("debet_sum")))
+    return _in_both_currencies(sums, accounts, rates, keys=("on_date", "account_rk", "counterparty_ledger"))
+
+
 def posting_legs_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
                             rate_match: str = "exact") -> DataFrame:
     """Every posting leg with its account version valid that day and its rouble amount.
@@ -144,6 +170,30 @@ SELECT * FROM turnover"""
 ACCOUNT_TURNOVER_INTERVAL_RATES_SQL = f"""WITH {CONFORMED_FEEDS_CTES},{_turnover_cte("turnover", INTERVAL_RATE_SQL)}
 SELECT * FROM turnover"""
 
+ACCOUNT_TURNOVER_BY_COUNTERPARTY_LEDGER_SQL = f"""WITH {CONFORMED_FEEDS_CTES},
+sides AS (
+  SELECT oper_date AS on_date, credit_account_rk AS account_rk, debet_account_rk AS other_rk,
+         coalesce(credit_amount, 0) AS c, 0 AS d FROM c_postings
+  UNION ALL
+  SELECT oper_date, debet_account_rk, credit_account_rk, 0, coalesce(debet_amount, 0) FROM c_postings
+),
+split AS (
+  SELECT s.on_date, s.account_rk, substring(o.account_number, 1, 5) AS counterparty_ledger,
+         CAST(sum(c) AS DECIMAL(23,4)) AS c, CAST(sum(d) AS DECIMAL(23,4)) AS d
+  FROM sides s LEFT JOIN c_accounts o
+    ON o.account_rk = s.other_rk AND s.on_date BETWEEN o.data_actual_date AND o.data_actual_end_date
+  GROUP BY ALL
+)
+SELECT s.on_date, s.account_rk, s.counterparty_ledger,
+       CAST(c AS DECIMAL(23,8)) AS credit_amount,
+       CAST(c * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8)) AS credit_amount_rub,
+       CAST(d AS DECIMAL(23,8)) AS debet_amount,
+       CAST(d * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8)) AS debet_amount_rub
+FROM split s
+LEFT JOIN c_accounts a
+  ON a.account_rk = s.account_rk AND s.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+LEFT JOIN c_rates r ON r.currency_rk = a.currency_rk AND r.data_actual_date = s.on_date"""
+
 POSTING_LEGS_CTE = """
 leg_rows AS (
   SELECT oper_date AS on_date, credit_account_rk AS account_rk, 'C' AS side, credit_amount AS amount FROM c_postings

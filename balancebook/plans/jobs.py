@@ -23,7 +23,8 @@ from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.conform import rate_rows
 from balancebook.operators.inputs import Ledger
-from balancebook.operators.turnover import account_turnover, posting_legs_in_roubles
+from balancebook.operators.turnover import (
+    account_turnover, account_turnover_by_counterparty_ledger, posting_legs_in_roubles)
 from balancebook.plans import pipeline as pl
 from balancebook.plans.audit import RunLog, current_state
 from balancebook.plans.marts import build_marts
@@ -81,6 +82,11 @@ def account_turnover_interval_rates_job(spark: SparkSession, base: str) -> DataF
     return account_turnover(led.postings, led.accounts, led.rates, rate_match="interval")
 
 
+def account_turnover_by_counterparty_ledger_job(spark: SparkSession, base: str) -> DataFrame:
+    led = _ledger(spark, base)
+    return account_turnover_by_counterparty_ledger(led.postings, led.accounts, led.rates)
+
+
 def posting_legs_in_roubles_job(spark: SparkSession, base: str) -> DataFrame:
     led = _ledger(spark, base)
     return posting_legs_in_roubles(led.postings, led.accounts, led.rates)

@@ -18,6 +18,7 @@ CASES = [
     (jobs.conform_currencies_job, conform.CONFORM_CURRENCIES_SQL),
     (jobs.account_turnover_job, turnover.ACCOUNT_TURNOVER_SQL),
     (jobs.account_turnover_interval_rates_job, turnover.ACCOUNT_TURNOVER_INTERVAL_RATES_SQL),
+    (jobs.account_turnover_by_counterparty_ledger_job, turnover.ACCOUNT_TURNOVER_BY_COUNTERPARTY_LEDGER_SQL),
     (jobs.posting_legs_in_roubles_job, turnover.POSTING_LEGS_IN_ROUBLES_SQL),
     (jobs.opening_balances_job, bal.OPENING_BALANCES_SQL),
     (jobs.opening_balances_snapshot_currency_job, bal.OPENING_BALANCES_SNAPSHOT_CURRENCY_SQL),
