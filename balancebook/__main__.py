@@ -18,6 +18,7 @@ import argparse
 import datetime as dt
 
 from balancebook.functions.ledger import DEFAULT_SEED_DATE, reporting_period
+from balancebook.operators.conform import FILE_ORDER
 from balancebook.operators.report import report_preview, report_statistics
 from balancebook.plans import pipeline as pl
 from balancebook.plans.audit import RunLog
@@ -32,7 +33,8 @@ def read_feed_files(spark, folder: str, fmt: str, feeds=None) -> dict:
     feeds = feeds or FEED_ORDER
     if fmt == "parquet":
         return read_feeds(spark, folder, feeds)
-    return {f: read_csv_with_encoding_fallback(spark, f"{folder.rstrip('/')}/{f}.csv", RAW_COLUMNS[f])
+    return {f: read_csv_with_encoding_fallback(spark, f"{folder.rstrip('/')}/{f}.csv", RAW_COLUMNS[f],
+                                               order_as=FILE_ORDER if f == "md_exchange_rate_d" else None)
             for f in feeds}
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from balancebook.functions.parsing import (
     clean_currency_code,
@@ -22,9 +23,11 @@ from balancebook.functions.parsing import (
     parse_decimal,
     try_cast,
 )
-from balancebook.schemas import LEDGER_DELIVERED, LEDGER_OMITTED, RAW_COLUMNS
+from balancebook.schemas import LEDGER, RAW_COLUMNS
 
 REASON = "reason"
+# Column with each row's place in the delivered files, for feeds whose order matters.
+FILE_ORDER = "file_order"
 
 
 @dataclass
@@ -69,7 +72,7 @@ def _date_check(c: str, layout: str, required: bool = True) -> tuple[Column, lis
     value = parse_date(F.col(c), layout)
     checks = []
     if required:
-        checks = [(F.col(c).isNull(), f"not_null:{c}"), (value.isNull(), f"bad_date:{c}")]
+        checks = [(F.col(c).isNull(), f"not_null:{c}"), (F.col(c).isNotNull() & value.isNull(), f"bad_date:{c}")]
     return value, checks
 
 
@@ -83,32 +86,32 @@ def _raw_text(raw: DataFrame, feed: str) -> list[str]:
     return [c for c in RAW_COLUMNS[feed] if c in raw.columns]
 
 
-def conform_postings(raw: DataFrame) -> Conformed:
-    """Postings: day-month-year dates, exact amounts at scale 4, null tokens as NULL.
+# The ``*_row_checks`` give a feed's typed columns and the rules that each row must pass, every rule
+# as (flag, name).  Loading, quarantine and validation all judge rows by them.
 
-    A repeated row is a real second posting and is kept.
-    """
-    cols = _raw_text(raw, "ft_posting_f")
+def posting_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:
     oper_date, date_checks = _date_check("oper_date", "dmy")
     credit, credit_ok = parse_decimal("credit_amount", 19, 4)
     debet, debet_ok = parse_decimal("debet_amount", 19, 4)
     credit_rk, credit_rk_ok = _as_long("credit_account_rk")
     debet_rk, debet_rk_ok = _as_long("debet_account_rk")
-    load_ts = try_cast(F.col("load_ts"), "timestamp")
-    typed = raw.select(
-        *[F.col(c) for c in cols],
-        oper_date.alias("_oper_date"), credit.alias("_credit"), debet.alias("_debet"),
-        credit_rk.alias("_credit_rk"), debet_rk.alias("_debet_rk"), load_ts.alias("_load_ts"),
-        _first_reason(*date_checks,
-                      (~credit_ok, "bad_number:credit_amount"), (~debet_ok, "bad_number:debet_amount"),
-                      (~credit_rk_ok, "bad_number:credit_account_rk"),
-                      (~debet_rk_ok, "bad_number:debet_account_rk")).alias(REASON),
-    )
-    out = [
-        F.col("_oper_date").alias("oper_date"), F.col("_credit_rk").alias("credit_account_rk"),
-        F.col("_debet_rk").alias("debet_account_rk"), F.col("_credit").alias("credit_amount"),
-        F.col("_debet").alias("debet_amount"), F.col("_load_ts").alias("load_ts"),
-    ]
+    typed = {"oper_date": oper_date, "credit_account_rk": credit_rk, "debet_account_rk": debet_rk,
+             "credit_amount": credit, "debet_amount": debet}
+    return typed, [*date_checks, (~credit_ok, "bad_number:credit_amount"), (~debet_ok, "bad_number:debet_amount"),
+                   (~credit_rk_ok, "bad_number:credit_account_rk"), (~debet_rk_ok, "bad_number:debet_account_rk")]
+
+
+def conform_postings(raw: DataFrame) -> Conformed:
+    """Postings: day-month-year dates, exact amounts at scale 4, null tokens as NULL.
+
+    A repeated row is a real second posting and is kept.
+    """
+    cols = _raw_text(raw, "ft_posting_f")
+    typed_cols, checks = posting_row_checks()
+    typed_cols["load_ts"] = try_cast(F.col("load_ts"), "timestamp")
+    typed = raw.select(*[F.col(c) for c in cols], *[v.alias("_" + k) for k, v in typed_cols.items()],
+                       _first_reason(*checks).alias(REASON))
+    out = [F.col("_" + k).alias(k) for k in typed_cols]
     rows, quarantine = _split(typed, cols, out)
     return Conformed(rows, quarantine, raw=raw, flagged=typed, out=out)
 
@@ -123,7 +126,7 @@ def account_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:
               ("account_rk", "account_number", "char_type", "currency_rk", "currency_code")]
     checks += start_checks + end_checks + [
         (~rk_ok, "bad_number:account_rk"), (~cur_ok, "bad_number:currency_rk"),
-        (end < start, "end_before_start"),
+        (end < start, "bad_interval"),
         (F.length("account_number") > 20, "too_long:account_number"),
         (F.length("char_type") > 1, "too_long:char_type"),
         (F.length("char_type") < 1, "empty:char_type"),
@@ -176,56 +179,64 @@ def conform_accounts(raw: DataFrame) -> Conformed:
     return Conformed(rows, bad.unionByName(overlapped), raw=raw)
 
 
-def conform_balances(raw: DataFrame) -> Conformed:
-    """Balance snapshots: day.month.year dates, exact balances; a key held by several distinct rows is rejected."""
-    cols = _raw_text(raw, "ft_balance_f")
+def balance_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:
     on_date, date_checks = _date_check("on_date", "dmy_dot")
     balance, balance_ok = parse_decimal("balance_out", 19, 4)
     rk, rk_ok = _as_long("account_rk")
     cur, cur_ok = _as_long("currency_rk")
+    typed = {"on_date": on_date, "account_rk": rk, "currency_rk": cur, "balance_out": balance}
+    return typed, [*date_checks, (F.col("account_rk").isNull(), "not_null:account_rk"),
+                   (~rk_ok, "bad_number:account_rk"), (~cur_ok, "bad_number:currency_rk"),
+                   (~balance_ok, "bad_number:balance_out")]
+
+
+def conform_balances(raw: DataFrame) -> Conformed:
+    """Balance snapshots: day.month.year dates, exact balances; a key held by several distinct rows is rejected."""
+    cols = _raw_text(raw, "ft_balance_f")
+    typed_cols, checks = balance_row_checks()
     # Exact repeats are removed with map-side pre-aggregation before the repeated-key window.
-    typed = raw.dropDuplicates(cols).select(
-        *[F.col(c) for c in cols],
-        on_date.alias("_on_date"), rk.alias("_account_rk"), cur.alias("_currency_rk"), balance.alias("_balance"),
-        _first_reason(*date_checks, (F.col("account_rk").isNull(), "not_null:account_rk"),
-                      (~rk_ok, "bad_number:account_rk"), (~cur_ok, "bad_number:currency_rk"),
-                      (~balance_ok, "bad_number:balance_out")).alias(REASON),
-    )
+    typed = raw.dropDuplicates(cols).select(*[F.col(c) for c in cols], *[v.alias("_" + k) for k, v in typed_cols.items()],
+                                            _first_reason(*checks).alias(REASON))
     per_key = Window.partitionBy("_on_date", "_account_rk")
     # Only rows that pass the row rules compete for a key.
     readable = F.count(F.when(F.col(REASON).isNull(), F.lit(1))).over(per_key)
     keyed = typed.withColumn(
         REASON, F.when(F.col(REASON).isNull() & (readable > 1), F.lit("duplicate_key")).otherwise(F.col(REASON)))
-    rows, quarantine = _split(keyed, cols, [
-        F.col("_on_date").alias("on_date"), F.col("_account_rk").alias("account_rk"),
-        F.col("_currency_rk").alias("currency_rk"), F.col("_balance").alias("balance_out"),
-    ])
+    rows, quarantine = _split(keyed, cols, [F.col("_" + k).alias(k) for k in typed_cols])
     return Conformed(rows, quarantine, raw=raw)
 
 
-def rate_rows(raw: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Typed rate rows with their quarantine reason, before one row per key is chosen."""
-    cols = _raw_text(raw, "md_exchange_rate_d")
+def rate_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:
     start, start_checks = _date_check("data_actual_date", "ymd")
     end = parse_date(F.col("data_actual_end_date"), "ymd")
     rate, rate_ok = parse_decimal("reduced_cource", 18, 8)
     cur, cur_ok = _as_long("currency_rk")
-    line_no, line_ok = _as_long("line_no")
+    typed = {"start": start, "end": end, "currency_rk": cur, "rate": rate}
+    return typed, [*start_checks, (F.col("currency_rk").isNull(), "not_null:currency_rk"),
+                   (~cur_ok, "bad_number:currency_rk"), (~rate_ok, "bad_number:reduced_cource")]
+
+
+def rate_rows(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Typed rate rows with their quarantine reason and ``_sent``, their order in the delivery.
+
+    A ``line_no`` column gives the order; files without one are read with their
+    rows' places in ``file_order``.
+    """
+    cols = _raw_text(raw, "md_exchange_rate_d")
+    typed_cols, checks = rate_row_checks()
+    line_no, line_ok = _as_long("line_no") if "line_no" in raw.columns else (F.lit(None).cast("bigint"), F.lit(True))
+    place = [F.col(FILE_ORDER)] if FILE_ORDER in raw.columns else []
     typed = raw.select(
-        *[F.col(c) for c in cols],
-        start.alias("_start"), end.alias("_end"), cur.alias("_currency_rk"), rate.alias("_rate"),
-        line_no.alias("_line_no"),
-        _first_reason(*start_checks, (F.col("currency_rk").isNull(), "not_null:currency_rk"),
-                      (~cur_ok, "bad_number:currency_rk"), (~line_ok, "bad_number:line_no"),
-                      (~rate_ok, "bad_number:reduced_cource")).alias(REASON),
-    )
+        *[F.col(c) for c in cols], *[v.alias("_" + k) for k, v in typed_cols.items()], line_no.alias("_line_no"),
+        F.struct(line_no.isNull().alias("unnumbered"), line_no.alias("line_no"), *place).alias("_sent"),
+        _first_reason(*checks, (~line_ok, "bad_number:line_no")).alias(REASON))
     return typed, cols
 
 
 def conform_rates(raw: DataFrame) -> Conformed:
     """Exchange rates: exact rates at scale 8; of a repeated (start date, currency) the lowest line_no is kept."""
     typed, cols = rate_rows(raw)
-    first_sent = Window.partitionBy("_start", "_currency_rk").orderBy(F.col("_line_no").asc_nulls_last())
+    first_sent = Window.partitionBy("_start", "_currency_rk").orderBy("_sent")
     valid = typed.where(F.col(REASON).isNull()).withColumn("_n", F.row_number().over(first_sent))
     out = [F.col("_start").alias("data_actual_date"), F.col("_end").alias("data_actual_end_date"),
            F.col("_currency_rk").alias("currency_rk"), F.col("_rate").alias("reduced_cource"),
@@ -236,58 +247,61 @@ def conform_rates(raw: DataFrame) -> Conformed:
     return Conformed(rows, quarantine, dropped=dropped, raw=raw)
 
 
+def currency_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:
+    start, start_checks = _date_check("data_actual_date", "ymd")
+    cur, cur_ok = _as_long("currency_rk")
+    typed = {"currency_rk": cur, "data_actual_date": start,
+             "data_actual_end_date": parse_date(F.col("data_actual_end_date"), "ymd"),
+             "currency_code": clean_currency_code(F.col("currency_code").cast("string")),
+             "code_iso_char": clean_iso_code(F.col("code_iso_char").cast("string"))}
+    return typed, [*start_checks, (F.col("currency_rk").isNull(), "not_null:currency_rk"),
+                   (~cur_ok, "bad_number:currency_rk")]
+
+
 def conform_currencies(raw: DataFrame) -> Conformed:
     """Currencies: typed dates and the loader's cleaning of the numeric and letter codes."""
     cols = _raw_text(raw, "md_currency_d")
-    start, start_checks = _date_check("data_actual_date", "ymd")
-    cur, cur_ok = _as_long("currency_rk")
-    typed = raw.select(
-        *[F.col(c) for c in cols],
-        _first_reason(*start_checks, (F.col("currency_rk").isNull(), "not_null:currency_rk"),
-                      (~cur_ok, "bad_number:currency_rk")).alias(REASON),
-        cur.alias("_currency_rk"), start.alias("_start"),
-        parse_date(F.col("data_actual_end_date"), "ymd").alias("_end"),
-        clean_currency_code(F.col("currency_code").cast("string")).alias("_code"),
-        clean_iso_code(F.col("code_iso_char").cast("string")).alias("_iso"),
-    )
-    rows, quarantine = _split(typed, cols, [
-        F.col("_currency_rk").alias("currency_rk"), F.col("_start").alias("data_actual_date"),
-        F.col("_end").alias("data_actual_end_date"), F.col("_code").alias("currency_code"),
-        F.col("_iso").alias("code_iso_char"),
-    ])
+    typed_cols, checks = currency_row_checks()
+    typed = raw.select(*[F.col(c) for c in cols], *[v.alias("_" + k) for k, v in typed_cols.items()],
+                       _first_reason(*checks).alias(REASON))
+    rows, quarantine = _split(typed, cols, [F.col("_" + k).alias(k) for k in typed_cols])
     return Conformed(rows, quarantine, raw=raw)
 
 
-def conform_ledger(raw: DataFrame) -> Conformed:
-    """Ledger accounts: the twelve delivered columns by name, text as sent, typed dates,
-    and the sixteen columns the feed omits present as NULL."""
-    cols = _raw_text(raw, "md_ledger_account_s")
+def ledger_row_checks() -> tuple[dict[str, Column], list[tuple[Column, str]]]:
     start, start_checks = _date_check("start_date", "ymd")
     ledger_account, la_ok = _as_int("ledger_account")
-    typed = raw.select(
-        *[F.col(c) for c in cols],
-        start.alias("_start"), parse_date(F.col("end_date"), "ymd").alias("_end"),
-        ledger_account.alias("_ledger_account"),
-        _first_reason(*start_checks, (F.col("ledger_account").isNull(), "not_null:ledger_account"),
-                      (~la_ok, "bad_number:ledger_account")).alias(REASON),
-    )
+    typed = {"ledger_account": ledger_account, "start_date": start, "end_date": parse_date(F.col("end_date"), "ymd")}
+    return typed, [*start_checks, (F.col("ledger_account").isNull(), "not_null:ledger_account"),
+                   (~la_ok, "bad_number:ledger_account")]
+
+
+def conform_ledger(raw: DataFrame) -> Conformed:
+    """Ledger accounts: 28 columns by name, text as sent, typed dates; columns that the feed omits are NULL."""
+    cols = _raw_text(raw, "md_ledger_account_s")
+    typed_cols, checks = ledger_row_checks()
+    checks = checks + [(~_as_int(f.name)[1], f"bad_number:{f.name}") for f in LEDGER.fields
+                       if f.dataType == IntegerType() and f.name in cols and f.name not in typed_cols]
+    typed = raw.select(*[F.col(c) for c in cols], *[v.alias("_" + k) for k, v in typed_cols.items()],
+                       _first_reason(*checks).alias(REASON))
     out = []
-    for name, dtype in LEDGER_DELIVERED:
-        if name == "start_date":
-            out.append(F.col("_start").alias(name))
-        elif name == "end_date":
-            out.append(F.col("_end").alias(name))
-        elif name == "ledger_account":
-            out.append(F.col("_ledger_account").alias(name))
-        elif name in raw.columns:
-            out.append(try_cast(F.col(name), dtype.simpleString()).alias(name))
-        else:
-            out.append(F.lit(None).cast(dtype).alias(name))
-    out += [F.lit(None).cast(dtype).alias(name) for name, dtype in LEDGER_OMITTED]
+    for f in LEDGER.fields:
+        value = F.col("_" + f.name) if f.name in typed_cols else (
+            try_cast(F.col(f.name), f.dataType.simpleString()) if f.name in cols else F.lit(None).cast(f.dataType))
+        out.append(value.alias(f.name))
     rows, quarantine = _split(typed, cols, out)
     return Conformed(rows, quarantine, raw=raw)
 
 
+ROW_CHECKS = {
+    "ft_posting_f": posting_row_checks,
+    "md_account_d": account_row_checks,
+    "ft_balance_f": balance_row_checks,
+    "md_exchange_rate_d": rate_row_checks,
+    "md_currency_d": currency_row_checks,
+    "md_ledger_account_s": ledger_row_checks,
+}
+
 CONFORMERS = {
     "ft_posting_f": conform_postings,
     "md_account_d": conform_accounts,

@@ -21,6 +21,9 @@ from balancebook.schemas import REPORT_KEY, REPORT_MEASURES
 
 
 
+CARRYOVER = ["closing_before", "moved_in", "moved_out", "dropped", "opening"]
+
+
 def _zero():
     return F.lit(0).cast(MONEY)
 
@@ -139,6 +142,36 @@ def trial_balance(balances: DataFrame, turnover: DataFrame, accounts: DataFrame,
     return split_by_currency(per, REPORT_KEY).select(*REPORT_KEY, *REPORT_MEASURES)
 
 
+def report_carryover(balances: DataFrame, turnover: DataFrame, accounts: DataFrame, ledger: DataFrame,
+                     report_dates: list) -> DataFrame:
+    """Each month's opening balance per report line against the closing one of the month before.
+
+    ``report_dates`` are consecutive months; the first only serves as the second's month before.
+    What moved is told by accounts: ``moved_in`` from another line or from none, ``moved_out`` to
+    another line, ``dropped`` to none, so opening = closing_before + moved_in - moved_out - dropped.
+    """
+    per = account_period_measures(balances, turnover, accounts, ledger, report_dates)
+    line = F.struct("chapter", "ledger_account", "characteristic")
+    first = min(f for f, _, _ in _periods(report_dates))
+    last = max(f for f, _, _ in _periods(report_dates))
+    now = per.where(F.col("from_date") > F.lit(first)).select("from_date", "account_rk", line.alias("now"), "balance_in")
+    before = per.where(F.col("from_date") < F.lit(last)).select(
+        F.add_months("from_date", 1).alias("from_date"), "account_rk", line.alias("before"), "balance_out")
+    both = now.join(before, ["from_date", "account_rk"], "full").withColumn("b", F.coalesce("balance_in", "balance_out"))
+    stayed = F.col("now").eqNullSafe(F.col("before"))
+    gone = F.col("now").isNull()
+
+    def entry(side, **amounts):
+        return F.struct(F.col(side).alias("line"), *[
+            F.when(amounts.get(name, F.lit(False)), F.col("b")).otherwise(_zero()).alias(name) for name in CARRYOVER])
+
+    entries = both.select("from_date", F.inline(F.array(
+        entry("before", closing_before=F.lit(True), moved_out=~stayed & ~gone, dropped=gone),
+        entry("now", opening=F.lit(True), moved_in=~stayed)))).where(F.col("line").isNotNull())
+    return entries.groupBy("from_date", "line.chapter", "line.ledger_account", "line.characteristic").agg(
+        *[F.sum(name).cast(MONEY).alias(name) for name in CARRYOVER])
+
+
 def report_statistics(report: DataFrame) -> DataFrame:
     """Counts of one period's rows: all, non-zero opening, any turnover, non-zero closing."""
     return report.agg(

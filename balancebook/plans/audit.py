@@ -32,7 +32,7 @@ class RunLog:
 
     @contextmanager
     def step(self, step: str, table: str):
-        """Log STARTED, then SUCCESS with the rows the body reports, or FAILED with the error."""
+        """Log STARTED, then SUCCESS with the rows and message the body reports, or FAILED with the error."""
         self.event(step, table, "STARTED")
         result = {"rows": None}
         try:
@@ -40,7 +40,7 @@ class RunLog:
         except Exception as exc:
             self.event(step, table, "FAILED", result["rows"], f"{type(exc).__name__}: {exc}")
             raise
-        self.event(step, table, "SUCCESS", result["rows"])
+        self.event(step, table, "SUCCESS", result["rows"], result.get("message"))
 
 
 def current_state(log: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from balancebook.operators.turnover import (
     account_turnover, account_turnover_by_counterparty_ledger, posting_legs_in_roubles)
 from balancebook.plans import pipeline as pl
 from balancebook.plans.audit import RunLog, current_state
-from balancebook.plans.marts import build_marts
+from balancebook.plans.marts import build_marts, materialize
 from balancebook.plans.store import Store
 from balancebook.schemas import REPORT
 from balancebook.session import work_dir
@@ -46,37 +46,50 @@ def _ledger(spark: SparkSession, base: str, reuse_accounts: bool = False) -> Led
 
 # --- conformed feeds -------------------------------------------------------
 
+def _conformed(spark: SparkSession, base: str, feed: str) -> DataFrame:
+    """One detail table with the feed's readable rows; the others are in the store's quarantine."""
+    store = _fresh_store(spark, f"conform-{feed}")
+    return pl.conform_feed(store, feed, read_feeds(spark, base, [feed])[feed], RunLog(store))
+
+
 def conform_postings_job(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base).postings
+    return _conformed(spark, base, "ft_posting_f")
 
 
 def conform_accounts_job(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base).accounts
+    return _conformed(spark, base, "md_account_d")
 
 
 def conform_balances_job(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base).balances
+    return _conformed(spark, base, "ft_balance_f")
 
 
 def conform_rates_job(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base).rates_c.rows
+    return _conformed(spark, base, "md_exchange_rate_d")
 
 
 def conform_currencies_job(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base).currencies
+    return _conformed(spark, base, "md_currency_d")
 
 
 def conform_ledger_job(spark: SparkSession, base: str) -> DataFrame:
-    return _ledger(spark, base).ledger_accounts
+    return _conformed(spark, base, "md_ledger_account_s")
 
 
 # --- marts -----------------------------------------------------------------
 
-def account_turnover_job(spark: SparkSession, base: str) -> DataFrame:
+def _turnover(spark: SparkSession, base: str) -> DataFrame:
     led = _ledger(spark, base)
     return account_turnover(led.postings, led.accounts, led.rates)
 
 
+def account_turnover_job(spark: SparkSession, base: str) -> DataFrame:
+    """The turnover mart, written for every day that has postings."""
+    store = _fresh_store(spark, "turnover")
+    pl.write_turnover(store, _ledger(spark, base), None, None, RunLog(store))
+    return store.read(pl.TURNOVER_MART)
+
+
 def account_turnover_interval_rates_job(spark: SparkSession, base: str) -> DataFrame:
     led = _ledger(spark, base)
     return account_turnover(led.postings, led.accounts, led.rates, rate_match="interval")
@@ -93,8 +106,10 @@ def posting_legs_in_roubles_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opening_balances_job(spark: SparkSession, base: str) -> DataFrame:
-    led = _ledger(spark, base)
-    return opening_balances(led.balances, led.accounts, led.rates, DEFAULT_SEED_DATE)
+    """The balance mart with its seed date written."""
+    store = _fresh_store(spark, "seed")
+    pl.write_seed(store, _ledger(spark, base), DEFAULT_SEED_DATE, RunLog(store))
+    return store.read(pl.BALANCE_MART)
 
 
 def opening_balances_snapshot_currency_job(spark: SparkSession, base: str) -> DataFrame:
@@ -103,11 +118,12 @@ def opening_balances_snapshot_currency_job(spark: SparkSession, base: str) -> Da
 
 
 def account_balances_job(spark: SparkSession, base: str) -> DataFrame:
-    led = _ledger(spark, base, reuse_accounts=True)
-    lo, hi = DEFAULT_RANGE
-    turnover = account_turnover(led.postings, led.accounts, led.rates, lo=lo, hi=hi)
-    seed = opening_balances(led.balances, led.accounts, led.rates, DEFAULT_SEED_DATE)
-    return account_balances(turnover, led.accounts, seed, lo, hi)
+    """The balance mart from its seed date through the range, after the turnover mart that it builds on."""
+    store, led = _fresh_store(spark, "balances"), _ledger(spark, base, reuse_accounts=True)
+    log = RunLog(store)
+    pl.write_seed(store, led, DEFAULT_SEED_DATE, log)
+    pl.build_marts(store, led, *DEFAULT_RANGE, log)
+    return store.read(pl.BALANCE_MART)
 
 
 # --- report ----------------------------------------------------------------
@@ -120,26 +136,32 @@ def _report_marts(spark: SparkSession, base: str, report_dates):
     return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE, reuse_balances=False)
 
 
+def _store_with_report(spark: SparkSession, base: str, report_dates, **options) -> Store:
+    store = _fresh_store(spark, "report")
+    led, marts = _report_marts(spark, base, report_dates)
+    pl.write_report(store, led, report_dates, RunLog(store), marts, **options)
+    return store
+
+
 def trial_balance_job(spark: SparkSession, base: str) -> DataFrame:
-    led, marts = _report_marts(spark, base, [REPORT_DATE])
-    return rpt.trial_balance(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, REPORT_DATE)
+    return _store_with_report(spark, base, [REPORT_DATE]).read(pl.REPORT_TABLE)
 
 
 def trial_balance_turnover_weighted_job(spark: SparkSession, base: str) -> DataFrame:
-    led, marts = _report_marts(spark, base, [REPORT_DATE])
-    return rpt.trial_balance(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, REPORT_DATE,
-                             weight_by_turnover_days=True)
+    return _store_with_report(spark, base, [REPORT_DATE], weight_by_turnover_days=True).read(pl.REPORT_TABLE)
 
 
 def trial_balance_any_day_accounts_job(spark: SparkSession, base: str) -> DataFrame:
-    led, marts = _report_marts(spark, base, [REPORT_DATE])
-    return rpt.trial_balance(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, REPORT_DATE,
-                             accounts_mode="any_day")
+    return _store_with_report(spark, base, [REPORT_DATE], accounts_mode="any_day").read(pl.REPORT_TABLE)
 
 
 def trial_balance_all_months_job(spark: SparkSession, base: str) -> DataFrame:
+    return _store_with_report(spark, base, ALL_REPORT_DATES).read(pl.REPORT_TABLE)
+
+
+def report_carryover_job(spark: SparkSession, base: str) -> DataFrame:
     led, marts = _report_marts(spark, base, ALL_REPORT_DATES)
-    return rpt.trial_balance(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, ALL_REPORT_DATES)
+    return rpt.report_carryover(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, ALL_REPORT_DATES)
 
 
 def report_statistics_job(spark: SparkSession, base: str) -> DataFrame:
@@ -170,12 +192,19 @@ def balances_as_of_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_statement_job(spark: SparkSession, base: str) -> DataFrame:
-    led, marts = _marts(spark, base)
-    return an.account_statement(marts.balances, marts.turnover, led.postings, BUSIEST_ACCOUNT, *DEFAULT_RANGE)
+    """Only this account's postings, versions and balances are computed, not the marts."""
+    led, (lo, hi) = _ledger(spark, base), DEFAULT_RANGE
+    own = F.col("account_rk") == BUSIEST_ACCOUNT
+    postings = led.postings.where((F.col("credit_account_rk") == BUSIEST_ACCOUNT) | (F.col("debet_account_rk") == BUSIEST_ACCOUNT))
+    accounts = led.accounts.where(own)
+    turnover = materialize(account_turnover(postings, accounts, led.rates, lo=lo, hi=hi).where(own))
+    seed = opening_balances(led.balances.where(own), accounts, led.rates, DEFAULT_SEED_DATE)
+    balances = account_balances(turnover, accounts, seed, lo, hi)
+    return an.account_statement(balances, turnover, postings, BUSIEST_ACCOUNT, lo, hi)
 
 
 def top_accounts_by_turnover_job(spark: SparkSession, base: str) -> DataFrame:
-    return an.top_accounts_by_turnover(account_turnover_job(spark, base))
+    return an.top_accounts_by_turnover(_turnover(spark, base))
 
 
 def ledger_correspondence_job(spark: SparkSession, base: str) -> DataFrame:
@@ -405,8 +434,7 @@ def run_log_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_export_csv_job(spark: SparkSession, base: str) -> DataFrame:
-    store = _fresh_store(spark, "export")
-    store.full_refresh(pl.REPORT_TABLE, trial_balance_all_months_job(spark, base))
+    store = _store_with_report(spark, base, ALL_REPORT_DATES)
     path = f"{store.root}/export/f101.csv"
     pl.export_report(store, path, RunLog(store))
     return read_typed_csv(spark, path, REPORT)
@@ -445,5 +473,4 @@ def trial_balance_mid_month_job(spark: SparkSession, base: str) -> DataFrame:
     """Form 101 for a report date inside a month (2018-02-15): the period runs from the first day
     of the previous month to the day before the report date."""
     report_date = dt.date(2018, 2, 15)
-    led, marts = _report_marts(spark, base, [report_date])
-    return rpt.trial_balance(marts.balances, marts.turnover, led.accounts, led.ledger_accounts, report_date)
+    return _store_with_report(spark, base, [report_date]).read(pl.REPORT_TABLE)

@@ -22,6 +22,7 @@ from balancebook.operators.inputs import bounded_broadcast
 from balancebook.operators.report import trial_balance
 from balancebook.operators.turnover import account_turnover
 from balancebook.plans.audit import RunLog
+from balancebook.plans.marts import materialize
 from balancebook.plans.store import (
     BALANCE_MART,
     REPORT_COPY,
@@ -115,6 +116,30 @@ def load_feed(store: Store, feed: str, raw: DataFrame, log: RunLog) -> tuple[str
     return "SUCCESS", n
 
 
+def quarantine_path(store: Store, feed: str, log: RunLog) -> str:
+    """Where the rows that a run set aside are kept."""
+    return f"{store.root}/quarantine/{log.run_id}/{feed}"
+
+
+def conform_feed(store: Store, feed: str, raw: DataFrame, log: RunLog) -> DataFrame:
+    """Replace one detail table with the feed's readable rows and return it.
+
+    Unlike :func:`load_feed`, which judges a feed whole, this sets unreadable rows
+    aside with their reason (see :func:`quarantine_path`) and logs how many rows
+    were read, kept, quarantined and dropped as repeats of a key.
+    """
+    target = table_name(feed)
+    with log.step("conform", target) as res:
+        conformed = CONFORMERS[feed](raw)
+        aside = quarantine_path(store, feed, log)
+        conformed.quarantine.write.parquet(aside)
+        res["rows"] = store.full_refresh(target, conformed.rows, allow_empty=True)
+        counts = {"read": raw.count(), "kept": res["rows"], "quarantined": store.spark.read.parquet(aside).count(),
+                  "dropped": conformed.dropped.count() if conformed.dropped is not None else 0}
+        res["message"] = ", ".join(f"{name} {n}" for name, n in counts.items())
+    return store.read(target)
+
+
 def _load_in_one_pass(store: Store, feed: str, conformed: Conformed) -> int:
     """Stage an unkeyed feed (the postings) while counting its rejected rows and required nulls
     in the same pass, and publish only if there are none: the large feed is read and parsed
@@ -177,13 +202,19 @@ def _days(lo: dt.date, hi: dt.date) -> list[dt.date]:
 
 def write_turnover(store: Store, detail, lo, hi, log: RunLog, dates=None) -> int:
     """Turnover mart for every day of [lo, hi] (or only ``dates``); each day replaced whole,
-    days without postings emptied."""
-    lo, hi = as_date(lo), as_date(hi)
-    days = [as_date(d) for d in dates] if dates else _days(lo, hi)
-    postings = detail.postings.where(F.col("oper_date").isin(*[F.lit(d) for d in days])) if dates \
-        else detail.postings
+    days without postings emptied.  A bound of None leaves that side open."""
+    lo, hi = lo and as_date(lo), hi and as_date(hi)
+    postings = detail.postings
+    if dates:
+        days = [as_date(d) for d in dates]
+        postings = postings.where(F.col("oper_date").isin(*[F.lit(d) for d in days]))
+    elif lo and hi:
+        days = _days(lo, hi)
+    else:  # every day with postings is written; of the others, only stored ones can need emptying
+        stored = [r[0] for r in store.read(TURNOVER_MART).select("on_date").distinct().collect()]
+        days = [d for d in stored if (not lo or d >= lo) and (not hi or d <= hi)]
     with log.step("turnover", TURNOVER_MART) as res:
-        t = account_turnover(postings, detail.accounts, detail.rates, lo=min(days), hi=max(days))
+        t = account_turnover(postings, detail.accounts, detail.rates, lo=lo, hi=hi)
         res["rows"] = store.replace_partitions(TURNOVER_MART, t, days)
     return res["rows"]
 
@@ -265,15 +296,42 @@ def resume_backfill(store: Store, detail, hi, log: RunLog, chunk_days: int = 31)
     return start
 
 
+def restate_after_rate_correction(store: Store, detail, corrections: DataFrame, seed_date, hi, log: RunLog) -> dt.date | None:
+    """Update the stored rates by key and restate both marts from the earliest corrected day.
+
+    The seed balances are restated too if a rate of their day or an earlier one was
+    corrected.  Returns the earliest corrected day, None without corrections.
+    """
+    seed_date = as_date(seed_date)
+    rates = table_name("md_exchange_rate_d")
+    with log.step("rate_correction", rates) as res:
+        counts = store.upsert(rates, corrections, FEEDS["md_exchange_rate_d"][1])
+        res["rows"] = counts["updated"] + counts["inserted"]
+    earliest = corrections.agg(F.min("data_actual_date")).first()[0]
+    if earliest is None:
+        return None
+    write_turnover(store, detail, earliest, None, log)
+    if earliest <= seed_date:
+        write_seed(store, detail, seed_date, log)
+    write_balances(store, detail, max(earliest, seed_date + dt.timedelta(days=1)), hi, log)
+    return earliest
+
+
 # --- report -------------------------------------------------------------------------
 
-def write_report(store: Store, detail, report_date, log: RunLog, **options) -> int:
-    """Form 101 for one period from the stored marts, replacing only that period."""
-    from_date, to_date, _ = reporting_period(report_date)
+def write_report(store: Store, detail, report_date, log: RunLog, marts=None, **options) -> int:
+    """Form 101 for one report date or a list of them, replacing only those periods.
+
+    It is computed from the stored marts, or from ``marts`` where a caller needs
+    the report alone and stores no marts.
+    """
+    dates = [as_date(d) for d in (report_date if isinstance(report_date, list) else [report_date])]
+    balances, turnover = (marts.balances, marts.turnover) if marts else (store.read(BALANCE_MART), store.read(TURNOVER_MART))
     with log.step("report", REPORT_TABLE) as res:
-        rows = trial_balance(store.read(BALANCE_MART), store.read(TURNOVER_MART), detail.accounts,
-                             detail.ledger_accounts, as_date(report_date), **options)
-        res["rows"] = replace_period(store, rows, from_date, to_date)
+        rows = trial_balance(balances, turnover, detail.accounts, detail.ledger_accounts, dates, **options)
+        if len(dates) > 1:  # computed once for all periods; no longer than the chart of accounts for each
+            rows = materialize(rows)
+        res["rows"] = sum(replace_period(store, rows, *reporting_period(d)[:2]) for d in dates)
     return res["rows"]
 
 

@@ -93,8 +93,7 @@ class Store:
         schema = self.schema(table)
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(table))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in df.columns])
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
 
     # -- writes --------------------------------------------------------------
 

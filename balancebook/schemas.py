@@ -34,7 +34,7 @@ RATE_SCHEMA = _schema(("data_actual_date", DateType()), ("data_actual_end_date",
 CURRENCY = _schema(("currency_rk", LongType()), ("data_actual_date", DateType()), ("data_actual_end_date", DateType()),
                    ("currency_code", StringType()), ("code_iso_char", StringType()))
 
-# The ledger table has 28 columns; the feed delivers the first twelve listed here.
+# The ledger table has 28 columns; most deliveries hold only the first twelve, listed here.
 LEDGER_DELIVERED = [
     ("chapter", StringType()), ("chapter_name", StringType()), ("section_number", IntegerType()),
     ("section_name", StringType()), ("subsection_name", StringType()), ("ledger1_account", IntegerType()),
@@ -97,7 +97,7 @@ RAW_COLUMNS = {
     "md_exchange_rate_d": ["data_actual_date", "data_actual_end_date", "currency_rk", "reduced_cource",
                            "code_iso_num", "line_no"],
     "md_currency_d": [f.name for f in CURRENCY.fields],
-    "md_ledger_account_s": [name for name, _ in LEDGER_DELIVERED],
+    "md_ledger_account_s": LEDGER.names,
 }
 
 

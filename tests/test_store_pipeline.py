@@ -153,7 +153,8 @@ def test_validate_feeds_reports_errors_and_notes(spark):
         "oper_date string, credit_account_rk long, debet_account_rk long, credit_amount string, debet_amount string, "
         "load_ts timestamp")
     accounts = spark.createDataFrame(
-        [("2018-01-01", "2018-01-31", 1, "1" * 21, "A", 1, "643"), ("2018-01-15", "2018-02-28", 1, "1" * 20, "А", 1, "643")],
+        [("2018-01-01", "2018-01-31", 1, "1" * 21, "A", 1, "643"), ("2018-01-15", "2018-02-28", 1, "1" * 20, "А", 1, "643"),
+         ("2018-02-28", "2018-03-31", 1, "1" * 20, "А", 1, "643")],
         "data_actual_date string, data_actual_end_date string, account_rk long, account_number string, "
         "char_type string, currency_rk long, currency_code string")
     got = {(r.feed, r.rule): (r.severity, r.rows) for r in validate_feeds(
@@ -163,10 +164,56 @@ def test_validate_feeds_reports_errors_and_notes(spark):
     assert got[("ft_posting_f", "null_token:credit_amount")] == ("note", 1)
     assert got[("ft_posting_f", "unpadded_date:oper_date")] == ("note", 1)
     assert got[("md_account_d", "too_long:account_number")] == ("error", 1)
+    # The first version shares days too, but its number is too long, so loading never compares it.
     assert got[("md_account_d", "overlap")] == ("error", 2)
     assert got[("md_account_d", "unknown_type")] == ("note", 1)
 
 
+@pytest.mark.parametrize("row", [
+    ("2018-01-01", "2018-01-31", 1, "1" * 20, "А", 1, "643"),
+    ("2018-01-01", "2018-01-31", 1, "1" * 20, "", 1, "643"),
+    ("2018-01-31", "2018-01-01", 1, "1" * 20, "А", 1, "643"),
+    ("2018-13-01", "2018-01-31", 1, "1" * 20, "А", 1, "643"),
+    ("2018-01-01", "2018-01-31", 1, "1" * 20, "А", 1, None),
+    ("2018-03-01", "2018-03-31", 2, "1" * 20, "А", 1, "643"),
+])
+def test_a_feed_loads_exactly_when_validation_finds_no_error(spark, store, row):
+    # Made-up account versions: a good one, and one more that may break a rule or overlap it.
+    good = ("2018-03-15", "2018-04-30", 2, "2" * 20, "А", 1, "643")
+    raw = spark.createDataFrame([good, row], "data_actual_date string, data_actual_end_date string, account_rk long, "
+                                "account_number string, char_type string, currency_rk long, currency_code string")
+    errors = validate_feeds({"md_account_d": raw}).where("severity = 'error'").count()
+    status, _ = pl.load_feed(store, "md_account_d", raw, RunLog(store))
+    assert (status == "SUCCESS") == (errors == 0)
+
+
+def test_conformed_feed_sets_unreadable_rows_aside_and_logs_the_counts(spark, store):
+    # Made-up rates: one is sent twice, one has no readable rate.
+    raw = spark.createDataFrame([("2018-01-09", None, 35, "60", "840", 7), ("2018-01-09", None, 35, "99", "840", 9),
+                                 ("2018-01-10", None, 35, "x", "840", 10)],
+                                "data_actual_date string, data_actual_end_date string, currency_rk long, "
+                                "reduced_cource string, code_iso_num string, line_no long")
+    log = RunLog(store)
+    assert [r.reduced_cource for r in pl.conform_feed(store, "md_exchange_rate_d", raw, log).collect()] == [Decimal(60)]
+    aside = spark.read.parquet(pl.quarantine_path(store, "md_exchange_rate_d", log))
+    assert [r.reason for r in aside.collect()] == ["bad_number:reduced_cource"]
+    state = current_state(store.read(pl.RUN_LOG)).first()
+    assert (state.status, state.message) == ("SUCCESS", "read 3, kept 1, quarantined 1, dropped 1")
+
+
+def test_carryover_ties_each_month_to_the_one_before(spark, small):
+    report = jobs.trial_balance_all_months_job(spark, small).collect()
+    opening = {(r.from_date, r.chapter, r.ledger_account, r.characteristic): r.balance_in_total for r in report}
+    closing = {(r.to_date + dt.timedelta(days=1), r.chapter, r.ledger_account, r.characteristic): r.balance_out_total
+               for r in report}
+    got = {tuple(r)[:4]: r for r in jobs.report_carryover_job(spark, small).collect()}
+    months = {k[0] for k in opening} & {k[0] for k in closing}
+    assert set(got) == {k for k in opening.keys() | closing.keys() if k[0] in months}
+    for key, r in got.items():
+        assert r.opening == r.closing_before + r.moved_in - r.moved_out - r.dropped == opening.get(key, 0)
+        assert r.closing_before == closing.get(key, 0)
+
+
 def test_snapshot_is_replaceable_and_recomputes_the_report(spark, small, store):
     led = Ledger.from_dir(spark, small)
     conformed = {"ft_posting_f": led.postings, "md_account_d": led.accounts, "ft_balance_f": led.balances,
