@@ -107,7 +107,10 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes:
             .select("doc_id", "source", "block", (F.col("first_slot") + F.col("turn") * F.col("period") + F.col("at")).alias("slot"), "offset"))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` sorted into the order of the mix, so that files written from it follow each other in it."""
-    order = mixed(docs, weights).select("doc_id", "slot", "offset")
-    return docs.join(order, "doc_id").orderBy("slot", "offset").select(docs.columns)
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 256 << 10) -> DataFrame:
+    """``docs`` sorted into the order of the mix, with each document's ``slot`` in it.
+
+    Files written from it follow each other in that order; a ``slot`` that ``docs`` has is replaced.
+    """
+    order = mixed(docs, weights, block_bytes).select("doc_id", "slot", F.col("offset").alias("_offset"))
+    return docs.drop("slot").join(order, "doc_id").orderBy("slot", "_offset").drop("_offset")

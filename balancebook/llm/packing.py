@@ -91,6 +91,33 @@ def encoded_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, with_
 _PIECE = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
 
+def _places(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
+    """Where the pieces of each length go, sorted by length and first piece, and the number of sequences.
+
+    Rows hold the length, the first piece that the row is for, the pieces of this length in each
+    sequence, the first sequence, and the offset of the first of them in a sequence.
+    """
+    table, used, sequence = [], dict.fromkeys(counts, 0), 0
+    for chosen, times in combinations(counts, capacity):
+        offset = 0
+        for length in sorted(chosen, reverse=True):
+            table.append((length, used[length], chosen[length], sequence, offset))
+            used[length] += chosen[length] * times
+            offset += length * chosen[length]
+        sequence += times
+    return np.array(sorted(table), np.int64).reshape(-1, 5), sequence
+
+
+def _look_up(table: np.ndarray, length: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the ``nth`` piece of a length."""
+    row = table[np.searchsorted((table[:, 0] << 44) + table[:, 1], (length << 44) + nth, "right") - 1]
+    turn, inside = np.divmod(nth - row[:, 1], row[:, 2])
+    return row[:, 3] + turn, row[:, 4] + inside * length
+
+
+_PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+
+
 def packed(docs: DataFrame, capacity: int = 1024, end_id: int = 2, with_ids: bool = False,
            vocabulary: str | None = None) -> DataFrame:
     """Pack documents into as few sequences of at most ``capacity`` tokens as the search finds.
@@ -102,29 +129,45 @@ def packed(docs: DataFrame, capacity: int = 1024, end_id: int = 2, with_ids: boo
     """
     pieces = saved(encoded_pieces(docs, capacity, end_id, with_ids, vocabulary))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    table, used, sequence = [], dict.fromkeys(counts, 0), 0
-    for chosen, times in combinations(counts, capacity):
-        offset = 0
-        for length in sorted(chosen, reverse=True):
-            table.append((length, used[length], chosen[length], sequence, offset))
-            used[length] += chosen[length] * times
-            offset += length * chosen[length]
-        sequence += times
-    table = np.array(sorted(table), np.int64).reshape(-1, 5)
-    keys = (table[:, 0] << 44) + table[:, 1]
+    table, _ = _places(counts, capacity)
 
     def place(batches):
         for batch in batches:
-            length, nth = (batch.column(c).to_numpy() for c in ("length", "nth"))
-            row = table[np.searchsorted(keys, (length << 44) + nth, "right") - 1]
-            turn, inside = np.divmod(nth - row[:, 1], row[:, 2])
-            own = [batch.column(c) for c in batch.schema.names if c != "nth"]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(row[:, 3] + turn), pa.array(row[:, 4] + inside * length)],
-                [*(c for c in batch.schema.names if c != "nth"), "sequence_id", "offset"])
+            sequence, offset = _look_up(table, *(batch.column(c).to_numpy() for c in ("length", "nth")))
+            own = [c for c in batch.schema.names if c != "nth"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, own), pa.array(sequence), pa.array(offset)], [*own, "sequence_id", "offset"])
 
     light = pieces.drop("ids")
     numbered = running_total(light, "length", F.lit(1).cast("long"), sum(counts.values()), "nth", ["doc_id", "piece"])
-    numbered = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "nth")
-    placed = numbered.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    placed = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "nth").mapInArrow(place, _PLACED)
+    return placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"]) if with_ids else placed
+
+
+def packed_in_order(docs: DataFrame, capacity: int = 1024, end_id: int = 2, with_ids: bool = False,
+                    vocabulary: str | None = None, slots: int = 64) -> DataFrame:
+    """Like ``packed``, with ``sequence_id`` following the order of the documents' long ``slot``.
+
+    Each stretch of ``slots`` slots is packed by itself and its sequences are shuffled, so any
+    range of sequences has the mix of the documents around it.  A task holds one stretch without
+    its ids; one row per stretch reaches the driver.
+    """
+    pieces = saved(encoded_pieces(docs, capacity, end_id, with_ids, vocabulary))
+    stretch = docs.select("doc_id", F.floor(F.col("slot") / slots).alias("stretch"))
+
+    def place(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        own = own.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        length = own.column("length").to_numpy()
+        values, first, many = np.unique(length, return_index=True, return_counts=True)
+        table, n = _places(dict(zip(values.tolist(), many.tolist())), capacity)
+        sequence, offset = _look_up(table, length, np.arange(len(length)) - np.repeat(first, many))
+        shuffled = np.random.default_rng(key[0].as_py()).permutation(n)
+        return own.append_column("sequence_id", pa.array(shuffled[sequence])).append_column("offset", pa.array(offset))
+
+    placed = saved(pieces.drop("ids").join(stretch, "doc_id").select("doc_id", "piece", "start", "length", "ids_crc32", "stretch")
+                   .groupBy("stretch").applyInArrow(place, _PLACED.replace("sequence_id", "stretch long, sequence_id")))
+    sizes = sorted(placed.groupBy("stretch").agg(F.max("sequence_id") + 1).collect())
+    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
+    first = docs.sparkSession.createDataFrame([(k, b) for (k, _), b in zip(sizes, before)], "stretch long, first long")
+    placed = placed.join(F.broadcast(first), "stretch").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("sequence_id")).alias("sequence_id"), "offset")
     return placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"]) if with_ids else placed

@@ -3,7 +3,8 @@
     python corpus_pipeline.py FOLDER    # the folder that holds documents.parquet
 
 Stages, in order: documents of poor quality go; one document of each group of near copies
-stays; personal data is masked; sources are mixed to target weights; sequences are packed.
+stays; personal data is masked; sources are mixed to target weights; sequences are
+packed in the order of the mix.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed(docs, capacity=1024, end_id=2, with_ids=True)
+    return packing.packed_in_order(docs, capacity=1024, end_id=2, with_ids=True)
 
 
 STAGES = [

@@ -38,6 +38,29 @@ def test_packing_round_trip(spark):
     assert len(by_sequence) <= 1.03 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    rng = random.Random(5)
+    words = lambda low, high: " ".join(rng.choices(["alpha", "beta", "gamma"], k=rng.randrange(low, high)))
+    # The large source has long texts and the small one short ones.
+    rows = [(i, words(100, 400), "large") for i in range(600)] + [(i, words(5, 60), "small") for i in range(600, 2600)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.in_mixed_order(made, {"large": 0.5, "small": 0.5}, block_bytes=2000)
+    out = packing.packed_in_order(mix, capacity=256, with_ids=True, slots=20).collect()
+    assert {r.doc_id for r in out} == set(range(2600)) and len({(r.doc_id, r.piece) for r in out}) == len(out)
+    by_sequence, tokens = defaultdict(list), defaultdict(Counter)
+    for r in out:
+        by_sequence[r.sequence_id].append((r.offset, r.length))
+        tokens[r.sequence_id // 50]["small" if r.doc_id >= 600 else "large"] += r.length
+    assert sorted(by_sequence) == list(range(len(by_sequence)))
+    for placed in by_sequence.values():
+        ends = np.cumsum([n for _, n in sorted(placed)])
+        assert [o for o, _ in sorted(placed)] == [0, *ends[:-1]] and ends[-1] <= 256
+    # Both sources have their half until the small one runs out.
+    small = sum(len(t) + 1 for _, t, s in rows if s == "small") / sum(len(t) + 1 for _, t, _ in rows)
+    lasting = int(2 * small * len(by_sequence) / 50) - 1
+    assert lasting >= 3 and all(0.35 < tokens[k]["small"] / tokens[k].total() < 0.65 for k in range(lasting))
+
+
 def test_fullest_combination_is_the_fullest():
     counts = {7: 1, 5: 2, 4: 3, 3: 1}
     assert sum(k * n for k, n in packing.fullest(counts, 16).items()) == 16
