@@ -2,8 +2,8 @@
 
 The fixed patterns find e-mail and IP addresses, payment cards and phone numbers.  The words
 next to these seeds become lexical patterns.  Patterns and the values seen beside them form a
-graph: a pattern scores by the share of its values already known to be of one kind, a value by
-the patterns that it is seen with.  Values that high-confidence patterns point to join the
+graph: a pattern scores by the share of one kind among its values of known kind, ordinary numbers
+included, a value by the patterns that it is seen with.  Values that high-confidence patterns point to join the
 known ones, and the scoring repeats.  Everything is built from Spark's own functions.
 """
 
@@ -22,9 +22,15 @@ _PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # Any other word with six digits or more is a candidate for discovery.
-    "other": r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9]*+[0-9]){6}[^\x20\x09-\x0D]*+",
+    # Candidates for discovery: words with a digit, and identifiers written in groups.
+    "other": r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+",
+    "group": r"(?<![^\x20\x09-\x0D])(?:"
+             r"[A-Z]{2}[0-9]{2}(?:\x20(?:[A-Z]{4}(?=\x20[A-Z0-9]{0,3}[0-9])|(?=[A-Z]*[0-9])[A-Z0-9]{4})(?![A-Za-z0-9])){2,7}+(?:\x20(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?+"
+             r"|\(?[0-9](?:(?:[/.-]|\x20/\x20|\)?[\x20/-]?\(?)[0-9])++)(?![A-Za-z0-9])",
 }
+#: Counts, years, amounts, times and dates: words that are no identifiers, whatever is next to them.
+_ORDINARY = (r"^[^A-Za-z0-9]*(?:(?:1[5-9]|20)[0-9]{2}|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+[.,][0-9]{1,2}"
+             r"|[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})[^A-Za-z0-9]*$")
 _NEEDS = {"email": "@", "phone": "+"}
 
 
@@ -36,7 +42,14 @@ def _valid() -> Column:
                      & (F.lpad(F.ltrim(x, F.lit("0")), 3, "0") <= "255"))
     return (F.when(F.col("kind") == "ip", small)
             .when(F.col("kind") == "card", F.length(digits).between(14, 19) & F.call_function("luhn_check", digits))
-            .when(F.col("kind") == "phone", F.length(digits).between(10, 15)).otherwise(True))
+            .when(F.col("kind") == "phone", F.length(digits).between(10, 15))
+            .when(F.col("kind") == "group", F.contains(value, F.lit(" ")) & (F.length(digits) >= 6)).otherwise(True))
+
+
+def _kind() -> Column:
+    """``number`` for ordinary numbers and words of fewer than four digits, else the pattern's kind."""
+    few = F.length(F.regexp_replace("value", "[^0-9]", "")) < 4
+    return F.when((F.col("kind") == "other") & (few | F.col("value").rlike(_ORDINARY)), "number").otherwise(F.col("kind"))
 
 
 def matches(docs: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def matches(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("doc_id", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     return (flat.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
-            .filter(_valid()).select("doc_id", "kind", "start", "end", "value", "before", "after"))
+            .filter(_valid()).select("doc_id", _kind().alias("kind"), "start", "end", "value", "before", "after"))
 
 
 _HITS = "array<struct<kind:string,i:int,gap:bigint,value:string,before:string,after:string>>"
@@ -86,17 +99,19 @@ def discovered(found: DataFrame, rounds: int = 3, min_values: int = 10, confiden
     """Values outside the fixed patterns that context shows to be personal data: ``value``, ``kind``.
 
     A pattern counts for a kind once it is seen with ``min_values`` different known values of it
-    and ``confidence`` of all its values, unknown ones included, are of that kind.
+    and ``confidence`` of its values of known kind are of that kind.  Ordinary numbers are a kind
+    of their own; values of unknown kind say nothing against a pattern.
     """
     edges = saved(_seen_with(found))
-    unknown = edges.filter("kind = 'other'").select("pattern", "value")
-    known = edges.filter("kind <> 'other'").select("value", "kind").distinct()
-    new = known.limit(0)
+    is_unknown = F.col("kind").isin("other", "group")
+    unknown = edges.filter(is_unknown).select("pattern", "value").distinct()
+    known = edges.filter(~is_unknown).select("pattern", "value", "kind")
+    new = known.select("value", "kind").limit(0)
     for _ in range(rounds):
-        of_kind = (edges.filter("kind <> 'other'").select("pattern", "value", "kind")
-                   .union(unknown.join(new, "value").select("pattern", "value", "kind")))
-        good = of_kind.groupBy("pattern", "kind").agg(F.count("*").alias("good")).filter(F.col("good") >= min_values)
-        total = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"))
+        of_kind = known.union(unknown.join(new, "value").select("pattern", "value", "kind"))
+        good = (of_kind.filter("kind <> 'number'").groupBy("pattern", "kind").agg(F.count("*").alias("good"))
+                .filter(F.col("good") >= min_values))
+        total = of_kind.groupBy("pattern").agg(F.count_distinct("value").alias("values"))
         trusted = (good.join(total, "pattern").withColumn("score", F.col("good") / F.col("values"))
                    .filter(F.col("score") >= confidence))
         pointed = (unknown.join(trusted, "pattern").groupBy("value", "kind")
@@ -108,20 +123,29 @@ def discovered(found: DataFrame, rounds: int = 3, min_values: int = 10, confiden
     return new
 
 
+def _apart(spans: DataFrame, taken: DataFrame) -> DataFrame:
+    """The spans that overlap none of ``taken``."""
+    taken = taken.select(F.col("doc_id").alias("d"), F.col("start").alias("s"), F.col("end").alias("e"))
+    return spans.join(taken, (F.col("doc_id") == F.col("d")) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")), "left_anti")
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """All spans of personal data: ``doc_id``, ``kind``, ``start``, ``end``, ``value``, ``base``.
 
     ``docs`` needs a unique ``doc_id`` and ``text``; other columns are ignored.  ``base`` spans
-    match a fixed pattern; the others were found by context and never overlap a base span.
+    match a fixed pattern; the others were found by context and never overlap a base span.  Found by
+    context are words of four digits or more and identifiers in groups, like ``0171 234 5678``.
     Null and empty texts and empty tables have no spans.
     """
     found = saved(matches(docs.select("doc_id", "text")))
-    base = found.filter("kind <> 'other'")
-    taken = base.select("doc_id", F.col("start").alias("s"), F.col("end").alias("e"))
-    free = found.filter("kind = 'other'").join(
-        taken, (found.doc_id == taken.doc_id) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")), "left_anti")
-    free = saved(free)
-    more = free.drop("kind").join(discovered(base.union(free)), "value")
+    base = found.filter(F.col("kind").isin(KINDS))
+    free = saved(_apart(found.filter(~F.col("kind").isin(KINDS)), base))
+    # Parts of an identifier in groups are no values of their own, unless they are long enough to be one.
+    groups = free.filter("kind = 'group'")
+    long = (F.col("kind") == "other") & (F.length(F.regexp_replace("value", "[^0-9]", "")) >= 6)
+    words = free.filter("kind <> 'group'")
+    free = saved(groups.union(words.filter(long)).union(_apart(words.filter(~long), groups)))
+    more = free.filter("kind <> 'number'").drop("kind").join(discovered(base.union(free)), "value")
     columns = ["doc_id", "kind", "start", "end", "value"]
     return base.select(*columns, F.lit(True).alias("base")).union(more.select(*columns, F.lit(False)))
 

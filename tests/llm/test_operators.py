@@ -126,6 +126,18 @@ def test_context_finds_unseen_identifiers(spark):
     assert masked[12] == "my card [CARD] here" and masked[13] == texts[13] and masked[14] is None and masked[15] == ""
 
 
+def test_context_finds_grouped_short_and_mostly_unseen_identifiers(spark):
+    # Made-up numbers: twelve in international form after "phone", and more in other forms.
+    unseen = ["0171 234 5678", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "48213", "(030) 123456"]
+    texts = [f"phone +49 171 55512{i:02d} now" for i in range(12)] + [f"my phone {v} please" for v in unseen]
+    ordinary = ["at 5 o'clock", "at 12:30 sharp", "in 2019 or 48999 times"]
+    # "at" stands before phone numbers and before ordinary numbers, so it says nothing.
+    texts += ordinary + [f"at +49 171 55513{i:02d} now" for i in range(12)] + [f"at {i} here" for i in range(9)] + ["at 51234 metres"]
+    masked = {r.doc_id: r.text for r in pii.redacted(docs(spark, texts)).collect()}
+    assert [masked[12 + i] for i in range(5)] == ["my phone [PHONE] please"] * 5
+    assert [masked[17 + i] for i in range(3)] == ordinary and masked[len(texts) - 1] == "at 51234 metres"
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choices(["the", "of", "and", "with", "to", "that", "house", "river", "stone", "green"], k=80))
