@@ -42,9 +42,10 @@ def measured(docs: DataFrame) -> DataFrame:
     function words.
     """
     text = F.coalesce("text", F.lit(""))
-    trimmed = docs.select("doc_id", F.btrim(text, F.lit(SPACES)).alias("body"))
-    split = trimmed.select("doc_id", "body", F.split("body", SPACE_PATTERN).alias("words"))
-    lines = F.filter(F.split("body", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    trimmed = docs.select("doc_id", text.alias("whole"), F.btrim(text, F.lit(SPACES)).alias("body"))
+    split = trimmed.select("doc_id", "whole", "body", F.split("body", SPACE_PATTERN).alias("words"))
+    # Lines are compared as they stand: trimming the text would change its first and last one.
+    lines = F.filter(F.split("whole", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     counted = split.select(
         "doc_id", F.when(F.col("body") == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),

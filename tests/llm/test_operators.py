@@ -146,6 +146,12 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert not any(rows[i].kept for i in range(40, 44)) and rows[42].n_words == 0 and rows[40].n_repeat_words == 100
 
 
+def test_repeated_lines_are_compared_untrimmed(spark):
+    texts = ["foo\r\nfoo\r\n", "foo\nfoo ", "  foo\nbar\n  foo", "  foo\nfoo", "\n\nfoo\nfoo\n \n"]
+    rows = sorted(quality.measured(docs(spark, texts)).select("doc_id", "n_lines", "n_dup_lines").collect())
+    assert [tuple(r)[1:] for r in rows] == [(2, 1), (2, 0), (3, 1), (2, 0), (2, 1)]
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the house and that with thing", "de": "das haus und nicht schule ich", "fr": "la maison avec les eaux que", "es": "casa pero niño ción una gente"}
     rng = random.Random(2)
