@@ -21,6 +21,26 @@ SYMBOLS = "#*$%&|<>"
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = ("the be to of and that have with in is der die und den von zu das mit ein ist "
                   "de la le et les des en un que el y los una por se no est pour").split()
+#: Those of the other languages that ``language`` names; a text counts by the list it holds most of.
+OTHER_FUNCTION_WORDS = {name: words.split() for name, words in {
+    "nl": "de het een en van in is dat op te zijn met voor niet aan er",
+    "sv": "och att det som en på är av för med till den har inte om ett",
+    "da": "og at det som en på er af for med til den har ikke de et",
+    "no": "og at det som en på er av for med til den har ikke de et",
+    "is": "og að er á sem til við um með en það var fyrir ekki af hann",
+    "it": "di che e la il un a per in è non una sono del si con",
+    "pt": "de que e o a do da em um para com não uma os no se",
+    "ro": "și de în la a o cu pe un care nu din este să se că",
+    "ca": "de la i el que a en un per les amb del els no una és",
+    "ru": "и в не на что с по как это к а но из у от за",
+    "uk": "і в не на що з та до як у це за але від про й",
+    "pl": "i w nie na z się że do to jest o jak po ale od za",
+    "cs": "a v se na je že to s z do i o jako pro by ale",
+    "sk": "a v sa na je že to s z do aj o ako pre by ale",
+    "bg": "и на в да се за от не са с е по като до това че",
+    "sr": "и у је да се на за су од са не о као из који али",
+    "sr-Latn": "i u je da se na za su od sa ne o kao iz koji ali",
+}.items()}
 #: Measure, at most this for a vote in favour, at least this for a vote against.
 LOW_IS_GOOD = {
     "symbols_per_word": (0.05, 0.2),
@@ -39,18 +59,19 @@ def measured(docs: DataFrame) -> DataFrame:
     ``#*$%&|<>``; ``n_lines`` with a word and ``n_dup_lines`` among them that equal an earlier
     one; ``n_repeat_words``, words in three-word windows found twice or more in the text;
     ``n_marks``, exclamation and question marks; ``n_function_words``, different common
-    function words.
+    function words of the language that has most of them in the text.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = docs.select("doc_id", text.alias("whole"), F.btrim(text, F.lit(SPACES)).alias("body"))
     split = trimmed.select("doc_id", "whole", "body", F.split("body", SPACE_PATTERN).alias("words"))
     # Lines are compared as they stand: trimming the text would change its first and last one.
     lines = F.filter(F.split("whole", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    lists = [FUNCTION_WORDS, *OTHER_FUNCTION_WORDS.values()]
     counted = split.select(
         "doc_id", F.when(F.col("body") == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count("body", SYMBOLS).alias("n_symbols"), _count("body", "!?").alias("n_marks"), lines.alias("lines"),
-        F.size(F.array_intersect("words", F.array(*map(F.lit, FUNCTION_WORDS)))).alias("n_function_words"),
+        F.array_intersect("words", _literals(sorted({w for words in lists for w in words}))).alias("common"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
     # A window's hash and place share one long: sorting brings equal windows together cheaply.
     bits = F.coalesce(F.length(F.bin("n_words")), F.lit(1))
@@ -66,7 +87,11 @@ def measured(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_repeat_words"),
-        "n_marks", "n_function_words")
+        "n_marks", F.greatest(*[F.size(F.array_intersect("common", _literals(words))) for words in lists]).alias("n_function_words"))
+
+
+def _literals(words: list[str]) -> Column:
+    return F.array(*map(F.lit, words))
 
 
 def _count(column: str, characters: str) -> Column:

@@ -152,6 +152,14 @@ def test_repeated_lines_are_compared_untrimmed(spark):
     assert [tuple(r)[1:] for r in rows] == [(2, 1), (2, 0), (3, 1), (2, 0), (2, 1)]
 
 
+@pytest.mark.parametrize("text", [
+    "Он не был дома, и я не знал, что это за книга у него, но она была на столе, а как он из города и от кого к нам с ней ехал, по правде, в том и вопрос",
+    "Nie wiem, jak to jest, że w domu i na ulicy nie ma nikogo, ale po obiedzie poszedł do lasu z psem, a od rana za oknem się chmurzy o tej porze",
+])
+def test_function_words_of_further_languages(spark, text):
+    assert quality.votes(quality.measured(docs(spark, [text]))).first().missing_function_words == 1
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the house and that with thing", "de": "das haus und nicht schule ich", "fr": "la maison avec les eaux que", "es": "casa pero niño ción una gente"}
     rng = random.Random(2)
