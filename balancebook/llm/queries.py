@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancebook.llm import (
-    language, mixing, near_vectors, ngram_join, packing, pii, quality, repeated_spans, token_counts)
+    collocations, language, mixing, near_vectors, ngram_join, packing, pii, quality, repeated_spans, token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked by a cosine of 0.9 or more, and the one of each group to keep."""
     return near_vectors.near_copies(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.9)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return collocations.collocations(_documents(spark, folder), min_count=10, absorbed_percent=50, top=2000)

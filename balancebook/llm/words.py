@@ -47,7 +47,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _hash_slice(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of texts stored back to back, and the number of words of each text."""
     word = _IS_WORD[data]
     opens = word.copy()
@@ -61,17 +61,17 @@ def _hash_slice(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.n
     end = np.flatnonzero(closes) + 1
     power, inverse = _power_table(_BYTE_BASE, len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * power[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * power[:len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * inverse[begin])
     return hashes, np.diff(np.searchsorted(begin, starts))
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of all texts in order, and where each text's words begin.
 
-    A null text has no words.  ``lower`` folds A-Z only.  The second array has one entry more
-    than there are texts.
+    A null text has no words.  ``lower`` folds A-Z only.  Another ``seed`` gives other hashes.  The second array has one entry more than there are texts.
     """
+    values = (_LOWER_VALUES if lower else _BYTE_VALUES) ** np.uint64(2 * seed + 1)
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -86,7 +86,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple
         j = min(j, len(texts))
         lo, hi = int(offsets[i]), int(offsets[j])
         if hi > lo:
-            h, c = _hash_slice(data[lo:hi], offsets[i:j + 1] - lo, lower)
+            h, c = _hash_slice(data[lo:hi], offsets[i:j + 1] - lo, values)
         else:
             h, c = np.zeros(0, np.uint64), np.zeros(j - i, np.int64)
         hashes.append(h)
