@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancebook.llm import (
-    collocations, language, mixing, near_vectors, ngram_join, packing, pii, quality, repeated_spans, token_counts)
+    collocations, language, mixing, near_vectors, ngram_join, packing, pii, quality, repeated_spans, token_counts, warc)
+from balancebook.session import work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,13 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of two and three words of each language."""
     return collocations.collocations(_documents(spark, folder), min_count=10, absorbed_percent=50, top=2000)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC archives: size, digest, and the page whose content it repeats."""
+    archives = f"{work_dir(spark, 'warc')}/archives"
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
+    found = warc.captures(warc.read_records(spark, archives))
+    page = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1)
+    return found.select(page.cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+                        F.regexp_extract("refers_to", r"page:(-?\d+):", 1).cast("long").alias("refers_to"))
