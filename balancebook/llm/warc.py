@@ -72,7 +72,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 F.concat(head, F.when(again, "").otherwise(F.col("html")))),
         _record(F.lit("metadata"), key, same_capture, "application/warc-fields", F.concat(F.lit("page-id: "), key.cast("string"), F.lit("\r\n"))),
     )).alias("value"))
-    records.write.option("lineSep", END).option("compression", "gzip").text(folder)
+    records.write.option("lineSep", END).options(**{"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}).text(folder)
 
 
 def _digest(value: str) -> str:
@@ -155,8 +155,12 @@ def captures(records: DataFrame) -> DataFrame:
     Links may form chains and point either way.  A capture without a response has nulls in its
     place; one with several gives a row for each.  Records without links are captures of their own.
     """
-    links = saved(records.select(F.col("record_id").alias("u"), F.explode("concurrent_to").alias("v")))
-    groups = connected_components(links)
+    links = saved(records.select(F.col("record_id").alias("u"), F.explode("concurrent_to").alias("v")).distinct())
+    linking = links.groupBy(F.col("u").alias("v")).count()
+    if linking.filter("count > 1").select("v").union(links.join(linking, "v", "left_semi").select("v")).isEmpty():
+        groups = links.toDF("node", "component")  # every link leads straight to the record that the others name
+    else:
+        groups = connected_components(links)
     grouped = records.join(groups, F.col("record_id") == F.col("node"), "left").withColumn("capture", F.coalesce("component", "record_id"))
     main = F.col("type").isin("response", "revisit", "resource")
     part = F.struct("record_id", "head", "payload")
