@@ -30,6 +30,11 @@ class RunLog:
         row = (self.run_id, step, table, status, rows, dt.datetime.now(dt.timezone.utc), message)
         self.store.append(RUN_LOG, self.store.spark.createDataFrame([row], RUN_LOG_SCHEMA))
 
+    def events(self, rows: DataFrame, step: str, status: str) -> None:
+        """One event for each row of ``table_name``, ``rows_loaded`` and ``message``, written together."""
+        self.store.append(RUN_LOG, rows.withColumns({"run_id": F.lit(self.run_id), "step": F.lit(step), "status": F.lit(status),
+                                                     "event_time": F.lit(dt.datetime.now(dt.timezone.utc))}))
+
     @contextmanager
     def step(self, step: str, table: str):
         """Log STARTED, then SUCCESS with the rows and message the body reports, or FAILED with the error."""

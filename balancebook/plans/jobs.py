@@ -22,15 +22,17 @@ from balancebook.operators import validation
 from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.conform import rate_rows
+from balancebook.operators.deliveries import quarantine_trend
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.turnover import (
     account_turnover, account_turnover_by_counterparty_ledger, posting_legs_in_roubles)
 from balancebook.plans import pipeline as pl
 from balancebook.plans.audit import RunLog, current_state
+from balancebook.plans.deliveries import load_delivered_files
 from balancebook.plans.marts import build_marts, materialize
-from balancebook.plans.store import Store
+from balancebook.plans.store import APPLIED_FILES, Store
 from balancebook.schemas import REPORT
-from balancebook.session import work_dir
+from balancebook.session import apply_session_defaults, work_dir
 from balancebook.sources.csv_files import read_typed_csv
 from balancebook.sources.tables import read_feeds
 
@@ -474,3 +476,21 @@ def trial_balance_mid_month_job(spark: SparkSession, base: str) -> DataFrame:
     of the previous month to the day before the report date."""
     report_date = dt.date(2018, 2, 15)
     return _store_with_report(spark, base, [report_date]).read(pl.REPORT_TABLE)
+
+
+# --- delivered files ------------------------------------------------------------
+
+def _feed_records(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{base}/feed_records.parquet")
+
+
+def load_delivered_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered file applied to an empty detail layer, with what became of its records."""
+    store = _fresh_store(spark, "delivered-files")
+    load_delivered_files(store, _feed_records(spark, base), RunLog(store))
+    return store.read(APPLIED_FILES)
+
+
+def quarantine_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    apply_session_defaults(spark)
+    return quarantine_trend(_feed_records(spark, base))

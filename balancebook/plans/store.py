@@ -13,6 +13,8 @@ rerun rewrites only its own partitions:
   partition overwrite (Spark stages the files and swaps partitions at commit)
   and empties requested partitions that received no rows.
 * :meth:`Store.upsert` merges by key (anti join plus union) into a new version.
+* :meth:`Store.publish` replaces or extends several tables in one step, by renaming one
+  folder that holds the new rows of all of them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +40,8 @@ TABLES = {
     "dm.dm_f101_round_f": (schemas.REPORT, ["from_date", "to_date"]),
     "dm.dm_f101_round_f_v2": (schemas.REPORT, []),
     "logs.etl_logs": (schemas.RUN_LOG, []),
+    "logs.applied_files": (schemas.APPLIED_FILES, []),
+    "logs.quarantined_records": (schemas.QUARANTINED_RECORDS, []),
 }
 
 TURNOVER_MART = "dm.dm_account_turnover_f"
@@ -43,12 +49,22 @@ BALANCE_MART = "dm.dm_account_balance_f"
 REPORT_TABLE = "dm.dm_f101_round_f"
 REPORT_COPY = "dm.dm_f101_round_f_v2"
 RUN_LOG = "logs.etl_logs"
+APPLIED_FILES = "logs.applied_files"
+QUARANTINED_RECORDS = "logs.quarantined_records"
+
+
+# Ends the name of a published folder whose rows are added to a table instead of replacing it.
+ADDED = "+"
 
 
 class RefreshRejected(ValueError):
     """A staged delivery failed validation; the table was left as it was."""
 
 
+class TableClaimed(RuntimeError):
+    """Another run is writing the same tables; nothing was changed."""
+
+
 def sql_literal(value) -> str:
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
@@ -71,10 +87,25 @@ class Store:
 
     def path(self, table: str) -> str:
         """The folder that holds the table's current rows: its newest version, if it has any."""
-        fs, versions = self._fs(f"{self._base(table)}.versions")
-        names = [f.getPath().getName() for f in fs.listStatus(versions)] if fs.exists(versions) else []
-        newest = max((n for n in names if not n.startswith("_")), default=None)
-        return f"{versions}/{newest}" if newest else self._base(table)
+        return self._folders(table, self._publications())[0]
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._fs(folder)
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(n for n in names if not n.startswith(("_", ".")))
+
+    def _publications(self) -> dict[str, list[str]]:
+        """What each step of :meth:`publish` holds, oldest first."""
+        return {name: self._names(f"{self.root}/published/{name}") for name in self._names(f"{self.root}/published")}
+
+    def _folders(self, table: str, published: dict[str, list[str]]) -> list[str]:
+        """The folder with the table's newest whole version, then those with rows added since."""
+        own = self._names(f"{self._base(table)}.versions")[-1:]
+        whole = [(name, f"{self._base(table)}.versions/{name}") for name in own]
+        whole += [(name, f"{self.root}/published/{name}/{table}") for name, tables in published.items() if table in tables]
+        since, newest = max(whole, default=("", self._base(table)))
+        return [newest, *[f"{self.root}/published/{name}/{table}{ADDED}" for name, tables in published.items()
+                          if table + ADDED in tables and name > since]]
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -90,10 +121,17 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, or an empty frame of its schema when it was never written."""
-        schema = self.schema(table)
-        if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
+        return self.read_together([table])[table]
+
+    def read_together(self, tables: list[str]) -> dict[str, DataFrame]:
+        """Several tables as of one moment: what :meth:`publish` changes later stays out of all of them."""
+        published, out = self._publications(), {}
+        for table in tables:
+            schema = self.schema(table)
+            folders = [f for f in self._folders(table, published) if self._fs(f)[0].exists(self._fs(f)[1])]
+            parts = [self.spark.read.schema(schema).parquet(f).select(schema.names) for f in folders]
+            out[table] = reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
+        return out
 
     # -- writes --------------------------------------------------------------
 
@@ -134,6 +172,48 @@ class Store:
         if not fs.rename(staged, version):
             raise OSError(f"could not publish {version}")
 
+    def publish(self, replaced: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> dict[str, int]:
+        """Replace the contents of some tables and add rows to others, all in one step; return the rows written.
+
+        The rows are staged in one folder first and published by renaming it, so readers find all
+        of the old rows or all of the new ones, and a run that breaks off changes nothing.
+        """
+        stage = f"{self.root}/published/_{uuid.uuid4().hex}"
+        fs, staged = self._fs(stage)
+        try:
+            counts = {}
+            for name, df in [*replaced.items(), *[(table + ADDED, df) for table, df in (added or {}).items()]]:
+                table, rows = name.removesuffix(ADDED), Observation(f"rows-{uuid.uuid4().hex[:8]}")
+                parts = TABLES[table][1]
+                out = self._conform(table, df).observe(rows, F.count(F.lit(1)).alias("n"))
+                (out.hint("rebalance", *parts) if parts else out).write.partitionBy(*parts).parquet(f"{stage}/{name}")
+                counts[table] = int(rows.get["n"])
+            self._publish(fs, staged, self._fs(f"{self.root}/published/{time.time_ns():020d}")[1])
+            return counts
+        finally:
+            fs.delete(staged, True)  # only there if it was not published
+
+    @contextmanager
+    def claim(self, name: str, stale_after: dt.timedelta = dt.timedelta(hours=12)):
+        """Hold ``name`` while the body runs; a second run that wants it fails with :class:`TableClaimed`.
+
+        A claim is a file that only one run can create.  One older than ``stale_after`` was left by a
+        run that died, and is taken over.
+        """
+        fs, mark = self._fs(f"{self.root}/claims/{name}")
+        if fs.exists(mark) and fs.getFileStatus(mark).getModificationTime() < (time.time() - stale_after.total_seconds()) * 1000:
+            fs.delete(mark, False)
+        try:
+            created = fs.createNewFile(mark)
+        except Exception as exc:  # some file systems raise instead of answering
+            raise TableClaimed(f"{name} is being written by another run") from exc
+        if not created:
+            raise TableClaimed(f"{name} is being written by another run")
+        try:
+            yield
+        finally:
+            fs.delete(mark, False)
+
     def upsert(self, table: str, updates: DataFrame, keys: list[str]) -> dict[str, int]:
         """Merge ``updates`` by key: matching keys take the update, new keys are added, others kept.
 

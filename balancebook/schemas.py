@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     IntegerType,
@@ -67,6 +68,13 @@ RUN_LOG = _schema(("run_id", StringType()), ("step", StringType()), ("table_name
                   ("status", StringType()), ("rows_loaded", LongType()), ("event_time", TimestampType()),
                   ("message", StringType()))
 
+# Delivered files that have changed the detail tables, and the records of them that were rejected.
+DELIVERED_FILE = [("file_id", LongType()), ("feed", StringType()), ("delivered_at", TimestampType())]
+APPLIED_FILES = _schema(*DELIVERED_FILE, ("received", LongType()), ("rejected", LongType()), ("inserted", LongType()),
+                        ("updated", LongType()))
+QUARANTINED_RECORDS = _schema(*DELIVERED_FILE, ("line_no", LongType()), ("cells", ArrayType(StringType())),
+                              ("reasons", ArrayType(StringType())))
+
 # Feed name -> (typed schema, declared key).  Postings have no key.
 FEEDS = {
     "ft_posting_f": (POSTING, None),
@@ -104,3 +112,8 @@ RAW_COLUMNS = {
 def table_name(feed: str) -> str:
     """Qualified name of a detail table, as the run log records it."""
     return f"ds.{feed}"
+
+
+# The columns of each feed's delivered files, in order.
+FILE_COLUMNS = {feed: [c for c in names if c not in ("load_ts", "line_no")] for feed, names in RAW_COLUMNS.items()} | {
+    "md_ledger_account_s": [name for name, _ in LEDGER_DELIVERED]}
