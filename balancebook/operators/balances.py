@@ -106,6 +106,38 @@ def account_balances(turnover: DataFrame, accounts: DataFrame, seed: DataFrame,
     return out.drop("is_seed")
 
 
+def balances_on(days: list[dt.date], turnover: DataFrame, accounts: DataFrame, seed: DataFrame, lo) -> DataFrame:
+    """The rows of :func:`account_balances` (seed included) on a few chosen days.
+
+    No row is made for the days between them.  Movements are summed up to the next chosen day
+    within each unbroken run of valid days, so a report that needs two days a month reads a few
+    rows per account however long the range is.
+    """
+    lo, days = as_date(lo), sorted(as_date(d) for d in days)
+    before, chosen = lo - dt.timedelta(days=1), F.array(*[F.lit(d) for d in days if d >= as_date(lo)])
+    in_order = Window.partitionBy("account_rk").orderBy("valid_from")
+    versions = accounts.where((F.col("data_actual_date") <= F.lit(days[-1])) & (F.col("data_actual_end_date") >= F.lit(lo))).select(
+        "account_rk", "char_type", F.greatest("data_actual_date", F.lit(lo)).alias("valid_from"), F.col("data_actual_end_date").alias("valid_to"))
+    goes_on = F.lag("valid_to").over(in_order) >= F.date_sub("valid_from", 1)
+    starts = versions.withColumn("start", F.when(F.coalesce(goes_on, F.lit(False)), F.lit(None)).otherwise(F.col("valid_from")))
+    runs = starts.withColumn("run", F.last("start", ignorenulls=True).over(in_order)).drop("start")
+    moves = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(days[-1]))).join(runs, "account_rk").where(
+        F.col("on_date").between(F.col("valid_from"), F.col("valid_to")))
+    sums = moves.select("account_rk", "run", F.get(F.filter(chosen, lambda d: d >= F.col("on_date")), F.lit(0)).alias("on_date"),
+                        signed_movement("char_type", "debet_amount", "credit_amount").alias("m"),
+                        signed_movement("char_type", "debet_amount_rub", "credit_amount_rub").alias("m_rub")) \
+        .groupBy("account_rk", "run", "on_date").agg(to_money(F.sum("m")).alias("m"), to_money(F.sum("m_rub")).alias("m_rub"))
+    seeds = seed.where(F.col("on_date") == F.lit(before)).select(
+        "on_date", "account_rk", F.col("balance_out").cast(MONEY).alias("balance_out"), F.col("balance_out_rub").cast(MONEY).alias("balance_out_rub"))
+    covered = runs.select("account_rk", "run", F.explode(F.filter(chosen, lambda d: (d >= F.col("valid_from")) & (d <= F.col("valid_to")))).alias("on_date"))
+    opening = seeds.select("account_rk", F.lit(lo).alias("run"), F.col("balance_out").alias("s"), F.col("balance_out_rub").alias("s_rub"))
+    running = Window.partitionBy("account_rk", "run").orderBy("on_date")
+    rows = covered.join(sums, ["account_rk", "run", "on_date"], "left").join(opening, ["account_rk", "run"], "left").select(
+        "on_date", "account_rk", *[to_money(to_money(F.coalesce(F.sum(m).over(running), _zero())) + F.coalesce(F.col(s), _zero())).alias(name)
+                                   for name, m, s in (("balance_out", "m", "s"), ("balance_out_rub", "m_rub", "s_rub"))])
+    return rows.unionByName(seeds) if before in days else rows
+
+
 def account_balance_step(prev_balances: DataFrame, turnover: DataFrame, accounts: DataFrame, day) -> DataFrame:
     """One day's balances from the stored previous day's balances and that day's turnover."""
     day = as_date(day)

@@ -39,16 +39,18 @@ def posting_legs(postings: DataFrame, keep=()) -> DataFrame:
     return postings.select(F.col("oper_date").alias("on_date"), *keep, legs)
 
 
-def daily_account_sums(postings: DataFrame) -> DataFrame:
-    """Per (on_date, account_rk) with at least one leg: credit and debit sums in account currency."""
+def daily_account_sums(postings: DataFrame, keep=()) -> DataFrame:
+    """Per (on_date, account_rk) with at least one leg: credit and debit sums in account currency.
+
+    Named columns in ``keep`` split the sums further."""
     legs = F.inline(F.array(
         F.struct(F.col("credit_account_rk").alias("account_rk"),
                  F.coalesce(F.col("credit_amount"), _zero()).alias("c"), _zero().alias("d")),
         F.struct(F.col("debet_account_rk").alias("account_rk"), _zero().alias("c"),
                  F.coalesce(F.col("debet_amount"), _zero()).alias("d")),
     ))
-    return (postings.select(F.col("oper_date").alias("on_date"), legs)
-            .groupBy("on_date", "account_rk")
+    return (postings.select(F.col("oper_date").alias("on_date"), *keep, legs)
+            .groupBy("on_date", "account_rk", *keep)
             .agg(F.sum("c").alias("credit_sum"), F.sum("d").alias("debet_sum")))
 
 
@@ -66,10 +68,10 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     if hi is not None:
         postings = postings.where(F.col("oper_date") <= F.lit(hi))
     sums = daily_account_sums(postings)
-    return _in_both_currencies(sums, accounts, rates, rate_match)
+    return in_both_currencies(sums, accounts, rates, rate_match)
 
 
-def _in_both_currencies(sums: DataFrame, accounts: DataFrame, rates: DataFrame, rate_match: str = "exact",
+def in_both_currencies(sums: DataFrame, accounts: DataFrame, rates: DataFrame, rate_match: str = "exact",
                         keys=("on_date", "account_rk")) -> DataFrame:
     """``credit_sum`` and ``debet_sum`` as money, and converted with the rate of the account's own currency."""
     with_version = attach_account_version(sums, accounts, columns=("currency_rk",))
@@ -101,7 +103,7 @@ def account_turnover_by_counterparty_ledger(postings: DataFrame, accounts: DataF
     sums = (attach_account_version(pairs, accounts, columns=("account_number",), key="other_rk")
             .groupBy("on_date", "account_rk", ledger_prefix("account_number").alias("counterparty_ledger"))
             .agg(F.sum("c").alias("credit_sum"), F.sum("d").alias("debet_sum")))
-    return _in_both_currencies(sums, accounts, rates, keys=("on_date", "account_rk", "counterparty_ledger"))
+    return in_both_currencies(sums, accounts, rates, keys=("on_date", "account_rk", "counterparty_ledger"))
 
 
 def posting_legs_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame,

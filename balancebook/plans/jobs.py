@@ -22,6 +22,7 @@ from balancebook.operators import validation
 from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.conform import rate_rows
+from balancebook.operators.corrections import filed_report_corrections, turnover_as_known
 from balancebook.operators.deliveries import quarantine_trend
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.turnover import (
@@ -131,11 +132,12 @@ def account_balances_job(spark: SparkSession, base: str) -> DataFrame:
 # --- report ----------------------------------------------------------------
 
 def _report_marts(spark: SparkSession, base: str, report_dates):
-    """Marts from the range start through the last period's end.  The report reads the balance
-    mart on a few boundary days only, so only the turnover mart is materialized."""
+    """Turnover from the range start through the last period's end, and the balances that reports
+    read: those before each period and on its last day."""
     led = _ledger(spark, base, reuse_accounts=True)
-    hi = max(reporting_period(r)[1] for r in report_dates)
-    return led, build_marts(led, DEFAULT_RANGE[0], hi, DEFAULT_SEED_DATE, reuse_balances=False)
+    periods = [reporting_period(r) for r in report_dates]
+    days = sorted({day for _, last, before in periods for day in (last, before)})
+    return led, build_marts(led, DEFAULT_RANGE[0], max(days), DEFAULT_SEED_DATE, reuse_balances=False, days=days)
 
 
 def _store_with_report(spark: SparkSession, base: str, report_dates, **options) -> Store:
@@ -396,7 +398,7 @@ def _store_with_marts_through(spark: SparkSession, base: str, last_day, label: s
     """A fresh store with the feeds loaded, the seed, and both marts written through ``last_day``."""
     store = _fresh_store(spark, label)
     log = RunLog(store)
-    pl.load_feeds(store, read_feeds(spark, base), log)
+    pl.conform_feeds(store, read_feeds(spark, base), log)
     detail = pl.DetailLayer(store)
     pl.write_seed(store, detail, DEFAULT_SEED_DATE, log)
     pl.build_marts(store, detail, DEFAULT_RANGE[0], last_day, log)
@@ -478,6 +480,14 @@ def trial_balance_mid_month_job(spark: SparkSession, base: str) -> DataFrame:
     return _store_with_report(spark, base, [report_date]).read(pl.REPORT_TABLE)
 
 
+def filed_report_corrections_job(spark: SparkSession, base: str) -> DataFrame:
+    """What late postings changed in each month's trial balance after it was filed."""
+    led = _ledger(spark, base, reuse_accounts=True)
+    seed = opening_balances(led.balances, led.accounts, led.rates, DEFAULT_SEED_DATE)
+    known = materialize(turnover_as_known(led.postings, led.accounts, led.rates, ALL_REPORT_DATES, *DEFAULT_RANGE))
+    return filed_report_corrections(known, led.accounts, led.ledger_accounts, seed, ALL_REPORT_DATES, DEFAULT_RANGE[0])
+
+
 # --- delivered files ------------------------------------------------------------
 
 def _feed_records(spark: SparkSession, base: str) -> DataFrame:

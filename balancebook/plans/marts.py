@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from balancebook.functions.ledger import DEFAULT_RANGE, DEFAULT_SEED_DATE, as_date
-from balancebook.operators.balances import account_balances, opening_balances
+from balancebook.operators.balances import account_balances, balances_on, opening_balances
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.turnover import account_turnover
 from balancebook.session import checkpoint_root
@@ -35,13 +35,14 @@ class Marts:
 
 
 def build_marts(ledger: Ledger, lo=DEFAULT_RANGE[0], hi=DEFAULT_RANGE[1], seed_date=DEFAULT_SEED_DATE,
-                rate_match: str = "exact", reuse: bool = True, reuse_balances: bool | None = None) -> Marts:
+                rate_match: str = "exact", reuse: bool = True, reuse_balances: bool | None = None, days=None) -> Marts:
     """Turnover for [lo, hi] and balances (seed rows included) for the same range.
 
     The seed date must be the day before ``lo``.  With ``reuse`` the turnover
     mart is materialized (it feeds the balances and usually the caller too);
     ``reuse_balances`` (default: same as ``reuse``) also materializes the
-    balance mart, for callers that read many of its days more than once.
+    balance mart, for callers that read many of its days more than once.  With ``days`` the
+    balances are computed on these days alone.
     """
     reuse_balances = reuse if reuse_balances is None else reuse_balances
     lo, hi, seed_date = as_date(lo), as_date(hi), as_date(seed_date)
@@ -51,7 +52,7 @@ def build_marts(ledger: Ledger, lo=DEFAULT_RANGE[0], hi=DEFAULT_RANGE[1], seed_d
     if reuse:
         turnover = materialize(turnover)
     seed = opening_balances(ledger.balances, ledger.accounts, ledger.rates, seed_date)
-    balances = account_balances(turnover, ledger.accounts, seed, lo, hi)
+    balances = balances_on(days, turnover, ledger.accounts, seed, lo) if days else account_balances(turnover, ledger.accounts, seed, lo, hi)
     if reuse_balances:
         balances = materialize(balances)
     return Marts(turnover, balances, seed, lo, hi)

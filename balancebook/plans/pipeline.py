@@ -140,6 +140,12 @@ def conform_feed(store: Store, feed: str, raw: DataFrame, log: RunLog) -> DataFr
     return store.read(target)
 
 
+def conform_feeds(store: Store, raw_feeds: dict[str, DataFrame], log: RunLog) -> None:
+    """:func:`conform_feed` for each of the given feeds, for jobs that must run in spite of unreadable rows."""
+    for feed, raw in raw_feeds.items():
+        conform_feed(store, feed, raw, log)
+
+
 def _load_in_one_pass(store: Store, feed: str, conformed: Conformed) -> int:
     """Stage an unkeyed feed (the postings) while counting its rejected rows and required nulls
     in the same pass, and publish only if there are none: the large feed is read and parsed
