@@ -131,10 +131,10 @@ def conform_feed(store: Store, feed: str, raw: DataFrame, log: RunLog) -> DataFr
     target = table_name(feed)
     with log.step("conform", target) as res:
         conformed = CONFORMERS[feed](raw)
-        aside = quarantine_path(store, feed, log)
-        conformed.quarantine.write.parquet(aside)
+        aside = Observation(f"quarantined-{feed}")
+        conformed.quarantine.observe(aside, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(quarantine_path(store, feed, log))
         res["rows"] = store.full_refresh(target, conformed.rows, allow_empty=True)
-        counts = {"read": raw.count(), "kept": res["rows"], "quarantined": store.spark.read.parquet(aside).count(),
+        counts = {"read": raw.count(), "kept": res["rows"], "quarantined": aside.get["n"],
                   "dropped": conformed.dropped.count() if conformed.dropped is not None else 0}
         res["message"] = ", ".join(f"{name} {n}" for name, n in counts.items())
     return store.read(target)
@@ -241,6 +241,21 @@ def build_marts(store: Store, detail, lo, hi, log: RunLog) -> tuple[int, int]:
     return write_turnover(store, detail, lo, hi, log), write_balances(store, detail, lo, hi, log)
 
 
+def publish_marts(store: Store, detail, lo, hi, seed_date, log: RunLog) -> dict[str, int]:
+    """Compute both marts anew and replace all their days in one step.
+
+    Readers find the old figures or the new ones, never some of each.  A run that breaks off leaves the
+    old marts whole, and a second run at the same time fails before it writes.
+    """
+    with log.step("publish_marts", BALANCE_MART) as res, store.claim("marts"):
+        turnover = materialize(account_turnover(detail.postings, detail.accounts, detail.rates))
+        seed = opening_balances(detail.balances, detail.accounts, detail.rates, as_date(seed_date))
+        balances = account_balances(turnover, detail.accounts, seed, lo, hi)
+        counts = store.publish({TURNOVER_MART: turnover, BALANCE_MART: balances})
+        res["rows"], res["message"] = counts[BALANCE_MART], f"turnover {counts[TURNOVER_MART]}"
+    return counts
+
+
 def daily_close(store: Store, detail, day, log: RunLog) -> DataFrame:
     """The job for one business day: its turnover, then its balances, each written to its mart."""
     day = as_date(day)
