@@ -9,102 +9,82 @@ less than one block away from its share (Pfair scheduling).
 from __future__ import annotations
 
 import heapq
+import itertools
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancebook.llm.components import saved
 from balancebook.llm.ordering import running_total
 
+#: Schedules of at most this many blocks are broadcast.
+SMALL_SCHEDULE = 200_000
 
-def whole_shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Weights as whole numbers of ``slots`` slots, at least one each, by largest remainder."""
-    free = slots - len(weights)
-    exact = {s: free * w / sum(weights.values()) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:slots - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def earliest_deadline_first(shares: dict[str, int]) -> list[str]:
-    """The source of each slot of one period, which has as many slots as all shares together."""
-    period, waiting, ready, slots = sum(shares.values()), [], [], []
-    for source in shares:
-        heapq.heappush(waiting, (0, source, 0))
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // shares[source]), source, k))
-        _, source, k = heapq.heappop(ready)
-        slots.append(source)
-        if k + 1 < shares[source]:
-            heapq.heappush(waiting, ((k + 1) * period // shares[source], source, k + 1))
-    return slots
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], resolution: int) -> tuple[list[tuple], list[tuple]]:
-    """Slots for all blocks, as phases of repeated periods.
-
-    A phase ends when a source runs out; the others go on in their proportions.  Returns phases
-    ``(source, phase, first_block, end_block, first_slot, share, period)`` and the slots of one
-    period of each, ``(source, phase, nth, slot)``.  There are at most as many phases as sources.
+
+def earliest_deadline_first(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int]]:
+    """Source and number of the block in each slot, until all blocks are placed.
+
+    Only the weights' proportions count.  When a source runs out, the others share its slots: their
+    windows start anew from that slot.
     """
     left, done = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0)
-    phases, places, slot = [], [], 0
+    # Whole numbers keep release times and deadlines exact over any number of slots.
+    exact = {s: Fraction(weights[s]) for s in left}
+    scale = math.lcm(*[w.denominator for w in exact.values()])
+    parts = {s: int(w * scale) for s, w in exact.items()}
     while left:
-        shares = whole_shares({s: weights[s] for s in left}, max(resolution, 2 * len(left)))
-        order, period = earliest_deadline_first(shares), sum(shares.values())
-        rounds = min(left[s] // shares[s] for s in left)
-        taken = {s: rounds * shares[s] for s in left}
-        nth, length = dict.fromkeys(left, 0), 0
-        for at, s in enumerate(order):
-            places.append((s, len(phases), nth[s], at))
-            nth[s] += 1
-        for s in order:
-            if taken[s] == left[s]:
-                break
-            taken[s] += 1
-            length += 1
-        phase = len(phases)
-        phases.append([(s, phase, done[s], done[s] + taken[s], slot, shares[s], period) for s in left])
-        slot += rounds * period + length
-        for s in list(left):
-            done[s] += taken[s]
-            left[s] -= taken[s]
-            if not left[s]:
-                del left[s]
-    return [row for phase in phases for row in phase], places
+        whole = sum(parts[s] for s in left)
+        waiting, ready, now, running = [(0, s, 0) for s in sorted(left)], [], 0, True
+        while running:
+            while waiting and waiting[0][0] <= now:
+                _, source, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(k + 1) * whole // parts[source]), source, k))
+            _, source, k = heapq.heappop(ready)
+            yield source, done[source]
+            now += 1
+            done[source] += 1
+            left[source] -= 1
+            running = left[source] > 0
+            heapq.heappush(waiting, ((k + 1) * whole // parts[source], source, k + 1))
+        del left[source]
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 256 << 10,
-          resolution: int = 1000) -> DataFrame:
+          max_blocks: int = 4_000_000) -> DataFrame:
     """Give every document its place in the mix: ``doc_id``, ``source``, ``block``, ``slot``, ``offset``.
 
     Reading documents by ``slot``, then ``offset`` (bytes of the block before the document),
-    follows the target weights.  ``weights`` names every source (a null source is ``""``);
-    without it, a source weighs its bytes to the power 0.7, which favours small sources.  Weights are rounded
-    to one in ``resolution``.  No document is dropped or repeated: when a source runs out, the
-    others share its slots.  Null and empty texts take one byte.  An empty table gives an empty
-    result.  Only one row per source reaches the driver.
+    follows the target weights.  ``weights`` names every source (a null source is ``""``) with a
+    positive number; without it, a source weighs its bytes to the power 0.7, which favours small
+    sources.  Blocks are larger than ``block_bytes`` where the corpus would have more than ``max_blocks`` of
+    them.  No document is dropped or repeated: when a source runs out, the others share its slots.
+    Null and empty texts take one byte.  An empty table gives an empty result.  Only one row per
+    source reaches the driver.
     """
     sizes = saved(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
                               (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")))
     totals = {r["source"]: r for r in sizes.groupBy("source").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
     weights = weights or {s: r["bytes"] ** 0.7 for s, r in totals.items()}
-    if missing := sorted(set(totals) - set(weights)):
+    if missing := sorted(s for s in totals if not weights.get(s, 0) > 0):
         raise ValueError(f"no weight for the sources {missing}")
+    block_bytes = max(block_bytes, -(-sum(r["bytes"] for r in totals.values()) // max_blocks))
+    blocks = {s: -(-r["bytes"] // block_bytes) for s, r in totals.items()}
+
+    def schedule(_):
+        slots = enumerate(earliest_deadline_first(blocks, weights))
+        while rows := [(source, block, slot) for slot, (source, block) in itertools.islice(slots, 100_000)]:
+            yield pd.DataFrame(rows, columns=["source", "block", "slot"])
+
+    slots = saved(docs.sparkSession.range(1, numPartitions=1).mapInPandas(schedule, "source string, block long, slot long"))
+    if sum(blocks.values()) <= SMALL_SCHEDULE:
+        slots = F.broadcast(slots)
     placed = running_total(sizes, "source", F.col("size"), sum(r["n"] for r in totals.values()), "begin", ["doc_id"])
-    phases, places = schedule({s: -(-r["bytes"] // block_bytes) for s, r in totals.items()}, weights, resolution)
-    spark = docs.sparkSession
-    phase = spark.createDataFrame(phases, "source string, phase int, first_block long, end_block long, first_slot long, share long, period long")
-    place = spark.createDataFrame(places, "source string, phase int, nth long, at long")
-    block = placed.withColumn("block", F.floor(F.col("begin") / block_bytes)).withColumn("offset", F.col("begin") % block_bytes)
-    nth = F.col("block") - F.col("first_block")
-    return (block.join(F.broadcast(phase), "source").filter(F.col("block").between(F.col("first_block"), F.col("end_block") - 1))
-            .withColumn("nth", nth % F.col("share")).withColumn("turn", F.floor(nth / F.col("share")))
-            .join(F.broadcast(place), ["source", "phase", "nth"])
-            .select("doc_id", "source", "block", (F.col("first_slot") + F.col("turn") * F.col("period") + F.col("at")).alias("slot"), "offset"))
+    return (placed.withColumn("block", F.floor(F.col("begin") / block_bytes)).withColumn("offset", F.col("begin") % block_bytes)
+            .join(slots, ["source", "block"]).select("doc_id", "source", "block", "slot", "offset"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 256 << 10) -> DataFrame:
@@ -112,5 +92,7 @@ def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, blo
 
     Files written from it follow each other in that order; a ``slot`` that ``docs`` has is replaced.
     """
-    order = mixed(docs, weights, block_bytes).select("doc_id", "slot", F.col("offset").alias("_offset"))
-    return docs.drop("slot").join(order, "doc_id").orderBy("slot", "_offset").drop("_offset")
+    docs = docs.drop("slot")
+    within = max(docs.columns, key=len) + "_"  # longer than any column's name, so it is a new one
+    order = mixed(docs, weights, block_bytes).select("doc_id", "slot", F.col("offset").alias(within))
+    return docs.join(order, "doc_id").orderBy("slot", within).drop(within)

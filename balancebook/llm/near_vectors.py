@@ -10,6 +10,7 @@ exactly at the threshold.  What is met is verified by its cosine.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -113,17 +114,25 @@ def near_copies(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99
     """Link vectors whose cosine is ``threshold`` or more: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     ``vectors`` needs a unique long ``vec_id`` and ``embedding``; other columns are ignored.
-    Vectors that are null, zero, or hold null or non-finite components link with nothing, nor do
-    those of another length than most.  ``n_links`` counts the other vectors linked directly,
+    Vectors that are null, zero, or hold null or non-finite components link with nothing.  Vectors of
+    different lengths are searched apart, one length after the other.  ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest reachable ``vec_id`` and ``kept`` marks that vector.  Only
     the codebooks are fitted on a sample (``sample_size`` different vectors); every vector is
     indexed and searched.  ``recall`` holds for pairs right at the threshold; closer ones are
     found more surely.  An empty table gives an empty result.
     """
-    common = (vectors.filter("embedding is not null and size(embedding) > 0").groupBy(F.size("embedding").alias("n"))
-              .count().orderBy(F.desc("count"), "n").first())
-    size = common["n"] if common else 1
+    length = F.coalesce(F.greatest(F.size("embedding"), F.lit(0)), F.lit(0))
+    sizes = [r["n"] for r in vectors.groupBy(length.alias("n")).count().orderBy(F.desc("count"), "n").collect()]
+    parts = [_of_one_length(vectors.filter(length == n), n, threshold, recall, sample_size) for n in sizes if n]
+    return reduce(DataFrame.union, parts, _unlinked(vectors.filter(length == 0)))
 
+
+def _unlinked(vectors: DataFrame) -> DataFrame:
+    return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+
+
+def _of_one_length(vectors: DataFrame, size: int, threshold: float, recall: float, sample_size: int) -> DataFrame:
+    """``near_copies`` of vectors that all have ``size`` components."""
     def scaled(batches):
         for batch in batches:
             unit, usable = unit_rows(batch.column("embedding"), size)
@@ -136,7 +145,7 @@ def near_copies(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99
     entries = saved(copies.join(units.select(F.col("vec_id").alias("entry"), "unit"), "entry").select("entry", "copies", "unit", "same"))
     n_entries = entries.count()
     if n_entries == 0:
-        return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return _unlinked(units)
     sample = entries.select("unit", "same").orderBy("same").limit(sample_size).collect()
     index = fit_index(np.stack([np.frombuffer(r["unit"]) for r in sample]), n_entries, threshold, recall)
     visits = index.visits
@@ -157,29 +166,37 @@ def near_copies(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99
             .select("cell", F.ceil(F.col("visitors") / BLOCK).alias("rows"), F.ceil(F.col("members") / BLOCK).alias("columns")))
     at = lambda n: F.pmod(F.xxhash64("entry"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    visitors = (searched.select("entry", "copies", "unit", F.explode("cells").alias("cell")).join(load, "cell")
-                .select("cell", at("rows").alias("row"), every("columns").alias("column"), "entry", "copies", "unit"))
-    members = (searched.select("entry", "copies", "unit", F.col("cells")[0].alias("cell")).join(load, "cell")
-               .select("cell", every("rows").alias("row"), at("columns").alias("column"), "entry", "copies", "unit")
-               .toDF("cell", "row", "column", "entry", "copies", "unit"))
+    home = F.col("cells")[0].alias("home")
+    visitors = (searched.select("entry", "copies", "unit", home, F.explode("cells").alias("cell")).join(load, "cell")
+                .select("cell", at("rows").alias("row"), every("columns").alias("column"), "entry", "copies", "unit", "home"))
+    members = (searched.select("entry", "copies", "unit", "cells", home).withColumnRenamed("home", "cell").join(load, "cell")
+               .select("cell", every("rows").alias("row"), at("columns").alias("column"), "entry", "copies", "unit", "cells")
+               .toDF("cell", "row", "column", "entry", "copies", "unit", "cells"))
 
     def compare(visiting: pa.Table, there: pa.Table) -> pa.Table:
         none = pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
         if not visiting.num_rows or not there.num_rows:
             return none
         x, y = (np.stack([np.frombuffer(u.as_buffer()) for u in t.column("unit")]) for t in (visiting, there))
-        x_id, y_id, times = visiting.column("entry").to_numpy(), there.column("entry").to_numpy(), there.column("copies").to_numpy()
-        counts, us, vs = np.zeros(len(x), np.int64), [], []
+        x_id, y_id = visiting.column("entry").to_numpy(), there.column("entry").to_numpy()
+        x_times, y_times = visiting.column("copies").to_numpy(), there.column("copies").to_numpy()
+        home, y_visits = visiting.column("home").to_numpy(), np.stack(there.column("cells").to_numpy())
+        counts, met_by, us, vs = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64), [], []
         for a in range(0, len(x), 512):
             linked = (x[a:a + 512] @ y.T >= threshold) & (x_id[a:a + 512, None] != y_id)
-            counts[a:a + 512] = linked @ times
+            counts[a:a + 512] = linked @ y_times
             i, j = linked.nonzero()
+            # A member that doesn't visit the visitor's own cell never meets it there: it counts the link here.
+            for cell in np.unique(home[a + i]):
+                own = home[a:a + 512] == cell
+                met_by += np.where((y_visits == cell).any(1), 0, x_times[a:a + 512][own] @ linked[own])
             u, v = _spanning(x_id[a + i], y_id[j])
             us.append(u)
             vs.append(v)
         u, v = _spanning(np.concatenate(us), np.concatenate(vs))
+        ids, counts = np.concatenate([x_id, y_id]), np.concatenate([counts, met_by])
         some = counts > 0
-        return pa.table({"u": np.concatenate([x_id[some], u]), "v": np.concatenate([x_id[some], v]),
+        return pa.table({"u": np.concatenate([ids[some], u]), "v": np.concatenate([ids[some], v]),
                          "links": np.concatenate([counts[some], np.zeros(len(u), np.int64)])})
 
     keys = ["cell", "row", "column"]

@@ -9,6 +9,7 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,14 +74,18 @@ def measured(docs: DataFrame) -> DataFrame:
         _count("body", SYMBOLS).alias("n_symbols"), _count("body", "!?").alias("n_marks"), lines.alias("lines"),
         F.array_intersect("words", _literals(sorted({w for words in lists for w in words}))).alias("common"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
-    # A window's hash and place share one long: sorting brings equal windows together cheaply.
+    # A window's hash and place share one long: sorting brings equal windows together cheaply.  The
+    # place takes bits away from the hash, so what looks repeated is compared again by whole hashes.
     bits = F.coalesce(F.length(F.bin("n_words")), F.lit(1))
     placed = counted.withColumn("bits", bits).withColumn("windows", F.sort_array(F.transform(
         F.slice("h", F.lit(1), F.greatest(F.size("h") - 2, F.lit(0))),
-        lambda x, i: _placed(F.xxhash64(x, F.col("h")[i + 1], F.col("h")[i + 2]), i))))
-    again = placed.withColumn("again", F.sort_array(F.transform(
-        F.filter("windows", lambda x, i: _same(x, i, -1) | _same(x, i, 1)),
-        lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1))))
+        lambda x, i: F.call_function("shiftleft", F.xxhash64(x, F.col("h")[i + 1], F.col("h")[i + 2]), F.col("bits")).bitwiseOR(i.cast("long")))))
+    hash_bits = lambda v: F.call_function("shiftrightunsigned", v, F.col("bits"))
+    place = lambda v: v.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1).cast("int")
+    alike = placed.withColumn("alike", F.sort_array(F.transform(
+        _repeated("windows", hash_bits),
+        lambda v: F.struct(F.xxhash64(F.lit(1), *[F.col("h")[place(v) + k] for k in range(3)]).alias("hash"), place(v).alias("place")))))
+    again = alike.withColumn("again", F.sort_array(F.transform(_repeated("alike", lambda v: v["hash"]), lambda v: v["place"].cast("long"))))
     steps = F.transform("again", lambda p, i: F.when(i == 0, F.lit(3).cast("long")).otherwise(
         F.least(F.lit(3).cast("long"), p - F.col("again")[F.greatest(i - 1, F.lit(0))])))
     return again.select(
@@ -98,16 +103,13 @@ def _count(column: str, characters: str) -> Column:
     return (F.length(column) - F.length(F.translate(column, characters, ""))).cast("long")
 
 
-def _placed(window: Column, i: Column) -> Column:
-    return F.call_function("shiftleft", window, F.col("bits")).bitwiseOR(i.cast("long"))
+def _repeated(windows: str, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array that share their key with a neighbour."""
+    def same(x: Column, i: Column, step: int) -> Column:
+        there = i + step >= 0 if step < 0 else i + step < F.size(windows)
+        return there & (key(x) == key(F.col(windows)[F.when(there, i + step).otherwise(i)]))
 
-
-def _same(x: Column, i: Column, step: int) -> Column:
-    """Whether the neighbour of a sorted window has the same hash."""
-    there = i + step >= 0 if step < 0 else i + step < F.size("windows")
-    other = F.col("windows")[F.when(there, i + step).otherwise(i)]
-    shift = lambda v: F.call_function("shiftrightunsigned", v, F.col("bits"))
-    return there & (shift(x) == shift(other))
+    return F.filter(windows, lambda x, i: same(x, i, -1) | same(x, i, 1))
 
 
 def votes(measures: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The other text operators on small made-up rows, odd ones included."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -44,7 +46,8 @@ def test_packed_sequences_follow_the_mix(spark):
     # The large source has long texts and the small one short ones.
     rows = [(i, words(100, 400), "large") for i in range(600)] + [(i, words(5, 60), "small") for i in range(600, 2600)]
     made = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mix = mixing.in_mixed_order(made, {"large": 0.5, "small": 0.5}, block_bytes=2000)
+    clashing = made.withColumn("_offset", F.lit("mine"))
+    mix = mixing.in_mixed_order(clashing, {"large": 0.5, "small": 0.5}, block_bytes=2000)
     out = packing.packed_in_order(mix, capacity=256, with_ids=True, slots=20).collect()
     assert {r.doc_id for r in out} == set(range(2600)) and len({(r.doc_id, r.piece) for r in out}) == len(out)
     by_sequence, tokens = defaultdict(list), defaultdict(Counter)
@@ -78,12 +81,23 @@ def test_token_histogram_answers_every_limit(spark):
         assert (r.kept_tokens, r.longer_docs) == (sum(min(n, r.length) for n in own), sum(n > r.length for n in own))
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    shares = mixing.whole_shares({"a": 0.5, "b": 0.29, "c": 0.2, "d": 0.01}, 100)
-    order, seen = mixing.earliest_deadline_first(shares), Counter()
-    for now, source in enumerate(order, 1):
+@pytest.mark.parametrize("weights", [{"a": 0.7310585, "b": 0.2689415}, {"a": 0.5, **{f"s{i}": 0.5 / 999 for i in range(999)}},
+                                     {f"s{i}": (i + 1) ** 0.7 for i in range(1000)}])
+def test_every_source_stays_within_a_block_of_its_weight(weights):
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    seen, total, order = Counter(), sum(exact.values()), mixing.earliest_deadline_first(dict.fromkeys(weights, 10 ** 6), weights)
+    for now, (source, block) in zip(range(1, 5001), order):
+        assert block == seen[source]
         seen[source] += 1
-        assert all(abs(seen[s] - now * n / 100) < 1 for s, n in shares.items())
+        if now % 29 == 0 or len(weights) == 2:
+            assert all(abs(seen[s] * total - now * w) < total for s, w in exact.items())
+
+
+def test_remaining_sources_share_the_slots_of_one_that_ran_out():
+    order = [s for s, _ in mixing.earliest_deadline_first({"a": 3, "b": 40, "c": 20, "none": 0}, {"a": 2, "b": 1, "c": 1, "none": 9})]
+    assert Counter(order) == {"a": 3, "b": 40, "c": 20} and "a" not in order[6:]
+    after = order[order.index("a", 4) + 1:] if "a" in order[4:] else order[6:]
+    assert all(abs(after[:n].count("b") - n / 2) < 1 for n in range(1, 30))
 
 
 def test_mix_places_every_document_once(spark):
@@ -189,8 +203,43 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(400, 405))
 
 
+def test_both_ends_count_a_link_and_every_length_is_searched(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((3000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((1500, 24))
+    aside -= (aside * x[:1500]).sum(1, keepdims=True) * x[:1500]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    x[1500:] = 0.901 * x[:1500] + (1 - 0.901 ** 2) ** 0.5 * aside  # pairs just above the threshold
+    short = [(5000, [1.0, 2.0]), (5001, [2.0, 4.0]), (5002, [-1.0, 2.0]), (5003, [])]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + short
+    made = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_vectors.near_copies(made, recall=0.9).collect()}
+    assert len(got) == len(rows)
+    assert all(got[i].n_links == got[i + 1500].n_links for i in range(1500)) and sum(got[i].n_links for i in range(1500)) > 1350
+    assert [(got[i].n_links, got[i].component_id) for i in range(5000, 5004)] == [(1, 5000), (1, 5000), (0, 5002), (0, 5003)]
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).filter("false")
     for out in (packing.packed(none), mixing.mixed(none), pii.personal_data(none), quality.judged(none), token_counts.length_histogram(none),
                 near_vectors.near_copies(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert out.collect() == []
+
+
+def test_quality_counts_equal_brute_force(spark):
+    rng, space = random.Random(6), r"[^\x20\x09-\x0D]+"
+    texts = [None, "", " ", "a", "a b", "a b c", "a a a a", "x y #|#   \n \n ", "é\r\né\r\n#&<"]
+    texts += ["".join(rng.choice(["a", "b", "é", "#", "|"]) + rng.choice([" ", "  ", "\n", "\t", "\r\n", ""]) for _ in range(rng.randrange(1, 90))) for _ in range(120)]
+    texts += [" ".join(map(str, range(300_000))) + " 7 8 9 10"]  # many different windows, and two that recur
+    rows = {r.doc_id: r for r in quality.measured(docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(space, text or "")
+        lines = [x for x in (text or "").split("\n") if re.search(space, x)]
+        places = defaultdict(list)
+        for k in range(len(words) - 2):
+            places[tuple(words[k:k + 3])].append(k)
+        covered = {k + j for found in places.values() if len(found) > 1 for k in found for j in range(3)}
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered))
+        got = rows[i]
+        assert (got.n_words, got.word_chars, got.n_symbols, got.n_dup_lines, got.n_repeat_words) == want, text and text[:80]
