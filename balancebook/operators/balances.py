@@ -106,6 +106,16 @@ def account_balances(turnover: DataFrame, accounts: DataFrame, seed: DataFrame,
     return out.drop("is_seed")
 
 
+def unbroken_runs(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Account versions valid in [lo, hi], from ``lo`` on, with the first day (``run``) of the unbroken run of valid days they are in."""
+    in_order = Window.partitionBy("account_rk").orderBy("valid_from")
+    versions = accounts.where((F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))).select(
+        "account_rk", "char_type", F.greatest("data_actual_date", F.lit(lo)).alias("valid_from"), F.col("data_actual_end_date").alias("valid_to"))
+    goes_on = F.lag("valid_to").over(in_order) >= F.date_sub("valid_from", 1)
+    starts = versions.withColumn("start", F.when(F.coalesce(goes_on, F.lit(False)), F.lit(None)).otherwise(F.col("valid_from")))
+    return starts.withColumn("run", F.last("start", ignorenulls=True).over(in_order)).drop("start")
+
+
 def balances_on(days: list[dt.date], turnover: DataFrame, accounts: DataFrame, seed: DataFrame, lo) -> DataFrame:
     """The rows of :func:`account_balances` (seed included) on a few chosen days.
 
@@ -115,12 +125,7 @@ def balances_on(days: list[dt.date], turnover: DataFrame, accounts: DataFrame, s
     """
     lo, days = as_date(lo), sorted(as_date(d) for d in days)
     before, chosen = lo - dt.timedelta(days=1), F.array(*[F.lit(d) for d in days if d >= as_date(lo)])
-    in_order = Window.partitionBy("account_rk").orderBy("valid_from")
-    versions = accounts.where((F.col("data_actual_date") <= F.lit(days[-1])) & (F.col("data_actual_end_date") >= F.lit(lo))).select(
-        "account_rk", "char_type", F.greatest("data_actual_date", F.lit(lo)).alias("valid_from"), F.col("data_actual_end_date").alias("valid_to"))
-    goes_on = F.lag("valid_to").over(in_order) >= F.date_sub("valid_from", 1)
-    starts = versions.withColumn("start", F.when(F.coalesce(goes_on, F.lit(False)), F.lit(None)).otherwise(F.col("valid_from")))
-    runs = starts.withColumn("run", F.last("start", ignorenulls=True).over(in_order)).drop("start")
+    runs = unbroken_runs(accounts, lo, days[-1])
     moves = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(days[-1]))).join(runs, "account_rk").where(
         F.col("on_date").between(F.col("valid_from"), F.col("valid_to")))
     sums = moves.select("account_rk", "run", F.get(F.filter(chosen, lambda d: d >= F.col("on_date")), F.lit(0)).alias("on_date"),

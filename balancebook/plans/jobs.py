@@ -18,6 +18,7 @@ from balancebook.operators import analytics as an
 from balancebook.operators import controls as ctl
 from balancebook.operators import models
 from balancebook.operators import sketches as sk
+from balancebook.operators import tracing
 from balancebook.operators import validation
 from balancebook.operators import report as rpt
 from balancebook.operators.balances import account_balances, opening_balances
@@ -32,7 +33,7 @@ from balancebook.plans.audit import RunLog, current_state
 from balancebook.plans.deliveries import load_delivered_files
 from balancebook.plans.marts import build_marts, materialize
 from balancebook.plans.store import APPLIED_FILES, Store
-from balancebook.schemas import REPORT
+from balancebook.schemas import REPORT, table_name
 from balancebook.session import apply_session_defaults, work_dir
 from balancebook.sources.csv_files import read_typed_csv
 from balancebook.sources.tables import read_feeds
@@ -260,6 +261,36 @@ def red_balances_job(spark: SparkSession, base: str) -> DataFrame:
     return an.red_balances(marts.balances, led.accounts, *DEFAULT_RANGE)
 
 
+# --- where balances come from -----------------------------------------------
+
+def account_ledger_cards_job(spark: SparkSession, base: str) -> DataFrame:
+    led, marts = _marts(spark, base, reuse=False)
+    entries = materialize(tracing.card_entries(led.postings, *DEFAULT_RANGE))
+    return tracing.account_ledger_cards(entries, materialize(marts.balances), led.accounts)
+
+
+def balance_ageing_job(spark: SparkSession, base: str) -> DataFrame:
+    """Only the last day's balances are computed, not the whole mart."""
+    lo, day = DEFAULT_RANGE
+    led = _ledger(spark, base, reuse_accounts=True)
+    marts = build_marts(led, lo, day, DEFAULT_SEED_DATE, reuse_balances=False, days=[day])
+    return tracing.balance_ageing(marts.balances, marts.turnover, led.accounts, day, lo)
+
+
+def source_balance_breaks_job(spark: SparkSession, base: str) -> DataFrame:
+    """Balances computed from the feeds against those in the delivered balance files."""
+    store = _fresh_store(spark, "source-balances")
+    load_delivered_files(store, _feed_records(spark, base).where("feed = 'ft_balance_f'"), RunLog(store))
+    _, marts = _marts(spark, base, reuse=False)
+    return tracing.source_balance_breaks(store.read(table_name("ft_balance_f")), marts.balances, *DEFAULT_RANGE)
+
+
+def balances_as_known_job(spark: SparkSession, base: str) -> DataFrame:
+    store, led = _fresh_store(spark, "balances-known"), _ledger(spark, base, reuse_accounts=True)
+    pl.write_balances_as_known(store, led, *DEFAULT_RANGE, RunLog(store))
+    return store.read(pl.KNOWN_BALANCE_MART)
+
+
 # --- controls ----------------------------------------------------------------
 
 def unknown_account_postings_job(spark: SparkSession, base: str) -> DataFrame:

@@ -20,11 +20,13 @@ from balancebook.operators.balances import account_balances, opening_balances
 from balancebook.operators.conform import CONFORMERS, Conformed
 from balancebook.operators.inputs import bounded_broadcast
 from balancebook.operators.report import trial_balance
+from balancebook.operators.tracing import balances_as_known
 from balancebook.operators.turnover import account_turnover
 from balancebook.plans.audit import RunLog
 from balancebook.plans.marts import materialize
 from balancebook.plans.store import (
     BALANCE_MART,
+    KNOWN_BALANCE_MART,
     REPORT_COPY,
     REPORT_TABLE,
     RUN_LOG,
@@ -237,6 +239,16 @@ def write_balances(store: Store, detail, lo, hi, log: RunLog, step: str = "balan
     return res["rows"]
 
 
+def write_balances_as_known(store: Store, detail, lo, hi, log: RunLog) -> int:
+    """The balance mart of [lo, hi] with the dates between which each figure was known, replaced whole."""
+    lo = as_date(lo)
+    with log.step("balances_as_known", KNOWN_BALANCE_MART) as res:
+        seed = opening_balances(detail.balances, detail.accounts, detail.rates, lo - dt.timedelta(days=1))
+        rows = balances_as_known(detail.postings, detail.accounts, detail.rates, seed, lo, hi)
+        res["rows"] = store.full_refresh(KNOWN_BALANCE_MART, rows.hint("rebalance", "on_date"), allow_empty=True)
+    return res["rows"]
+
+
 def build_marts(store: Store, detail, lo, hi, log: RunLog) -> tuple[int, int]:
     return write_turnover(store, detail, lo, hi, log), write_balances(store, detail, lo, hi, log)
 

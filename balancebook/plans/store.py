@@ -37,6 +37,7 @@ TABLES = {
     **{f"ds.{feed}": (schema, []) for feed, (schema, _) in schemas.FEEDS.items()},
     "dm.dm_account_turnover_f": (schemas.TURNOVER, ["on_date"]),
     "dm.dm_account_balance_f": (schemas.BALANCE_MART, ["on_date"]),
+    "dm.dm_account_balance_known_f": (schemas.KNOWN_BALANCE_MART, ["on_date"]),
     "dm.dm_f101_round_f": (schemas.REPORT, ["from_date", "to_date"]),
     "dm.dm_f101_round_f_v2": (schemas.REPORT, []),
     "logs.etl_logs": (schemas.RUN_LOG, []),
@@ -46,6 +47,7 @@ TABLES = {
 
 TURNOVER_MART = "dm.dm_account_turnover_f"
 BALANCE_MART = "dm.dm_account_balance_f"
+KNOWN_BALANCE_MART = "dm.dm_account_balance_known_f"
 REPORT_TABLE = "dm.dm_f101_round_f"
 REPORT_COPY = "dm.dm_f101_round_f_v2"
 RUN_LOG = "logs.etl_logs"

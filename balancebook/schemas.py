@@ -57,6 +57,9 @@ TURNOVER = _schema(("on_date", DateType()), ("account_rk", LongType()), ("credit
 BALANCE_MART = _schema(("on_date", DateType()), ("account_rk", LongType()), ("balance_out", MONEY),
                        ("balance_out_rub", MONEY))
 
+# Balances with the first and last date on which they were known to be that (no last date: still).
+KNOWN_BALANCE_MART = _schema(("on_date", DateType()), ("account_rk", LongType()), ("known_from", DateType()), ("known_to", DateType()),
+                             ("balance_out", MONEY), ("balance_out_rub", MONEY))
 REPORT_MEASURES = [f"{m}_{s}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")
                    for s in ("rub", "val", "total")]
 REPORT = _schema(("from_date", DateType()), ("to_date", DateType()), ("chapter", StringType()),
