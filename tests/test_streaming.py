@@ -3,13 +3,17 @@ the account-version merge quarantining overlapping accounts."""
 
 import datetime as dt
 import tempfile
+import time
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from balancebook.operators.conform import conform_accounts, conform_postings
 from balancebook.schemas import ACCOUNT, FEEDS
 from balancebook.streaming import accounts, postings
 from balancebook.streaming.accounts import AccountVersionMerge, account_stream
-from balancebook.streaming.postings import CutoffTurnover, DeliveryMonitor, PostingIngest, posting_stream
+from balancebook.streaming.postings import CutoffTurnover, DeliveryMonitor, PostingIngest, StreamingMarts, posting_stream
 
 POSTING_DDL = ("oper_date string, credit_account_rk long, debet_account_rk long, credit_amount string, "
                "debet_amount string, load_ts timestamp")
@@ -126,6 +130,59 @@ def test_monitor_emits_every_hour_once_after_a_replay(spark, monkeypatch):
         assert got == [(1, 2)], (name, calls)
 
 
+def test_monitor_counts_late_rows_that_are_unreadable(spark):
+    at = dt.datetime(2018, 1, 9, 12)
+    # Made-up rows: late with a bad amount, in time with a bad amount, and one without a readable day.
+    rows = [("01-01-2018", 1, 2, "x1", "1", at), ("09-01-2018", 1, 2, "x1", "1", at), ("31-02-2018", 1, 2, "1", "1", at)]
+    job = DeliveryMonitor(spark, tempfile.mkdtemp(prefix="bb-monitor-"))
+    job.handle(spark.createDataFrame(rows, POSTING_DDL), 0)
+    job.flush()
+    assert [tuple(r)[1:] for r in job.hourly().collect()] == [(3, 0, 1, 3, 0)]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_days_close_by_utc_whatever_the_local_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        utc = lambda day, hour: dt.datetime(2018, 1, day, hour, 30, tzinfo=dt.timezone.utc)
+        versions = spark.createDataFrame([(dt.date(2018, 1, 1), dt.date(2050, 12, 31), k, str(k) * 20, "А", 31, "810") for k in (1, 2)], ACCOUNT)
+        job = CutoffTurnover(spark, tempfile.mkdtemp(prefix="bb-cutoff-"), versions, spark.createDataFrame([], FEEDS["md_exchange_rate_d"][0]))
+        # The day of 1 January closes at midnight UTC before the 4th: the last posting is an hour early, the next one late.
+        for i, (amount, at) in enumerate([(100, utc(1, 12)), (5, utc(3, 20)), (7, utc(3, 23)), (9, utc(4, 0))]):
+            job.handle(posted(spark, [(1, amount, at)]), i)
+        assert [int(r.credit_amount) for r in job.turnover().where("account_rk = 1").collect()] == [112]
+        assert [int(r.credit_amount) for r in job.late_postings().collect()] == [9]
+        monitor = DeliveryMonitor(spark, tempfile.mkdtemp(prefix="bb-monitor-"))
+        for i, at in enumerate([utc(1, 22), utc(1, 23), utc(2, 2)]):
+            monitor.handle(posted(spark, [(1, 1, at)]), i)
+        assert monitor.hourly().agg(F.sum("rows")).first()[0] == 2 and monitor.late_counts().isEmpty()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_balances_are_whole_after_a_first_write_that_stops_halfway(spark, monkeypatch):
+    lo, hi = dt.date(2018, 1, 1), dt.date(2018, 1, 9)
+    versions = spark.createDataFrame([(lo, dt.date(2050, 12, 31), k, str(k) * 20, "А", 31, "810") for k in (1, 2)], ACCOUNT)
+    seed = spark.createDataFrame([(dt.date(2017, 12, 31), 2, 100, 100)], "on_date date, account_rk long, balance_out int, balance_out_rub int")
+    job = StreamingMarts(spark, tempfile.mkdtemp(prefix="bb-marts-"), versions, spark.createDataFrame([], FEEDS["md_exchange_rate_d"][0]), seed, lo, hi)
+    batch = posted(spark, [(5, 5, dt.datetime(2018, 1, 5, 12))])
+    real = postings.account_balances
+
+    def only_one_day(*args, **kwargs):  # a made-up crash after one day's partition
+        real(*args, **kwargs).where("on_date = '2018-01-05'").write.partitionBy("on_date").parquet(job.balance_path)
+        raise Crash
+
+    with monkeypatch.context() as m:
+        m.setattr(postings, "account_balances", only_one_day)
+        with pytest.raises(Crash):
+            job.handle(batch, 0)
+    job.handle(batch, 0)
+    got = {(r.on_date, r.account_rk): int(r.balance_out) for r in job.balances().collect()}
+    assert len(got) == 19 and got[hi, 2] == 105 and got[hi, 1] == -5 and got[lo, 2] == 100
+
+
 def test_account_merge_survives_a_replay_of_every_write(spark, monkeypatch):
     one = [("2018-01-01", "2018-01-31", 1, "30110810000000000001", "А", 31, "810"),
            ("2018-01-01", "2050-12-31", 2, "30111810000000000002", "П", 31, "810")]
