@@ -82,14 +82,17 @@ def read_back(chats: DataFrame) -> DataFrame:
     """Check figures read from the formatted texts alone: turns, and the text under the loss mask.
 
     ``turns_sha256`` is the digest of role, line feed, text, line feed of each turn;
-    ``loss_sha256`` that of the unescaped texts under the mask, one after the other.
+    ``loss_sha256`` that of the unescaped texts under the mask, one after the other.  Both figures of the
+    mask are null where there is none because the template rewrites history.
     """
     @F.udf("struct<n_turns:long, turns_sha256:string, loss_chars:long, loss_sha256:string, formatted_chars:long>", useArrow=True)
     def figures(text, spans):
         turns = parsed(text)
         said = "".join(f"{role}\n{body}\n" for role, body in turns)
-        loss = "".join(unescape(text[s["start"]:s["end"]]) for s in spans)
         digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
+        if spans is None:
+            return len(turns), digest(said), None, None, len(text)
+        loss = "".join(unescape(text[s["start"]:s["end"]]) for s in spans)
         return len(turns), digest(said), len(loss), digest(loss), len(text)
 
     return chats.select("conv_id", figures("formatted", "loss_spans").alias("out")).select("conv_id", "out.*")

@@ -80,14 +80,19 @@ def _numbered(kind: str, gaps: Column) -> Column:
     """Matches with the length of the gap before each and its neighbouring words."""
     hit = lambda x, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("i"), F.length(x["gap"]).cast("long").alias("gap"), x["value"].alias("value"),
-        F.regexp_extract(F.right(x["gap"], F.lit(40)), r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$", 1).alias("before"),
-        F.regexp_extract(F.left(x["next"], F.lit(40)), r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++)", 1).alias("after"))
+        _last_word(x["gap"]).alias("before"), F.regexp_extract(x["next"], r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++)", 1).alias("after"))
     size = F.size(kind)
     zipped = F.arrays_zip(F.slice(gaps, F.lit(1), size).alias("gap"), F.col(kind).alias("value"),
                           F.slice(gaps, F.lit(2), size).alias("next"))
     return F.transform(zipped, hit).cast(_HITS)
 
 
+def _last_word(text: Column) -> Column:
+    """The last word, looked for in the whole text only where its end doesn't hold it whole."""
+    near = F.regexp_extract(F.right(text, F.lit(40)), r"[\x20\x09-\x0D]([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$", 1)
+    return F.when(near != "", near).otherwise(F.regexp_extract(text, r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$", 1))
+
+
 def _seen_with(rows: DataFrame) -> DataFrame:
     """The graph's edges: which lexical pattern each value is seen with."""
     sides = F.array(F.when(F.col("before") != "", F.concat(F.lower("before"), F.lit(" _"))),
@@ -95,19 +100,20 @@ def _seen_with(rows: DataFrame) -> DataFrame:
     return rows.select("kind", "value", F.explode(sides).alias("pattern")).filter("pattern is not null").distinct()
 
 
-def discovered(found: DataFrame, rounds: int = 3, min_values: int = 10, confidence: float = 0.9) -> DataFrame:
+def discovered(found: DataFrame, min_values: int = 10, confidence: float = 0.9) -> DataFrame:
     """Values outside the fixed patterns that context shows to be personal data: ``value``, ``kind``.
 
     A pattern counts for a kind once it is seen with ``min_values`` different known values of it
     and ``confidence`` of its values of known kind are of that kind.  Ordinary numbers are a kind
-    of their own; values of unknown kind say nothing against a pattern.
+    of their own; values of unknown kind say nothing against a pattern.  The search goes on until a
+    round finds nothing new; what was found stays found, so it ends.
     """
     edges = saved(_seen_with(found))
     is_unknown = F.col("kind").isin("other", "group")
     unknown = edges.filter(is_unknown).select("pattern", "value").distinct()
     known = edges.filter(~is_unknown).select("pattern", "value", "kind")
     new = known.select("value", "kind").limit(0)
-    for _ in range(rounds):
+    while True:
         of_kind = known.union(unknown.join(new, "value").select("pattern", "value", "kind"))
         good = (of_kind.filter("kind <> 'number'").groupBy("pattern", "kind").agg(F.count("*").alias("good"))
                 .filter(F.col("good") >= min_values))
@@ -117,16 +123,23 @@ def discovered(found: DataFrame, rounds: int = 3, min_values: int = 10, confiden
         pointed = (unknown.join(trusted, "pattern").groupBy("value", "kind")
                    .agg((1 - F.exp(F.sum(F.log(1.0001 - F.col("score"))))).alias("score")))
         best = pointed.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
-        before, new = new, saved(best.filter(F.col("best.score") >= confidence).select("value", F.col("best.kind").alias("kind")))
-        if new.join(before, ["value", "kind"], "left_anti").isEmpty():
-            break
-    return new
+        more = saved(best.filter(F.col("best.score") >= confidence).select("value", F.col("best.kind").alias("kind")).join(new, "value", "left_anti"))
+        if more.isEmpty():
+            return new
+        new = saved(new.union(more))
 
 
 def _apart(spans: DataFrame, taken: DataFrame) -> DataFrame:
-    """The spans that overlap none of ``taken``."""
-    taken = taken.select(F.col("doc_id").alias("d"), F.col("start").alias("s"), F.col("end").alias("e"))
-    return spans.join(taken, (F.col("doc_id") == F.col("d")) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")), "left_anti")
+    """The spans that overlap none of ``taken``.
+
+    A span overlaps one of them if, of those that start before its end, the furthest ends after its
+    start.  One sorted pass over a document finds that, however many spans it has.
+    """
+    marks = spans.withColumns({"at": F.col("end"), "reach": F.lit(None).cast("long")}).unionByName(
+        taken.select("doc_id", F.col("start").alias("at"), F.col("end").alias("reach")), allowMissingColumns=True)
+    in_order = Window.partitionBy("doc_id").orderBy("at", F.col("reach").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (marks.withColumn("furthest", F.max("reach").over(in_order))
+            .filter(F.col("reach").isNull() & (F.coalesce("furthest", F.lit(0)) <= F.col("start"))).select(spans.columns))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -156,19 +169,20 @@ def redacted(docs: DataFrame) -> DataFrame:
     Overlapping spans are covered together; ``n_chars``, if there is such a column, is brought
     up to date.  Texts without personal data stay as they are.
     """
+    listed = max(docs.columns, key=len) + "_"  # longer than any column's name, so it is a new one
     earlier = Window.partitionBy("doc_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
     spans = (personal_data(docs).withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0)))
              .filter(F.col("end") > F.col("reach"))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "reach", "kind"))).alias("_spans")))
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "reach", "kind"))).alias(listed)))
     piece = lambda s: F.concat(
         F.substring("text", (s["reach"] + 1).cast("int"), F.greatest(s["start"] - s["reach"], F.lit(0)).cast("int")),
         F.when(s["start"] >= s["reach"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
-    last = F.element_at("_spans", -1)["end"]
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(
-        F.array_join(F.transform("_spans", piece), ""), F.substring("text", (last + 1).cast("int"), F.length("text"))))
+    last = F.element_at(listed, -1)["end"]
+    text = F.when(F.col(listed).isNull(), F.col("text")).otherwise(F.concat(
+        F.array_join(F.transform(listed, piece), ""), F.substring("text", (last + 1).cast("int"), F.length("text"))))
     out = docs.join(spans, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        out = out.withColumn("n_chars", F.when(F.col(listed).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(docs.columns)
 
 

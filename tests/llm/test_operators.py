@@ -1,5 +1,6 @@
 """The other text operators on small made-up rows, odd ones included."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -152,6 +153,56 @@ def test_context_finds_grouped_short_and_mostly_unseen_identifiers(spark):
     assert [masked[17 + i] for i in range(3)] == ordinary and masked[len(texts) - 1] == "at 51234 metres"
 
 
+def luhn(digits):
+    return sum(v if k % 2 == 0 else v * 2 - 9 * (v > 4) for k, v in enumerate(map(int, reversed(digits)))) % 10 == 0
+
+
+def test_fixed_patterns_equal_brute_force(spark):
+    rng = random.Random(11)
+    # Made-up fragments that join into valid, broken and adjoining identifiers.
+    parts = ["a.b@c.de", "@", "x@y", ".", "1.2.3.4", "256.1.1.1", ".7", "4111111111111111", "4111 1111-1111 1111", "+49 (171) 555-1234", "+", "12", " ", " ", "-", "é", "word", "\n"]
+    texts = [None, "", *["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(400)]]
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)}
+    rows = {r.doc_id: r for r in pii.listed_by_document(docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        found = [(m.start(), k, m.end(), kind) for k, (kind, (pattern, valid)) in enumerate(rules.items()) for m in re.finditer(pattern, text or "") if valid(m[0])]
+        said = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+        assert rows[i].base_sha256 == hashlib.sha256(said.encode()).hexdigest(), text
+        assert [rows[i][f"n_{kind}"] for kind in rules] == [sum(f[3] == kind for f in found) for kind in rules]
+
+
+def test_discovery_goes_on_and_tells_long_words_apart(spark):
+    # Made-up numbers: each context is only learned from what the one before it found.
+    seeds = [f"la +49 171 555{i:04d}" for i in range(12)]
+    chain = [f"l{word} {k}0{i:04d}77" for k in range(6) for i in range(12) for word in ("abcdefg"[k], "abcdefg"[k + 1])]
+    long = "y" * 60
+    apart = [f"{long}a +49 171 556{i:04d}" for i in range(12)] + [f"{long}b 8123457"]
+    found = {r.doc_id for r in pii.personal_data(docs(spark, seeds + chain + apart)).filter("not base").collect()}
+    assert found == set(range(12, 12 + len(chain)))
+    clashing = docs(spark, ["call a@b.cd", None]).withColumn("_spans", F.lit(1))
+    assert [r.text for r in pii.redacted(clashing).orderBy("doc_id").collect()] == ["call [EMAIL]", None]
+
+
+def test_spans_apart_from_others(spark):
+    rng = random.Random(12)
+    span = lambda: (rng.randrange(3), *sorted(rng.sample(range(60), 2)))
+    spans, taken = [span() for _ in range(200)], [span() for _ in range(12)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, start long, end long")
+    want = Counter(s for s in spans if not any(s[0] == t[0] and s[1] < t[2] and t[1] < s[2] for t in taken))
+    assert Counter(tuple(r) for r in pii._apart(frame(spans), frame(taken)).collect()) == want
+
+
+def test_read_back_of_a_template_that_rewrites_history(spark):
+    newest_first = lambda turns: "".join(chat.marked_turns([t]) for t in reversed(turns))
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], "conv_id long, turn long, role string, text string")
+    row = chat.read_back(chat.formatted_chats(turns, newest_first)).first()
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (2, None, None)
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(1)
     prose = lambda: " ".join(rng.choices(["the", "of", "and", "with", "to", "that", "house", "river", "stone", "green"], k=80))
