@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancebook.functions.ledger import DEFAULT_SEED_DATE, as_date, reporting_period
-from balancebook.operators.balances import account_balances, opening_balances
+from balancebook.operators.balances import balance_periods, by_day, by_month, opening_balances
 from balancebook.operators.conform import CONFORMERS, Conformed
 from balancebook.operators.inputs import bounded_broadcast
 from balancebook.operators.report import trial_balance
@@ -234,8 +234,8 @@ def write_balances(store: Store, detail, lo, hi, log: RunLog, step: str = "balan
     prev = store.read(BALANCE_MART).where(F.col("on_date") == F.lit(lo - dt.timedelta(days=1)))
     turnover = store.read(TURNOVER_MART).where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
     with log.step(step, BALANCE_MART) as res:
-        b = account_balances(turnover, detail.accounts, prev, lo, hi, emit_seed=False)
-        res["rows"] = store.replace_partitions(BALANCE_MART, b, _days(lo, hi))
+        periods = balance_periods(turnover, detail.accounts, prev, lo, hi).where(F.col("since") >= F.lit(lo))
+        res["rows"] = store.replace_partitions(BALANCE_MART, by_day(by_month(periods)), _days(lo, hi), together=True)
     return res["rows"]
 
 
@@ -262,8 +262,8 @@ def publish_marts(store: Store, detail, lo, hi, seed_date, log: RunLog) -> dict[
     with log.step("publish_marts", BALANCE_MART) as res, store.claim("marts"):
         turnover = materialize(account_turnover(detail.postings, detail.accounts, detail.rates))
         seed = opening_balances(detail.balances, detail.accounts, detail.rates, as_date(seed_date))
-        balances = account_balances(turnover, detail.accounts, seed, lo, hi)
-        counts = store.publish({TURNOVER_MART: turnover, BALANCE_MART: balances})
+        balances = by_day(by_month(balance_periods(turnover, detail.accounts, seed, lo, hi)))
+        counts = store.publish({TURNOVER_MART: turnover, BALANCE_MART: balances}, together=[BALANCE_MART])
         res["rows"], res["message"] = counts[BALANCE_MART], f"turnover {counts[TURNOVER_MART]}"
     return counts
 
