@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from balancebook.functions.ledger import ACTIVE
 from balancebook.operators.balances import account_balances, balance_periods, by_day, by_month, edge_days
+from balancebook.operators.tracing import known_by_day, known_periods
 
 D = dt.date
 LO, HI = D(2018, 1, 1), D(2018, 6, 30)
@@ -50,3 +51,18 @@ def test_edges_are_rows_of_the_mart(spark):
     got = edge_days(periods, also=[D(2018, 1, 31), D(2018, 4, 30)]).collect()
     assert set(got) <= set(by_day(periods).collect()) and len(got) == len(set(got))
     assert sorted(r.on_date for r in got if r.account_rk == 2) == [LO, D(2018, 1, 31), D(2018, 4, 30), HI]
+
+
+def test_known_balances_are_split_only_where_a_delivery_was_late(spark):
+    _, accounts, seed = _inputs(spark)
+    accounts = accounts.where("account_rk = 2").selectExpr("*", "1L AS currency_rk")
+    postings = spark.createDataFrame(
+        [(D(2018, 2, 1), 2, 9, Decimal(5), Decimal(5), dt.datetime(2018, 2, 3, 12))],
+        "oper_date date, debet_account_rk long, credit_account_rk long, debet_amount decimal(19,4), credit_amount decimal(19,4), load_ts timestamp")
+    rates = spark.createDataFrame([], "data_actual_date date, currency_rk long, reduced_cource decimal(18,8)")
+    periods = known_periods(postings, accounts, rates, seed, LO, HI)
+    assert [(r.since, r.until, int(r.m)) for r in periods.orderBy("since").collect()] == [
+        (LO, D(2018, 1, 31), 0), (D(2018, 2, 1), D(2018, 2, 1), 0), (D(2018, 2, 2), D(2018, 2, 2), 0), (D(2018, 2, 3), HI, 5)]
+    day = known_by_day(periods).where("on_date = '2018-02-01'").orderBy("known_from").collect()
+    assert [(r.known_from, r.known_to, int(r.balance_out)) for r in day] == [
+        (D(2018, 2, 1), D(2018, 2, 2), 0), (D(2018, 2, 3), None, 5)]
