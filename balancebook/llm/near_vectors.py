@@ -4,11 +4,14 @@ Each half of a vector has its own codebook; the pairs of their codes form a grid
 more than either codebook has entries.  A vector visits cells in order of the summed distance of
 its halves to the cells' codes, the multi-sequence order, until nearly every vector at the
 threshold would have been met.  How many cells that takes is measured on vectors made to lie
-exactly at the threshold.  What is met is verified by its cosine.
+exactly at the threshold.  Neighbouring cells form regions, as large as a task can hold.  A vector
+is sent once to each region where it visits a cell, so what is sent grows with the number of
+regions and not with that of cells.  What is met there is verified by its cosine.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,21 +22,25 @@ from pyspark.sql import functions as F
 
 from balancebook.llm.components import connected_components, saved
 
-BLOCK = 4096
+# Most bytes of vectors (4 a component) that a task compares with as many others at once.
+BLOCK_BYTES = 16 << 20
+# Regions there are at least, so that small tables are searched by several tasks.
+FEWEST_REGIONS = 8
+# Codes there are at most for each half; their pairs outnumber the regions of a hundred million vectors.
+MOST_CODES = 64
 
 
-def unit_rows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors scaled to length 1 in double precision, and which of them are usable."""
-    out = np.zeros((len(column), size))
-    usable = np.zeros(len(column), bool)
-    for i, value in enumerate(column):
-        if value.is_valid and len(value) == size and value.values.null_count == 0:
-            out[i] = value.values.to_numpy(zero_copy_only=False)
-            usable[i] = np.isfinite(out[i]).all() and out[i].any()
-    out[~usable] = 0
-    out /= np.maximum(np.abs(out).max(1, initial=0, keepdims=True), 1e-300)
-    out[usable] /= np.linalg.norm(out[usable], axis=1, keepdims=True)
-    return out, usable
+def _unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1 in double precision."""
+    x = x.astype(np.float64)
+    x /= np.maximum(np.abs(x).max(1, initial=0, keepdims=True), 1e-300)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _rows(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
+    """Vectors from the bytes that they are sent as, in the precision that they came in."""
+    data = b"".join(v.as_buffer() for v in column)
+    return np.frombuffer(data, np.float32 if len(data) == 4 * size * len(column) else np.float64).reshape(-1, size)
 
 
 def _nearest_codes(x: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -76,9 +83,9 @@ class MultiIndex:
 
 
 def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: float) -> MultiIndex:
-    """Codebooks from a sample, with about 200 vectors to a cell, and the visits that ``recall`` takes."""
+    """Codebooks from a sample, with 200 vectors to a cell or more, and the visits that ``recall`` takes."""
     rng = np.random.default_rng(7)
-    k = int(min(1024, max(2, round((n_vectors / 200) ** 0.5))))
+    k = int(min(MOST_CODES, max(2, round((n_vectors / 200) ** 0.5))))
     half = sample.shape[1] // 2
     index = MultiIndex(_codebook(sample[:, :half], k, rng), _codebook(sample[:, half:], k, rng))
     x = sample[:2000]
@@ -133,79 +140,102 @@ def _unlinked(vectors: DataFrame) -> DataFrame:
 
 def _of_one_length(vectors: DataFrame, size: int, threshold: float, recall: float, sample_size: int) -> DataFrame:
     """``near_copies`` of vectors that all have ``size`` components."""
-    def scaled(batches):
+    def usable(batches):
         for batch in batches:
-            unit, usable = unit_rows(batch.column("embedding"), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), pa.array([x.tobytes() if ok else None for x, ok in zip(unit, usable)], pa.binary())], ["vec_id", "unit"])
-
-    units = vectors.select("vec_id", "embedding").mapInArrow(scaled, "vec_id long, unit binary")
-    units = saved(units.withColumn("same", F.when(F.col("unit").isNotNull(), F.sha2("unit", 256))))
-    copies = units.filter("same is not null").groupBy("same").agg(F.min("vec_id").alias("entry"), F.count("*").alias("copies"))
-    entries = saved(copies.join(units.select(F.col("vec_id").alias("entry"), "unit"), "entry").select("entry", "copies", "unit", "same"))
+            sent, same = [], []
+            for value in batch.column("embedding"):
+                x = value.values.to_numpy(zero_copy_only=False) if value.is_valid and value.values.null_count == 0 else np.zeros(size)
+                ok = np.isfinite(x).all() and x.any()
+                sent.append(x.tobytes() if ok else None)
+                same.append(hashlib.sha256(_unit(x[None]).tobytes()).hexdigest() if ok else None)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(sent, pa.binary()), pa.array(same, pa.string())],
+                                             ["vec_id", "vector", "same"])
+
+    vectors = saved(vectors.select("vec_id", "embedding").mapInArrow(usable, "vec_id long, vector binary, same string"))
+    copies = vectors.filter("same is not null").groupBy("same").agg(F.min("vec_id").alias("entry"), F.count("*").alias("copies"))
+    entries = saved(copies.join(vectors.select(F.col("vec_id").alias("entry"), "vector"), "entry").select("entry", "copies", "vector", "same"))
     n_entries = entries.count()
     if n_entries == 0:
-        return _unlinked(units)
-    sample = entries.select("unit", "same").orderBy("same").limit(sample_size).collect()
-    index = fit_index(np.stack([np.frombuffer(r["unit"]) for r in sample]), n_entries, threshold, recall)
-    visits = index.visits
-
-    def cells(batches):
+        return _unlinked(vectors)
+    sample = entries.select("vector", "same").orderBy("same").limit(sample_size).toArrow()
+    index = fit_index(_unit(_rows(sample["vector"], size)), n_entries, threshold, recall)
+    visits, n_cells = index.visits, len(index.first) * len(index.second)
+    block = max(1, BLOCK_BYTES // (4 * size))
+    n_regions = min(n_cells, max(FEWEST_REGIONS, -(-n_entries // block)))
+
+    def regions(batches):
         for batch in batches:
-            x = np.stack([np.frombuffer(u.as_buffer()) for u in batch.column("unit")]) if batch.num_rows else np.zeros((0, size))
-            for a in range(0, len(x), 256):
-                near = index.visited(x[a:a + 256], visits).astype(np.int32)
+            for a in range(0, batch.num_rows, 256):
                 own = batch.slice(a, 256)
-                yield pa.RecordBatch.from_arrays([own.column("entry"), own.column("copies"), own.column("unit"),
-                                                  pa.array(list(near), pa.list_(pa.int32()))], ["entry", "copies", "unit", "cells"])
-
-    searched = saved(entries.select("entry", "copies", "unit").mapInArrow(cells, "entry long, copies long, unit binary, cells array<int>"))
-    # Crowded cells are split: members and visitors each into blocks, every block meeting every other.
-    load = (searched.select(F.posexplode("cells").alias("place", "cell")).groupBy("cell")
-            .agg(F.count("*").alias("visitors"), F.count_if(F.col("place") == 0).alias("members")).filter("members > 0")
-            .select("cell", F.ceil(F.col("visitors") / BLOCK).alias("rows"), F.ceil(F.col("members") / BLOCK).alias("columns")))
+                near = index.visited(_unit(_rows(own.column("vector"), size)), visits) * n_regions // n_cells
+                met = np.zeros((len(near), n_regions), bool)
+                met[np.arange(len(near))[:, None], near] = True
+                ends = np.concatenate([[0], np.cumsum(met.sum(1))]).astype(np.int32)
+                visited = pa.ListArray.from_arrays(ends, met.nonzero()[1].astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in ("entry", "copies", "vector")), pa.array(near[:, 0].astype(np.int32)), visited],
+                                                 ["entry", "copies", "vector", "home", "regions"])
+
+    searched = saved(entries.select("entry", "copies", "vector").mapInArrow(
+        regions, "entry long, copies long, vector binary, home int, regions array<int>"))
+    # Crowded regions are split: members and visitors each into blocks, every block meeting every other.
+    load = (searched.select("home", F.explode("regions").alias("region")).groupBy("region")
+            .agg(F.count("*").alias("visitors"), F.count_if(F.col("home") == F.col("region")).alias("members")).filter("members > 0")
+            .select("region", F.ceil(F.col("visitors") / block).alias("rows"), F.ceil(F.col("members") / block).alias("columns")))
     at = lambda n: F.pmod(F.xxhash64("entry"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    home = F.col("cells")[0].alias("home")
-    visitors = (searched.select("entry", "copies", "unit", home, F.explode("cells").alias("cell")).join(load, "cell")
-                .select("cell", at("rows").alias("row"), every("columns").alias("column"), "entry", "copies", "unit", "home"))
-    members = (searched.select("entry", "copies", "unit", "cells", home).withColumnRenamed("home", "cell").join(load, "cell")
-               .select("cell", every("rows").alias("row"), at("columns").alias("column"), "entry", "copies", "unit", "cells")
-               .toDF("cell", "row", "column", "entry", "copies", "unit", "cells"))
+    visitors = (searched.select("entry", "copies", "vector", "home", F.explode("regions").alias("region")).join(F.broadcast(load), "region")
+                .select("region", at("rows").alias("row"), every("columns").alias("column"), "entry", "copies", "vector", "home"))
+    members = (searched.withColumn("region", F.col("home")).join(F.broadcast(load), "region")
+               .select("region", every("rows").alias("row"), at("columns").alias("column"), "entry", "copies", "vector", "regions")
+               .toDF("region", "row", "column", "entry", "copies", "vector", "regions"))
+    # Single precision decides all but the cosines that are this close to the threshold.
+    unsure = (size + 8) * 2.0 ** -23
 
     def compare(visiting: pa.Table, there: pa.Table) -> pa.Table:
         none = pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
         if not visiting.num_rows or not there.num_rows:
             return none
-        x, y = (np.stack([np.frombuffer(u.as_buffer()) for u in t.column("unit")]) for t in (visiting, there))
-        x_id, y_id = visiting.column("entry").to_numpy(), there.column("entry").to_numpy()
-        x_times, y_times = visiting.column("copies").to_numpy(), there.column("copies").to_numpy()
-        home, y_visits = visiting.column("home").to_numpy(), np.stack(there.column("cells").to_numpy())
+        x_sent, y_sent = _rows(visiting["vector"], size), _rows(there["vector"], size)
+        x, y = (np.concatenate([_unit(sent[a:a + 4096]).astype(np.float32) for a in range(0, len(sent), 4096)]) for sent in (x_sent, y_sent))
+        x_id, y_id = visiting["entry"].to_numpy(), there["entry"].to_numpy()
+        x_times, y_times, home = visiting["copies"].to_numpy(), there["copies"].to_numpy(), visiting["home"].to_numpy()
+        y_visits = np.zeros((len(y), n_regions), bool)
+        visited = there["regions"].combine_chunks()
+        y_visits[np.repeat(np.arange(len(y)), visited.value_lengths()), visited.flatten()] = True
         counts, met_by, us, vs = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64), [], []
-        for a in range(0, len(x), 512):
-            linked = (x[a:a + 512] @ y.T >= threshold) & (x_id[a:a + 512, None] != y_id)
-            counts[a:a + 512] = linked @ y_times
-            i, j = linked.nonzero()
-            # A member that doesn't visit the visitor's own cell never meets it there: it counts the link here.
-            for cell in np.unique(home[a + i]):
-                own = home[a:a + 512] == cell
-                met_by += np.where((y_visits == cell).any(1), 0, x_times[a:a + 512][own] @ linked[own])
-            u, v = _spanning(x_id[a + i], y_id[j])
+        step = max(1, (1 << 22) // len(y))
+        for a in range(0, len(x), step):
+            near = x[a:a + step] @ y.T
+            i, j = np.divmod(np.flatnonzero(near >= threshold - unsure), len(y))
+            linked = x_id[a + i] != y_id[j]
+            close = np.flatnonzero(linked & (near[i, j] < threshold + unsure))
+            for b in range(0, len(close), 4096):
+                some = close[b:b + 4096]
+                linked[some] = (_unit(x_sent[a + i[some]]) * _unit(y_sent[j[some]])).sum(1) >= threshold
+            i, j = a + i[linked], j[linked]
+            if not len(i):
+                continue
+            counts += np.bincount(i, y_times[j], len(x)).astype(np.int64)
+            # A member that doesn't visit the visitor's own region never meets it there: it counts the link here.
+            met_by += np.bincount(j, np.where(y_visits[j, home[i]], 0, x_times[i]), len(y)).astype(np.int64)
+            u, v = _spanning(x_id[i], y_id[j])
             us.append(u)
             vs.append(v)
+        if not us:
+            return none
         u, v = _spanning(np.concatenate(us), np.concatenate(vs))
         ids, counts = np.concatenate([x_id, y_id]), np.concatenate([counts, met_by])
         some = counts > 0
         return pa.table({"u": np.concatenate([ids[some], u]), "v": np.concatenate([ids[some], v]),
                          "links": np.concatenate([counts[some], np.zeros(len(u), np.int64)])})
 
-    keys = ["cell", "row", "column"]
+    keys = ["region", "row", "column"]
     met = saved(visitors.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(compare, "u long, v long, links long"))
     links = met.groupBy("u").agg(F.sum("links").alias("links"))
     groups = connected_components(met.select("u", "v"))
     of_entry = (copies.join(links, copies.entry == links.u, "left").join(groups, copies.entry == groups.node, "left")
                 .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "entry").alias("component")))
     component = F.coalesce("component", "vec_id")
-    return units.select("vec_id", "same").join(of_entry, "same", "left").select(
+    return vectors.select("vec_id", "same").join(of_entry, "same", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         (F.col("vec_id") == component).alias("kept"))

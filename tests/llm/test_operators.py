@@ -271,6 +271,29 @@ def test_both_ends_count_a_link_and_every_length_is_searched(spark):
     assert [(got[i].n_links, got[i].component_id) for i in range(5000, 5004)] == [(1, 5000), (1, 5000), (0, 5002), (0, 5003)]
 
 
+def test_vectors_are_sent_to_few_regions(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((12_000, 32)).astype(np.float32)
+    x[6000:6100] = x[:100] + 0.1 * rng.standard_normal((100, 32))
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>").repartition(4)
+    sent, keep = [], near_vectors.saved
+
+    def counted(df):
+        if df.columns == ["entry", "copies", "vector", "home", "regions"]:
+            df = keep(df)
+            sent.append(df.agg(F.sum(F.size("regions"))).first()[0])
+            return df
+        return keep(df)
+
+    monkeypatch.setattr(near_vectors, "saved", counted)
+    got = {r.vec_id: r for r in near_vectors.near_copies(made).collect()}
+    assert sent and sent[0] <= near_vectors.FEWEST_REGIONS * len(x)
+    u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    assert [got[i].n_links for i in range(len(x))] == ((u @ u.T >= 0.9).sum(1) - 1).tolist()
+    monkeypatch.setattr(near_vectors, "BLOCK_BYTES", 4 * 32 * 500)  # crowded regions, in blocks
+    assert {r.vec_id: r for r in near_vectors.near_copies(made).collect()} == got
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).filter("false")
     for out in (packing.packed(none), mixing.mixed(none), pii.personal_data(none), quality.judged(none), token_counts.length_histogram(none),
