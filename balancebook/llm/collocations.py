@@ -24,9 +24,9 @@ from balancebook.llm.components import saved
 from balancebook.llm.words import mix, word_hashes
 
 BREAKS = "[.,;:!?\n-\r]"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 FILTER_ENTRIES = 1 << 21
-SHARD_ENTRIES = 1 << 22
+SHARD_ENTRIES = 1 << 21
 # Most words that are numbered in a table sent to every task (8 bytes each).  A larger
 # vocabulary goes by its 64-bit codes instead, which need no table but make wider entries.
 MOST_NUMBERED_WORDS = 1 << 23
@@ -36,11 +36,11 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]
     """Lower-cased pieces between sentence marks, by language, a few megabytes at a time."""
     for batch in batches:
         for lang in pc.unique(batch.column("lang")):
-            texts = pc.ascii_lower(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
+            texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             ends, at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0
             while at < len(texts):
                 stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES)))
-                yield lang.as_py(), pc.split_pattern_regex(texts[at:stop], BREAKS).flatten()
+                yield lang.as_py(), pc.split_pattern_regex(pc.ascii_lower(texts[at:stop]), BREAKS).flatten()
                 at = stop
 
 
@@ -89,22 +89,39 @@ class Filters:
     def restored(self, entries: list[np.ndarray]) -> list[np.ndarray]:
         return [(entries[0] - self._shift(*entries[1:])) & self.mask, *entries[1:]]
 
-    def counted(self, entries: list[np.ndarray], times: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Sort entries and add up the counts of equal ones."""
+    def counted(self, entries: list[np.ndarray], times: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+        """Sort entries and add up the counts of equal ones; without ``times`` each entry counts once.
+
+        As many words as fit share a 64-bit key, so that only keys are held while they are sorted.
+        """
         keys, each = [], 64 // self.width
         for i in range(0, 3, each):
             key = entries[i]
             for more in entries[i + 1:i + each]:
                 key = key << np.uint64(self.width) | more
             keys.append(key)
-        order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
-        new = np.zeros(len(order), bool)
+        del entries, key
+        if times is None and len(keys) == 1:
+            keys[0] = np.sort(keys[0])
+        else:
+            order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
+            keys = [key[order] for key in keys]
+            times = None if times is None else times[order]
+            del order
+        new = np.zeros(len(keys[0]), bool)
         new[:1] = True
         for key in keys:
-            ranked = key[order]
-            new[1:] |= ranked[1:] != ranked[:-1]
+            new[1:] |= key[1:] != key[:-1]
         first = np.flatnonzero(new)
-        return [e[order[first]] for e in entries], np.add.reduceat(times[order], first) if len(first) else times[:0]
+        if times is None:
+            times = np.diff(first, append=len(new))
+        elif len(first):
+            times = np.add.reduceat(times, first)
+        entries = []
+        for key in keys:
+            held = min(each, 3 - len(entries))
+            entries += [key[first] >> np.uint64(self.width * place) & self.mask for place in reversed(range(held))]
+        return entries, times
 
     def cuts(self, entries: list[np.ndarray], times: np.ndarray) -> pa.RecordBatch:
         """One row per shard of a sorted filter: quotients as run lengths, remainders and counts as bytes."""
@@ -186,17 +203,19 @@ def phrase_counts(texts: DataFrame, words: DataFrame, seed: int, min_count: int,
     def fill(batches):
         waiting, n = [], 0
         table = None if numbered is None else numbered.value
+        narrow = np.uint32 if filters.width <= 32 else np.uint64
 
         def emptied():
-            entries = filters.permuted([np.concatenate(c) for c in zip(*waiting)])
-            return filters.cuts(*filters.counted(entries, np.ones(len(entries[0]), np.int64)))
+            words = [np.concatenate(c).astype(np.uint64) for c in zip(*waiting)]
+            waiting.clear()
+            return filters.cuts(*filters.counted(filters.permuted(words)))
 
         for lang, pieces in _pieces(batches):
-            waiting.append(_phrases(pieces, lang, seed, table))
+            waiting.append([word.astype(narrow) for word in _phrases(pieces, lang, seed, table)])
             n += len(waiting[-1][0])
             if n >= entries_at_once:
                 yield emptied()
-                waiting, n = [], 0
+                n = 0
         if n:
             yield emptied()
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -70,3 +71,17 @@ def test_filters_read_back_and_merge_exactly(width, shard_bits):
         for *phrase, n in zip(*filters.restored(entries), times):
             merged[tuple(map(int, phrase))] += int(n)
     assert merged == total
+
+
+@pytest.mark.parametrize("width", [18, 30])
+def test_filling_a_filter_takes_little_memory(width):
+    rng, n = np.random.default_rng(width), 1 << 18
+    filters = Filters(width, 2)
+    words = [rng.integers(0, 40, n, dtype=np.uint64) for _ in range(3)]
+    want = filters.counted(words, np.ones(n, np.int64))
+    tracemalloc.start()
+    entries, times = filters.counted(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [e.tolist() for e in entries] == [e.tolist() for e in want[0]] and times.tolist() == want[1].tolist()
+    assert len(times) == len(set(zip(*(w.tolist() for w in words)))) and peak < 48 * n
