@@ -260,9 +260,9 @@ def publish_marts(store: Store, detail, lo, hi, seed_date, log: RunLog) -> dict[
     old marts whole, and a second run at the same time fails before it writes.
     """
     with log.step("publish_marts", BALANCE_MART) as res, store.claim("marts"):
-        turnover = materialize(account_turnover(detail.postings, detail.accounts, detail.rates))
+        turnover = account_turnover(detail.postings, detail.accounts, detail.rates)
         seed = opening_balances(detail.balances, detail.accounts, detail.rates, as_date(seed_date))
-        balances = by_day(by_month(balance_periods(turnover, detail.accounts, seed, lo, hi)))
+        balances = lambda stored: by_day(by_month(balance_periods(stored, detail.accounts, seed, lo, hi)))
         counts = store.publish({TURNOVER_MART: turnover, BALANCE_MART: balances}, together=[BALANCE_MART])
         res["rows"], res["message"] = counts[BALANCE_MART], f"turnover {counts[TURNOVER_MART]}"
     return counts

@@ -13,6 +13,7 @@ from balancebook.operators.validation import validate_feeds
 from balancebook.plans import jobs
 from balancebook.plans import pipeline as pl
 from balancebook.plans.audit import RunLog, current_state
+from balancebook.plans.marts import build_marts
 from balancebook.plans.store import RefreshRejected, Store
 from balancebook.schemas import REPORT
 from balancebook.sources.csv_files import UnknownColumnError, export_csv, read_typed_csv
@@ -264,6 +265,16 @@ def test_failed_publish_keeps_the_old_rows(spark, store, monkeypatch):
     assert len([v for v in versions if not v.startswith(".")]) == 1
 
 
+def test_marts_are_published_from_one_compact_copy(spark, small, store, monkeypatch):
+    led = Ledger.from_dir(spark, small)
+    monkeypatch.setattr(pl, "materialize", lambda _: pytest.fail("a second copy was kept"))
+    counts = pl.publish_marts(store, led, dt.date(2018, 1, 1), dt.date(2018, 1, 31), dt.date(2017, 12, 31), RunLog(store))
+    found = store.read_together([pl.TURNOVER_MART, pl.BALANCE_MART])
+    assert counts == {table: rows.count() for table, rows in found.items()} and all(counts.values())
+    assert_same(found[pl.BALANCE_MART], rows_of_df(build_marts(led, hi=dt.date(2018, 1, 31)).balances))
+    assert all(".zstd." in f for f in found[pl.BALANCE_MART].inputFiles())
+
+
 def test_upsert_rejects_two_rows_with_one_key(spark, store):
     t = "ds.md_exchange_rate_d"
     day = dt.date(2018, 1, 1)
