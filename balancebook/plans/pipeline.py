@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancebook.functions.ledger import DEFAULT_SEED_DATE, as_date, reporting_period
-from balancebook.operators.balances import balance_periods, by_day, by_month, opening_balances
+from balancebook.operators.balances import balance_periods, by_month, opening_balances
 from balancebook.operators.conform import CONFORMERS, Conformed
 from balancebook.operators.inputs import bounded_broadcast
 from balancebook.operators.report import trial_balance
@@ -200,7 +200,7 @@ def write_seed(store: Store, detail, seed_date, log: RunLog) -> int:
     seed_date = as_date(seed_date)
     with log.step("seed", BALANCE_MART) as res:
         seed = opening_balances(detail.balances, detail.accounts, detail.rates, seed_date)
-        res["rows"] = store.replace_partitions(BALANCE_MART, seed, [seed_date])
+        res["rows"] = store.publish({BALANCE_MART: seed}, days=(seed_date, seed_date))[BALANCE_MART]
     return res["rows"]
 
 
@@ -229,13 +229,13 @@ def write_turnover(store: Store, detail, lo, hi, log: RunLog, dates=None) -> int
 
 def write_balances(store: Store, detail, lo, hi, log: RunLog, step: str = "balance") -> int:
     """Balance mart for [lo, hi], continuing from the stored balances of ``lo - 1`` and
-    the stored turnover.  Each day replaced whole."""
+    the stored turnover.  Each day replaced whole, all of them in one step."""
     lo, hi = as_date(lo), as_date(hi)
-    prev = store.read(BALANCE_MART).where(F.col("on_date") == F.lit(lo - dt.timedelta(days=1)))
+    prev = store.read(BALANCE_MART, [lo - dt.timedelta(days=1)])
     turnover = store.read(TURNOVER_MART).where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
     with log.step(step, BALANCE_MART) as res:
         periods = balance_periods(turnover, detail.accounts, prev, lo, hi).where(F.col("since") >= F.lit(lo))
-        res["rows"] = store.replace_partitions(BALANCE_MART, by_day(by_month(periods)), _days(lo, hi), together=True)
+        res["rows"] = store.publish({BALANCE_MART: periods}, days=(lo, hi))[BALANCE_MART]
     return res["rows"]
 
 
@@ -262,8 +262,8 @@ def publish_marts(store: Store, detail, lo, hi, seed_date, log: RunLog) -> dict[
     with log.step("publish_marts", BALANCE_MART) as res, store.claim("marts"):
         turnover = account_turnover(detail.postings, detail.accounts, detail.rates)
         seed = opening_balances(detail.balances, detail.accounts, detail.rates, as_date(seed_date))
-        balances = lambda stored: by_day(by_month(balance_periods(stored, detail.accounts, seed, lo, hi)))
-        counts = store.publish({TURNOVER_MART: turnover, BALANCE_MART: balances}, together=[BALANCE_MART])
+        balances = lambda stored: balance_periods(stored, detail.accounts, seed, lo, hi)
+        counts = store.publish({TURNOVER_MART: turnover, BALANCE_MART: balances})
         res["rows"], res["message"] = counts[BALANCE_MART], f"turnover {counts[TURNOVER_MART]}"
     return counts
 
@@ -273,7 +273,7 @@ def daily_close(store: Store, detail, day, log: RunLog) -> DataFrame:
     day = as_date(day)
     write_turnover(store, detail, day, day, log)
     write_balances(store, detail, day, day, log)
-    return store.read(BALANCE_MART).where(F.col("on_date") == F.lit(day))
+    return store.read(BALANCE_MART, [day])
 
 
 def restate_from_date(store: Store, detail, new_postings: DataFrame, hi, log: RunLog) -> dt.date | None:
@@ -359,7 +359,8 @@ def write_report(store: Store, detail, report_date, log: RunLog, marts=None, **o
     the report alone and stores no marts.
     """
     dates = [as_date(d) for d in (report_date if isinstance(report_date, list) else [report_date])]
-    balances, turnover = (marts.balances, marts.turnover) if marts else (store.read(BALANCE_MART), store.read(TURNOVER_MART))
+    edges = [day for d in dates for day in reporting_period(d)[1:]]
+    balances, turnover = (marts.balances, marts.turnover) if marts else (store.read(BALANCE_MART, edges), store.read(TURNOVER_MART))
     with log.step("report", REPORT_TABLE) as res:
         rows = trial_balance(balances, turnover, detail.accounts, detail.ledger_accounts, dates, **options)
         if len(dates) > 1:  # computed once for all periods; no longer than the chart of accounts for each

@@ -303,3 +303,24 @@ def test_replaced_period_leaves_the_others(spark, small, store):
     assert_same(store.read(pl.REPORT_TABLE), others)
     assert pl.replace_period(store, report, *january) > 0
     assert_same(store.read(pl.REPORT_TABLE), rows_of_df(report))
+
+
+def test_balances_are_stored_by_stretches_and_chosen_days_replaced(spark, small, store):
+    led, log = Ledger.from_dir(spark, small), RunLog(store)
+    jan, feb = dt.date(2018, 1, 1), dt.date(2018, 2, 28)
+    pl.write_seed(store, led, dt.date(2017, 12, 31), log)
+    pl.build_marts(store, led, jan, feb, log)
+    expected = rows_of_df(build_marts(led, hi=feb).balances)
+    assert_same(store.read(pl.BALANCE_MART), expected)
+    stored = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/published")
+    assert stored.count() * 4 < sum(expected.values())
+    # Made-up balances replace two days in the middle; the days on both sides stay.
+    days = [dt.date(2018, 1, 17), dt.date(2018, 1, 18)]
+    other = spark.createDataFrame([(d, 1, Decimal(5), Decimal(6)) for d in days], "on_date date, account_rk long, balance_out "
+                                  "decimal(23,8), balance_out_rub decimal(23,8)")
+    assert store.publish({pl.BALANCE_MART: other}, days=(days[0], days[1])) == {pl.BALANCE_MART: 2}
+    kept = build_marts(led, hi=feb).balances.where(~F.col("on_date").isin(days))
+    assert_same(store.read(pl.BALANCE_MART), rows_of_df(kept.union(other)))
+    assert_same(store.read(pl.BALANCE_MART, days), rows_of_df(other))
+    pl.write_balances(store, led, days[0], days[1], log)
+    assert_same(store.read(pl.BALANCE_MART), expected)
