@@ -157,3 +157,15 @@ def test_copies_are_numbered_once_across_chunks(spark, monkeypatch):
     df = spark.createDataFrame([(1,)] * 10 + [(2,)], "v int")
     got = sorted((r.v, r.n) for r in sk.expand_copies(sk.count_copies(df, ["v"]), ["v"], "n").collect())
     assert got == [(1, i) for i in range(1, 11)] + [(2, 1)]
+
+
+def test_anomaly_scores_read_postings_once(spark, base):
+    led, kept = Ledger.from_dir(spark, base), []
+
+    def keep(df):
+        kept.append(df.localCheckpoint())
+        return kept[-1]
+
+    scored = models.posting_anomaly_scores(led.postings, led.accounts, led.rates, keep=keep)
+    assert len(kept) == 1 and not scored.inputFiles()
+    assert scored.count() == led.postings.count()
