@@ -22,7 +22,7 @@ from balancebook.functions.ledger import (
     month_end,
     month_starts,
 )
-from balancebook.operators.balances import MARTS_CTES
+from balancebook.operators.balances import MARTS_CTES, as_periods
 from balancebook.operators.conform import CONFORMED_FEEDS_CTES
 from balancebook.operators.temporal import attach_account_version, attach_rate_exact, valid_on
 
@@ -190,17 +190,19 @@ def balance_changes_between_dates(balances: DataFrame, d1, d2) -> DataFrame:
 
 
 def balance_intervals(balances: DataFrame, lo, hi) -> DataFrame:
-    """Maximal runs of consecutive days with unchanged balances, per account (gaps-and-islands)."""
-    lo, hi = as_date(lo), as_date(hi)
-    b = balances.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    same = ((F.lag("on_date").over(w) == F.date_sub("on_date", 1))
+    """Maximal runs of consecutive days with unchanged balances, per account (gaps-and-islands).
+
+    ``balances`` may be stretches of days (see :func:`as_periods`), which need no row for every day.
+    """
+    b = as_periods(balances, lo, hi)
+    w = Window.partitionBy("account_rk").orderBy("since")
+    same = ((F.lag("until").over(w) == F.date_sub("since", 1))
             & F.lag("balance_out").over(w).eqNullSafe(F.col("balance_out"))
             & F.lag("balance_out_rub").over(w).eqNullSafe(F.col("balance_out_rub")))
     flagged = b.withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
     grouped = flagged.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy("account_rk", "_grp").agg(
-        F.min("on_date").alias("from_date"), F.max("on_date").alias("to_date"),
+        F.min("since").alias("from_date"), F.max("until").alias("to_date"),
         F.first("balance_out").alias("balance_out"), F.first("balance_out_rub").alias("balance_out_rub"),
     ).drop("_grp")
 

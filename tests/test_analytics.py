@@ -1,11 +1,16 @@
 """Analytic views over the marts against their reference SQL on the small tables."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from balancebook.operators import analytics as an
+from balancebook.operators import controls as ctl
+from balancebook.operators.balances import by_day
 from balancebook.plans import jobs
 
-from comparison import assert_same, duck
+from comparison import assert_same, duck, rows_of_df
 
 CASES = [
     (jobs.balances_as_of_job, an.BALANCES_AS_OF_SQL),
@@ -27,3 +32,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, small, job, sql):
     assert_same(job(spark, small), duck(small, sql))
+
+
+def test_stretches_of_days_count_as_their_days(spark):
+    # Made-up balances: a month at 10, with a rise to 40 for its last ten days, then a gap.
+    day = lambda m, d: dt.date(2018, m, d)
+    periods = spark.createDataFrame(
+        [(1, day(3, 1), day(3, 21), Decimal(10), Decimal(10)), (1, day(3, 22), day(4, 2), Decimal(40), Decimal(40)),
+         (1, day(4, 5), day(4, 6), Decimal(40), Decimal(40))],
+        "account_rk long, since date, until date, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    turnover = spark.createDataFrame([], "on_date date, account_rk long")
+    span = (day(3, 1), day(4, 30))
+    for view in (an.balance_intervals, an.average_daily_balance, lambda b, *s: an.dormant_accounts(b, turnover, *s),
+                 lambda b, *s: ctl.daily_row_counts(turnover, b, *s)):
+        assert_same(view(periods, *span), rows_of_df(view(by_day(periods), *span)))
+    assert an.average_daily_balance(periods, *span).where("month_start = '2018-03-01'").first()["avg_balance"] == round(Decimal(610) / 31, 8)
