@@ -189,6 +189,14 @@ def balance_changes_between_dates(balances: DataFrame, d1, d2) -> DataFrame:
         (F.coalesce("balance_rub_d2", z) - F.coalesce("balance_rub_d1", z)).cast("decimal(24,8)").alias("change_rub"))
 
 
+def in_months(periods: DataFrame) -> DataFrame:
+    """Stretches of days cut at the ends of months, with the month they are in and their number of days."""
+    months = F.sequence(month_of("since"), F.col("until"), F.expr("INTERVAL 1 MONTH"))
+    cut = periods.withColumn("month_start", F.explode(months)).withColumns(
+        {"since": F.greatest("since", "month_start"), "until": F.least("until", F.last_day("month_start"))})
+    return cut.withColumn("days", F.datediff("until", "since") + 1)
+
+
 def balance_intervals(balances: DataFrame, lo, hi) -> DataFrame:
     """Maximal runs of consecutive days with unchanged balances, per account (gaps-and-islands).
 
@@ -208,13 +216,14 @@ def balance_intervals(balances: DataFrame, lo, hi) -> DataFrame:
 
 
 def average_daily_balance(balances: DataFrame, lo, hi) -> DataFrame:
-    """Per month and account with balance rows: number of days and the average balances, rounded to 8 places."""
-    lo, hi = as_date(lo), as_date(hi)
-    b = balances.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-    g = b.groupBy(month_of("on_date").alias("month_start"), "account_rk").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.sum("balance_out").cast("decimal(28,8)").alias("_s"),
-        F.sum("balance_out_rub").cast("decimal(28,8)").alias("_s_rub"))
+    """Per month and account with balance rows: number of days and the average balances, rounded to 8 places.
+
+    ``balances`` may be stretches of days (see :func:`as_periods`); each balance counts once for each of its days.
+    """
+    b = in_months(as_periods(balances, lo, hi))
+    total = lambda c: F.sum(F.col(c) * F.col("days").cast("decimal(5,0)")).cast("decimal(28,8)")
+    g = b.groupBy("month_start", "account_rk").agg(
+        F.sum("days").alias("days"), total("balance_out").alias("_s"), total("balance_out_rub").alias("_s_rub"))
     n = F.col("days").cast("decimal(10,0)")
     return g.select("month_start", "account_rk", F.col("days").cast("int").alias("days"),
                     (F.col("_s") / n).cast("decimal(23,8)").alias("avg_balance"),
