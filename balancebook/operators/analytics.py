@@ -231,13 +231,15 @@ def average_daily_balance(balances: DataFrame, lo, hi) -> DataFrame:
 
 
 def dormant_accounts(balances: DataFrame, turnover: DataFrame, lo, hi) -> DataFrame:
-    """Accounts with a balance row on every day of a month and no turnover in it, with month-end balances."""
+    """Accounts with a balance row on every day of a month and no turnover in it, with month-end balances.
+
+    ``balances`` may be stretches of days (see :func:`as_periods`).
+    """
     lo, hi = as_date(lo), as_date(hi)
-    b = balances.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-    full = b.groupBy(month_of("on_date").alias("month_start"), "account_rk").agg(
-        F.count(F.lit(1)).alias("_days"),
-        F.max_by("balance_out", "on_date").alias("balance_out"),
-        F.max_by("balance_out_rub", "on_date").alias("balance_out_rub"),
+    full = in_months(as_periods(balances, lo, hi)).groupBy("month_start", "account_rk").agg(
+        F.sum("days").alias("_days"),
+        F.max_by("balance_out", "until").alias("balance_out"),
+        F.max_by("balance_out_rub", "until").alias("balance_out_rub"),
     ).where(F.col("_days") == F.dayofmonth(F.last_day("month_start")))
     active = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))).select(
         month_of("on_date").alias("month_start"), "account_rk").distinct()
