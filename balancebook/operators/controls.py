@@ -23,7 +23,7 @@ from balancebook.functions.ledger import (
 )
 from balancebook.functions.parsing import parse_date, try_cast
 from balancebook.operators.analytics import month_of
-from balancebook.operators.balances import MARTS_CTES
+from balancebook.operators.balances import MARTS_CTES, as_periods
 from balancebook.operators.conform import CONFORMED_FEEDS_CTES, sql_date
 from balancebook.operators.inputs import bounded_broadcast
 from balancebook.operators.report import choose_ledger_versions
@@ -242,14 +242,18 @@ def account_version_overlaps(raw_accounts: DataFrame) -> DataFrame:
 
 
 def daily_row_counts(turnover: DataFrame, balances: DataFrame, lo, hi) -> DataFrame:
-    """Rows per calendar day of [lo, hi] in the turnover and balance marts, zero included."""
+    """Rows per calendar day of [lo, hi] in the turnover and balance marts, zero included.
+
+    ``balances`` may be stretches of days (see :func:`as_periods`): equal ones are counted before days are made of them.
+    """
     lo, hi = as_date(lo), as_date(hi)
     spark = turnover.sparkSession
     days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("on_date"))
     t = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))).groupBy("on_date").agg(
         F.count(F.lit(1)).alias("turnover_rows"))
-    b = balances.where(F.col("on_date").between(F.lit(lo), F.lit(hi))).groupBy("on_date").agg(
-        F.count(F.lit(1)).alias("balance_rows"))
+    alike = as_periods(balances, lo, hi).groupBy("since", "until").agg(F.count(F.lit(1)).alias("n"))
+    b = alike.select("n", F.explode(F.sequence("since", "until")).alias("on_date")).groupBy("on_date").agg(
+        F.sum("n").alias("balance_rows"))
     return (days.join(t, "on_date", "left").join(b, "on_date", "left")
             .select("on_date", F.coalesce("turnover_rows", F.lit(0)).alias("turnover_rows"),
                     F.coalesce("balance_rows", F.lit(0)).alias("balance_rows")))
