@@ -324,3 +324,29 @@ def test_balances_are_stored_by_stretches_and_chosen_days_replaced(spark, small,
     assert_same(store.read(pl.BALANCE_MART, days), rows_of_df(other))
     pl.write_balances(store, led, days[0], days[1], log)
     assert_same(store.read(pl.BALANCE_MART), expected)
+
+
+def test_turnover_of_chosen_days_is_replaced_in_one_step(spark, store, monkeypatch):
+    schema = "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount decimal(19,4), debet_amount decimal(19,4)"
+    day = lambda d: dt.date(2018, 1, d)
+    first, last = dt.date(1, 1, 1), dt.date(9999, 12, 31)  # made-up days at both ends of the calendar
+
+    class Detail:
+        accounts = spark.createDataFrame([], "account_rk long, data_actual_date date, data_actual_end_date date, currency_rk long")
+        rates = spark.createDataFrame([], "currency_rk long, data_actual_date date, reduced_cource decimal(18,8)")
+
+        def __init__(self, amounts):
+            self.postings = spark.createDataFrame([(d, 1, 2, Decimal(n), Decimal(n)) for d, n in amounts.items()], schema)
+
+    found = lambda: {r.on_date: int(r.credit_amount) for r in store.read(pl.TURNOVER_MART).where("account_rk = 1").collect()}
+    log = RunLog(store)
+    pl.write_turnover(store, Detail({first: 1, day(1): 2, day(2): 3, day(3): 4, day(4): 5, last: 6}), None, None, log)
+    rerun = Detail({day(1): 20, day(2): 30, day(4): 50})
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_publish", lambda *_: (_ for _ in ()).throw(OSError("made-up failure")))
+        with pytest.raises(OSError):
+            pl.write_turnover(store, rerun, None, None, log, dates=[day(1), day(3), day(4)])
+    assert found() == {first: 1, day(1): 2, day(2): 3, day(3): 4, day(4): 5, last: 6}
+    pl.write_turnover(store, rerun, None, None, log, dates=[day(1), day(3), day(4)])
+    assert found() == {first: 1, day(1): 20, day(2): 3, day(4): 50, last: 6}
+    assert store.read(pl.TURNOVER_MART, [day(2), day(3)]).count() == 2
