@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from balancebook.operators.conform import conform_postings
 from balancebook.operators.inputs import Ledger
 from balancebook.operators.validation import validate_feeds
 from balancebook.plans import jobs
@@ -350,3 +351,9 @@ def test_turnover_of_chosen_days_is_replaced_in_one_step(spark, store, monkeypat
     pl.write_turnover(store, rerun, None, None, log, dates=[day(1), day(3), day(4)])
     assert found() == {first: 1, day(1): 20, day(2): 3, day(4): 50, last: 6}
     assert store.read(pl.TURNOVER_MART, [day(2), day(3)]).count() == 2
+
+
+def test_each_text_of_a_posting_is_parsed_once(spark, small):
+    rows = conform_postings(read_feeds(spark, small)["ft_posting_f"]).rows
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3  # the day and both amounts
